@@ -63,17 +63,26 @@ def input_end(orders: DataFrame, cdc: DataFrame) -> Column:
     return F.greatest(orders.select(F.max("proc_time")).scalar(), cdc.select(F.max("arrived_at")).scalar())
 
 
-def unmatched_orders(
-    orders: DataFrame, points: DataFrame, end: Column, wait_seconds: int = WAIT_SECONDS
-) -> DataFrame:
-    """Orders the retrying lookup leaves unmatched, with ``expired``: NULL shopper id, or a
-    deadline before ``end``, the end of the input."""
-    looked = lookup_orders(orders, points, wait_seconds).where(F.col(VERSION).isNull()).select(*ORDER_COLUMNS)
-    no_key = orders.where(F.col("customer_id").isNull()).select(*ORDER_COLUMNS)
-    deadline = epoch_micros("proc_time") + F.lit(wait_seconds * MICROS_PER_SECOND)
-    return looked.withColumn("expired", deadline < F.unix_micros(end)).unionByName(
-        no_key.withColumn("expired", F.lit(True))
+def split_lookup(orders: DataFrame, points: DataFrame, end: Column, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
+    """Every order row once, with the retrying lookup's outcome: the matched version's
+    values and ``matched_at`` (NULL if unmatched), and ``expired`` for unmatched rows whose
+    deadline is before ``end`` or whose shopper id is NULL."""
+    looked = lookup_orders(orders, points, wait_seconds).select(
+        *ORDER_COLUMNS,
+        *[F.col(f"{VERSION}.{v}").alias(v) for v in VALUES],
+        F.col(VERSION).isNotNull().alias("matched"),
+        F.timestamp_micros(F.col(MATCHED_AT)).alias("matched_at"),
+    )
+    no_key = orders.where(F.col("customer_id").isNull()).select(
+        *ORDER_COLUMNS,
+        *[F.lit(None).cast("string").alias(v) for v in VALUES],
+        F.lit(False).alias("matched"),
+        F.lit(None).cast("timestamp").alias("matched_at"),
     )
+    deadline = epoch_micros("proc_time") + F.lit(wait_seconds * MICROS_PER_SECOND)
+    both = looked.unionByName(no_key)
+    expired = ~F.col("matched") & (F.col("customer_id").isNull() | (deadline < F.unix_micros(end)))
+    return both.withColumn("expired", expired)
 
 
 def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,16 +103,16 @@ def orders_lookup_expired(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose shopper did not appear within the wait (or that name no shopper)."""
     orders = _orders(spark, source_dir)
     end = input_end(orders, read_table(spark, source_dir, "shopper_cdc"))
-    un = unmatched_orders(orders, shopper_points(spark, source_dir), end)
-    return un.where(F.col("expired")).select(*ORDER_COLUMNS)
+    outcome = split_lookup(orders, shopper_points(spark, source_dir), end)
+    return outcome.where(F.col("expired")).select(*ORDER_COLUMNS)
 
 
 def orders_lookup_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders still waiting for their shopper at the end of the input."""
     orders = _orders(spark, source_dir)
     end = input_end(orders, read_table(spark, source_dir, "shopper_cdc"))
-    un = unmatched_orders(orders, shopper_points(spark, source_dir), end)
-    return un.where(~F.col("expired")).select(*ORDER_COLUMNS)
+    outcome = split_lookup(orders, shopper_points(spark, source_dir), end)
+    return outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS)
 
 
 def orders_unknown_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:
