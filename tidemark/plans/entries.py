@@ -65,3 +65,23 @@ def upsert_entries_into_database(
     """Validate entries and upsert the valid ones into the database table by ``id``."""
     valid = valid_entries(entries).select(*COLUMNS, "entry_seq")
     return upsert_database_table(valid, url, table, ["id"], "entry_seq", properties)
+
+
+# Reference SQL (DuckDB), stating what the jobs above return.
+
+SHOPPER_ENTRIES_REJECTS_SQL = """
+SELECT entry_seq, id, CAST(length(name) AS INTEGER) AS name_length,
+       CAST(length(country) AS INTEGER) AS country_length,
+       CAST(length(postal_code) AS INTEGER) AS postal_code_length
+FROM shopper_entries
+WHERE length(name) > 64 OR length(country) > 64 OR length(postal_code) > 6
+"""
+
+SHOPPER_ENTRIES_DB_UPSERT_SQL = """
+SELECT id, name, country, postal_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY entry_seq DESC) AS rn
+    FROM shopper_entries
+    WHERE coalesce(length(name), 0) <= 64 AND coalesce(length(country), 0) <= 64
+      AND coalesce(length(postal_code), 0) <= 6
+) WHERE rn = 1
+"""

@@ -50,3 +50,19 @@ def order_feed_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_dir(spark, "order_feed_compact")
     rewrite_table(read_table(spark, source_dir, "order_feed"), out)
     return spark.read.schema(read_table(spark, source_dir, "order_feed").schema).parquet(out)
+
+
+# Reference SQL (DuckDB), stating what the jobs above return.
+
+ORDER_FEED_ROWS_SQL = "SELECT order_id, total, customer_id, proc_time FROM order_feed"
+
+EXPIRE_ORDER_FEED_SNAPSHOTS_SQL = """
+WITH commits AS (
+    SELECT CAST(floor(epoch_us(proc_time) / 10000000) AS BIGINT) AS batch_id, max(proc_time) AS commit_time
+    FROM order_feed GROUP BY 1
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY batch_id DESC) AS rk FROM commits),
+now AS (SELECT max(proc_time) AS t FROM order_feed)
+SELECT batch_id, commit_time FROM ranked, now
+WHERE rk > 5 OR (rk > 1 AND epoch_us(now.t) - epoch_us(commit_time) > 60000000)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND, commit_of, epoch_micros
 from tidemark.operators.asof import MATCHED_AT, VERSION, asof_lookup
+from tidemark.plans import shoppers
 from tidemark.plans.shoppers import BUCKET_SECONDS, VALUES, shopper_points
 from tidemark.sources.cdc import decode_changes
 from tidemark.sources.tables import read_table
@@ -137,3 +138,22 @@ def order_feed_batch_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
 
+
+
+# Reference SQL (DuckDB), stating what the jobs above return.
+
+ORDER_FEED_BATCH_STATS_SQL = """
+SELECT CAST(floor(epoch_us(proc_time) / 10000000) AS BIGINT) AS batch_id, count(*) AS orders,
+       CAST(sum(total) AS BIGINT) AS total, max(proc_time) AS last_proc_time
+FROM order_feed GROUP BY 1
+"""
+
+ORDERS_UNKNOWN_SHOPPERS_SQL = (
+    "WITH"
+    + shoppers.SHOPPER_RECORDS_CTE
+    + """
+SELECT order_id, total, customer_id, proc_time FROM order_feed
+WHERE customer_id IS NULL
+   OR customer_id NOT IN (SELECT id FROM shopper_snapshot UNION SELECT id FROM decoded)
+"""
+)

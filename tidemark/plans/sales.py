@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import commit_of
 from tidemark.operators.changelog import changes_between_points, publication_point
 from tidemark.plans.orders import ORDER_COLUMNS, asof_matches, retry_matches
-from tidemark.plans.shoppers import current_shoppers_from, change_rows, shopper_points
+from tidemark.plans import shoppers
+from tidemark.plans.shoppers import change_rows, current_shoppers_from, shopper_points
 from tidemark.sources.tables import read_table
 
 SALES_VALUES = ["total", "orders_count"]
@@ -133,3 +134,17 @@ def sales_changelog_from(matched: DataFrame, every: int = 2, commit_seconds: int
 def country_sales_live_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship's changelog: net change per country every second 10-second commit."""
     return sales_changelog_from(live_matches(spark, source_dir))
+
+
+# Reference SQL (DuckDB), stating what the naive current-shopper join returns.
+
+COUNTRY_SALES_CURRENT_JOIN_SQL = (
+    "WITH"
+    + shoppers.SHOPPER_RECORDS_CTE
+    + """
+SELECT c.country, CAST(sum(o.total) AS BIGINT) AS total, count(*) AS orders_count
+FROM order_feed o JOIN current c ON o.customer_id = c.id
+WHERE c.country IS NOT NULL
+GROUP BY c.country
+"""
+)

@@ -22,6 +22,7 @@ from tidemark.operators.merge import merge_changes as merge_change_rows
 from tidemark.operators.merge import merge_delete_stale, merge_insert_missing
 from tidemark.operators.retention import eligible_commits, expire_run
 from tidemark.operators.summing import commit_deltas, fold_commits, summing_state
+from tidemark.plans import shoppers
 from tidemark.plans.shoppers import current_countries
 from tidemark.sources.tables import read_table
 from tidemark.session import new_work_dir
@@ -337,3 +338,86 @@ def country_sales_compact(spark: SparkSession, source_dir: str) -> DataFrame:
         new_work_dir(spark, "country_sales_compact"),
     )
     return state
+
+
+# Reference SQL (DuckDB), stating what the jobs above return.
+
+# The stored rows once each, numbered in (batch_id, seq) order per country, with the position
+# of each country's last reset.
+_FOLD_CTE = """
+uniq AS (SELECT DISTINCT * FROM country_sales_log WHERE batch_id <= {n}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY batch_id, seq) AS rn FROM uniq),
+resets AS (SELECT country, max(CASE WHEN row_kind = '-D' THEN rn END) AS last_d FROM numbered GROUP BY country),
+state AS (
+    SELECT n.country, CAST(sum(n.total) AS BIGINT) AS total, CAST(sum(n.orders_count) AS BIGINT) AS orders_count
+    FROM numbered n JOIN resets r USING (country)
+    WHERE n.row_kind = '+I' AND n.rn > coalesce(r.last_d, 0)
+    GROUP BY n.country
+)
+"""
+
+COUNTRY_SALES_STATE_SQL = "WITH" + _FOLD_CTE.format(n="9223372036854775807") + "SELECT * FROM state"
+
+COUNTRY_SALES_AS_OF_SQL = "WITH" + _FOLD_CTE.format(n="30239") + "SELECT * FROM state"
+
+_MERGE_CTE = "WITH" + _FOLD_CTE.format(n="9223372036854775807") + "," + shoppers.SHOPPER_RECORDS_CTE + """,
+source AS (SELECT DISTINCT country FROM current WHERE country IS NOT NULL)
+"""
+
+MERGE_INSERT_MISSING_COUNTRIES_SQL = _MERGE_CTE + """
+SELECT * FROM state
+UNION ALL
+SELECT country, 0, 0 FROM source WHERE country NOT IN (SELECT country FROM state)
+"""
+
+MERGE_DELETE_STALE_COUNTRIES_SQL = _MERGE_CTE + """
+SELECT * FROM state WHERE country IN (SELECT country FROM source)
+"""
+
+MERGE_CHANGES_SQL = _MERGE_CTE + """
+SELECT '-D' AS row_kind, country, total, orders_count FROM state WHERE country NOT IN (SELECT country FROM source)
+UNION ALL
+SELECT '+I', country, 0, 0 FROM source WHERE country NOT IN (SELECT country FROM state)
+"""
+
+COUNTRY_SALES_RECONCILE_MERGE_SQL = _MERGE_CTE + """
+SELECT * FROM state WHERE country IN (SELECT country FROM source)
+UNION ALL
+SELECT country, 0, 0 FROM source WHERE country NOT IN (SELECT country FROM state)
+"""
+
+CONSUMER_RESUME_READ_SQL = """
+WITH uniq AS (SELECT DISTINCT * FROM country_sales_log)
+SELECT p.consumer_id, u.seq, u.batch_id, u.row_kind, u.country, u.total, u.orders_count
+FROM consumer_positions p
+JOIN uniq u ON u.batch_id >= coalesce(p.next_batch_id, (SELECT min(batch_id) FROM uniq))
+WHERE p.table_name = 'country_sales_log'
+"""
+
+CONSUMER_LAG_SQL = """
+WITH uniq AS (SELECT DISTINCT seq, batch_id FROM country_sales_log)
+SELECT p.consumer_id, p.next_batch_id,
+       CASE WHEN p.table_name = 'country_sales_log' THEN (
+           SELECT count(DISTINCT batch_id) FROM uniq
+           WHERE batch_id >= coalesce(p.next_batch_id, (SELECT min(batch_id) FROM uniq))) END AS pending_commits,
+       CASE WHEN p.table_name = 'country_sales_log' THEN (
+           SELECT count(DISTINCT seq) FROM uniq
+           WHERE batch_id >= coalesce(p.next_batch_id, (SELECT min(batch_id) FROM uniq))) END AS pending_rows
+FROM consumer_positions p
+"""
+
+_ELIGIBLE_CTE = """
+WITH commits AS (SELECT batch_id, max(batch_ts) AS batch_ts FROM country_sales_log GROUP BY batch_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY batch_id DESC) AS rk FROM commits),
+now AS (SELECT max(batch_ts) AS t FROM country_sales_log),
+hold AS (SELECT min(next_batch_id) AS h FROM consumer_positions WHERE table_name = 'country_sales_log'),
+eligible AS (
+    SELECT batch_id, batch_ts FROM ranked, now, hold
+    WHERE (rk > 5 OR (rk > 1 AND epoch_us(now.t) - epoch_us(batch_ts) > 60000000))
+      AND (hold.h IS NULL OR batch_id < hold.h)
+)
+"""
+
+EXPIRE_COUNTRY_SALES_HISTORY_SQL = _ELIGIBLE_CTE + "SELECT * FROM eligible ORDER BY batch_id LIMIT 100"
+
+EXPIRE_HISTORY_UNTIL_STABLE_SQL = _ELIGIBLE_CTE + "SELECT * FROM eligible"

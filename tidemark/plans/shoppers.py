@@ -168,3 +168,148 @@ def lookup_changelog_from(rows: DataFrame) -> DataFrame:
 def shopper_cdc_sync_lookup_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shopper sync's changelog derived by looking up each changed id's previous row."""
     return lookup_changelog_from(change_rows(*_inputs(spark, source_dir)))
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names), stating what the jobs
+# above return; the tests compare the jobs with it.
+
+# Distinct captured records, parsed, with the images that hold an integer id.
+SHOPPER_RECORDS_CTE = """
+records AS (
+    SELECT pos, arrived_at, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                                 THEN CAST(payload AS JSON) END AS p
+    FROM (SELECT DISTINCT pos, arrived_at, payload FROM shopper_cdc)
+),
+parsed AS (
+    SELECT pos, arrived_at, p ->> '$.op' AS op,
+           CASE WHEN json_type(p, '$.before') = 'OBJECT' AND json_type(p, '$.before.id') IN ('BIGINT', 'UBIGINT')
+                THEN p -> '$.before' END AS b,
+           CASE WHEN json_type(p, '$.after') = 'OBJECT' AND json_type(p, '$.after.id') IN ('BIGINT', 'UBIGINT')
+                THEN p -> '$.after' END AS a
+    FROM records WHERE p IS NOT NULL
+),
+good AS (
+    SELECT * FROM parsed
+    WHERE (op IN ('r', 'c') AND a IS NOT NULL) OR (op = 'd' AND b IS NOT NULL)
+       OR (op = 'u' AND a IS NOT NULL AND b IS NOT NULL)
+),
+images AS (
+    SELECT pos, 2 * pos + 1 AS seq,
+           CASE WHEN op IN ('r', 'c') THEN '+I'
+                WHEN CAST(a ->> '$.id' AS BIGINT) <> CAST(b ->> '$.id' AS BIGINT) THEN '+I' ELSE '+U' END AS row_kind,
+           a AS img, arrived_at
+    FROM good WHERE op IN ('r', 'c', 'u')
+    UNION ALL
+    SELECT pos, 2 * pos,
+           CASE WHEN op = 'd' THEN '-D'
+                WHEN CAST(a ->> '$.id' AS BIGINT) <> CAST(b ->> '$.id' AS BIGINT) THEN '-D' ELSE '-U' END,
+           b, arrived_at
+    FROM good WHERE op IN ('u', 'd')
+),
+decoded AS (
+    SELECT pos, seq, row_kind, CAST(img ->> '$.id' AS BIGINT) AS id, img ->> '$.name' AS name,
+           img ->> '$.country' AS country, img ->> '$.postal_code' AS postal_code, arrived_at,
+           CAST(floor(epoch_us(arrived_at) / 10000000) AS BIGINT) AS batch_id
+    FROM images
+),
+all_rows AS (
+    SELECT id, name, country, postal_code, '+I' AS row_kind, CAST(0 AS BIGINT) AS seq,
+           CAST(NULL AS TIMESTAMPTZ) AS arrived_at, CAST(0 AS BIGINT) AS batch_id
+    FROM shopper_snapshot
+    UNION ALL
+    SELECT id, name, country, postal_code, row_kind, seq, arrived_at, batch_id FROM decoded
+),
+current AS (
+    SELECT id, name, country, postal_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM all_rows
+    ) WHERE rn = 1 AND row_kind IN ('+I', '+U')
+)
+"""
+
+SHOPPER_SNAPSHOT_CHANGES_SQL = """
+SELECT id, name, country, postal_code, '+I' AS row_kind, CAST(0 AS BIGINT) AS batch_id, CAST(0 AS BIGINT) AS seq
+FROM shopper_snapshot
+"""
+
+SHOPPER_CDC_DECODE_SQL = "WITH" + SHOPPER_RECORDS_CTE + "SELECT * FROM decoded"
+
+SHOPPER_CDC_REJECTS_SQL = """
+WITH records AS (
+    SELECT pos, arrived_at, payload,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN CAST(payload AS JSON) END AS p
+    FROM (SELECT DISTINCT pos, arrived_at, payload FROM shopper_cdc)
+),
+checked AS (
+    SELECT pos, arrived_at, payload, p, p ->> '$.op' AS op,
+           json_type(p, '$.before') = 'OBJECT' AS has_b, json_type(p, '$.after') = 'OBJECT' AS has_a,
+           coalesce(json_type(p, '$.before.id') IN ('BIGINT', 'UBIGINT'), false) AS b_id,
+           coalesce(json_type(p, '$.after.id') IN ('BIGINT', 'UBIGINT'), false) AS a_id
+    FROM records
+),
+labelled AS (
+    SELECT pos, arrived_at, payload,
+           CASE WHEN payload IS NULL THEN 'null payload'
+                WHEN p IS NULL THEN 'not a json object'
+                WHEN op IS NULL THEN 'missing op'
+                WHEN op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown op'
+                WHEN op IN ('u', 'd') AND NOT coalesce(has_b, false) THEN 'before image missing or not an object'
+                WHEN op IN ('r', 'c', 'u') AND NOT coalesce(has_a, false) THEN 'after image missing or not an object'
+                WHEN op IN ('u', 'd') AND NOT b_id THEN 'before image without integer id'
+                WHEN op IN ('r', 'c', 'u') AND NOT a_id THEN 'after image without integer id'
+           END AS reason
+    FROM checked
+)
+SELECT * FROM labelled WHERE reason IS NOT NULL
+"""
+
+CURRENT_SHOPPERS_SQL = "WITH" + SHOPPER_RECORDS_CTE + "SELECT * FROM current"
+
+CURRENT_COUNTRIES_SQL = "WITH" + SHOPPER_RECORDS_CTE + "SELECT DISTINCT country FROM current WHERE country IS NOT NULL"
+
+CURRENT_SHOPPERS_AS_OF_SQL = (
+    "WITH"
+    + SHOPPER_RECORDS_CTE
+    + """
+SELECT id, name, country, postal_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM all_rows
+    WHERE arrived_at IS NULL OR arrived_at <= TIMESTAMPTZ '2026-03-05 12:00:00+00'
+) WHERE rn = 1 AND row_kind IN ('+I', '+U')
+"""
+)
+
+SHOPPER_CHANGELOG_INPUT_SQL = (
+    "WITH" + SHOPPER_RECORDS_CTE + "SELECT batch_id, seq, row_kind, id, name, country, postal_code FROM all_rows"
+)
+
+CDC_DUPLICATE_DELIVERIES_SQL = """
+SELECT pos, count(*) AS copies, min(arrived_at) AS first_arrived_at
+FROM shopper_cdc GROUP BY pos HAVING count(*) > 1
+"""
+
+SHOPPER_BATCH_STATS_SQL = (
+    "WITH"
+    + SHOPPER_RECORDS_CTE
+    + """
+SELECT s.batch_id, s.records, coalesce(d.change_rows, 0) AS change_rows, s.last_arrived_at
+FROM (
+    SELECT CAST(floor(epoch_us(arrived_at) / 10000000) AS BIGINT) AS batch_id,
+           count(DISTINCT pos) AS records, max(arrived_at) AS last_arrived_at
+    FROM shopper_cdc GROUP BY 1
+) s LEFT JOIN (SELECT batch_id, count(*) AS change_rows FROM decoded GROUP BY 1) d USING (batch_id)
+"""
+)
+
+CDC_LATE_RECORDS_SQL = (
+    "WITH"
+    + SHOPPER_RECORDS_CTE
+    + """,
+keyed AS (
+    SELECT pos, CASE WHEN op IN ('r', 'c') THEN CAST(a ->> '$.id' AS BIGINT) ELSE CAST(b ->> '$.id' AS BIGINT) END AS id,
+           arrived_at
+    FROM good
+)
+SELECT k.pos, k.id, k.arrived_at, max(o.pos) AS newest_pos
+FROM keyed k JOIN keyed o ON o.id = k.id AND o.pos > k.pos AND o.arrived_at < k.arrived_at
+GROUP BY k.pos, k.id, k.arrived_at
+"""
+)

@@ -53,3 +53,18 @@ def word_count_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_dir(spark, "word_count_compact")
     compact_counts(word_count_updates(spark, source_dir)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB), stating what the jobs above return.
+
+WORD_COUNTS_SQL = "SELECT word, count(*) AS cnt FROM word_feed WHERE word IS NOT NULL GROUP BY word"
+
+WORD_COUNT_UPDATES_SQL = """
+WITH per_commit AS (
+    SELECT CAST(floor(epoch_us(proc_time) / 10000000) AS BIGINT) AS batch_id, word, count(*) AS n
+    FROM word_feed WHERE word IS NOT NULL GROUP BY 1, 2
+)
+SELECT batch_id, word,
+       CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cnt
+FROM per_commit
+"""
