@@ -1,11 +1,13 @@
-"""As-of lookup of facts (orders) against a keyed table's change points, with optional retry.
+"""As-of lookup of facts (orders) against a keyed table's change points, with optional wait.
 
 Spark has no as-of join, and a range-conditioned equi-join would pair every order of a hot
-key with every version of it. Instead the facts and the change points are unioned and ordered
-by time per key: the version an order meets is the last change point at or before its time,
-and, when the lookup waits for a late row, the first *present* change point after it. Both are
-running aggregates from :mod:`tidemark.operators.prefix`, so a hot key is split by time bucket
-and the orders are shuffled once.
+key with every version of it. Instead the facts and the change points are unioned and
+scanned in time order per key: the version an order meets is the last change point at or
+before its time. Each change point also carries, computed on the small change-point table,
+the next point at which the key is present, so an order whose key is absent finds the first
+version that starts after it in the same single forward scan. The scan is a running
+aggregate from :mod:`tidemark.operators.prefix`: a hot key is split by time bucket and the
+orders are shuffled once.
 """
 
 from __future__ import annotations
@@ -13,17 +15,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import FROM_START
 from tidemark.operators.prefix import Running, running_by_key
 
 MATCHED_AT = "__matched_us"
 VERSION = "__version"
 
+# Instant of a synthetic absent point before everything, so that a fact older than a key's
+# first change still finds that key's first present version.
+ORIGIN = FROM_START - 1
+
+
+def prepare_points(points: DataFrame, key: str = "id", at: str = "at", bucket_width: int = 900_000_000) -> DataFrame:
+    """Change points ready for :func:`asof_lookup`: ``key``, ``at`` and ``state``, a struct of
+    ``t`` (the instant), ``v`` (the visible row, NULL when absent) and ``n`` (the next point
+    at which the key is present, as ``(t, v)``, NULL if none). An absent point at ``ORIGIN``
+    is added per key. The table is one row per change, small next to the facts; callers may
+    checkpoint it when it feeds several lookups.
+    """
+    base = points.select(key, at, "cur")
+    origin = base.select(key).distinct().select(key, F.lit(ORIGIN).cast("bigint").alias(at), F.lit(None).alias("cur"))
+    origin = origin.select(key, at, F.col("cur").cast(base.schema["cur"].dataType).alias("cur"))
+    both = base.unionByName(origin).withColumn(
+        "__present", F.when(F.col("cur").isNotNull(), F.struct(F.col(at).alias("t"), F.col("cur").alias("v")))
+    )
+    nxt = running_by_key(both, [key], at, [Running("__n", "__present", "min", forward=False, inclusive=False)], bucket_width)
+    return nxt.select(
+        key, at, F.struct(F.col(at).alias("t"), F.col("cur").alias("v"), F.col("__n").alias("n")).alias("state")
+    )
+
 
 def asof_lookup(
     facts: DataFrame,
     fact_key: str,
     fact_time: Column,
-    points: DataFrame,
+    prepared: DataFrame,
     key: str = "id",
     at: str = "at",
     wait_micros: int | None = None,
@@ -31,10 +57,8 @@ def asof_lookup(
 ) -> DataFrame:
     """Each fact with a non-NULL key, with the version it matches.
 
-    ``fact_time`` is a BIGINT instant (microseconds). ``points`` has ``key``, ``at`` and ``cur``
-    (the row visible from ``at`` on, NULL when absent), as from
-    :func:`tidemark.operators.versions.change_points`. A change at the same instant as a fact
-    applies first.
+    ``fact_time`` is a BIGINT instant (microseconds); ``prepared`` comes from
+    :func:`prepare_points`. A change at the same instant as a fact applies first.
 
     Without ``wait_micros`` a fact matches the version live at its time. With it, a fact whose
     key is absent then matches the first version that starts within the wait. Adds
@@ -47,27 +71,18 @@ def asof_lookup(
         .withColumn("__t", fact_time)
         .withColumn("__fact", F.lit(True))
     )
-    pts = points.select(
-        F.col(key).alias("__k"),
-        F.col(at).alias("__t"),
-        F.struct(F.col(at).alias("t"), F.col("cur").alias("v")).alias("__asof"),
-        F.when(F.col("cur").isNotNull(), F.struct(F.col(at).alias("t"), F.col("cur").alias("v"))).alias(
-            "__ahead"
-        ),
-        F.lit(False).alias("__fact"),
-    )
-    specs = [Running("__at", "__asof", "max", forward=True, inclusive=True)]
-    if wait_micros is not None:
-        specs.append(Running("__next", "__ahead", "min", forward=False, inclusive=False))
+    pts = prepared.select(F.col(key).alias("__k"), F.col(at).alias("__t"), "state", F.lit(False).alias("__fact"))
     both = tagged.unionByName(pts, allowMissingColumns=True)
-    looked = running_by_key(both, ["__k"], "__t", specs, bucket_width).where(F.col("__fact"))
+    looked = running_by_key(
+        both, ["__k"], "__t", [Running("__at", "state", "max", forward=True, inclusive=True)], bucket_width, sparse=True
+    ).where(F.col("__fact"))
 
     now_v = F.col("__at.v")
     version = now_v
     matched = F.when(now_v.isNotNull(), F.col("__t"))
     if wait_micros is not None:
-        ahead_ok = F.col("__next").isNotNull() & (F.col("__next.t") <= F.col("__t") + F.lit(wait_micros))
-        version = F.when(now_v.isNotNull(), now_v).when(ahead_ok, F.col("__next.v"))
-        matched = F.when(now_v.isNotNull(), F.col("__t")).when(ahead_ok, F.col("__next.t"))
-    extra = ["__k", "__t", "__fact", "__asof", "__ahead", "__at"] + (["__next"] if wait_micros is not None else [])
-    return looked.withColumn(VERSION, version).withColumn(MATCHED_AT, matched).drop(*extra)
+        nxt = F.col("__at.n")
+        ahead_ok = nxt.isNotNull() & (nxt["t"] <= F.col("__t") + F.lit(wait_micros))
+        version = F.when(now_v.isNotNull(), now_v).when(ahead_ok, nxt["v"])
+        matched = F.when(now_v.isNotNull(), F.col("__t")).when(ahead_ok, nxt["t"])
+    return looked.withColumn(VERSION, version).withColumn(MATCHED_AT, matched).drop("__k", "__t", "__fact", "state", "__at")

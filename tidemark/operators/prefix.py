@@ -55,17 +55,30 @@ def running_by_key(
     order: str,
     specs: list[Running],
     bucket_width: int,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the rows of the same key before (or after)
     each row along ``order``.
 
     ``order`` is a BIGINT instant (e.g. microseconds); ``bucket_width`` is in the same unit.
     Keys must be non-NULL; rows with a NULL key are dropped by the key join.
+
+    With ``sparse``, most rows carry no value (e.g. facts looking up a few change points):
+    bucket values are then aggregated from the valued rows only, and the other rows add just
+    their ``(key, bucket)`` through a keys-only hash aggregate.
     """
     d = df.withColumn(_BUCKET, floor_div(F.col(order), bucket_width))
     part_keys = [*keys, _BUCKET]
 
-    per_bucket = d.groupBy(*part_keys).agg(*[s.agg(s.value).alias(f"__b_{s.name}") for s in specs])
+    aggs = [s.agg(s.value).alias(f"__b_{s.name}") for s in specs]
+    if sparse:
+        has_value = F.lit(False)
+        for s in specs:
+            has_value = has_value | F.col(s.value).isNotNull()
+        values = d.where(has_value).groupBy(*part_keys).agg(*aggs)
+        per_bucket = d.select(*part_keys).distinct().join(values, part_keys, "left")
+    else:
+        per_bucket = d.groupBy(*part_keys).agg(*aggs)
     carries = []
     for s in specs:
         direction = F.col(_BUCKET).asc() if s.forward else F.col(_BUCKET).desc()

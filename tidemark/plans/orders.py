@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND, commit_of, epoch_micros
-from tidemark.operators.asof import MATCHED_AT, VERSION, asof_lookup
+from tidemark.operators.asof import MATCHED_AT, VERSION, asof_lookup, prepare_points
 from tidemark.plans import shoppers
 from tidemark.plans.shoppers import BUCKET_SECONDS, VALUES, shopper_points
 from tidemark.sources.cdc import decode_changes
@@ -26,8 +26,19 @@ RETRY_ATTEMPTS = 600
 WAIT_SECONDS = (RETRY_ATTEMPTS - 1) * RETRY_DELAY_SECONDS
 
 
+def lookup_points(points: DataFrame) -> DataFrame:
+    """Shopper change points prepared for lookups, checkpointed: they are small next to the
+    orders and feed every lookup of a job, so they are computed once and read back."""
+    return prepare_points(points, "id", "at", BUCKET_SECONDS * MICROS_PER_SECOND).checkpoint(eager=True)
+
+
+def shopper_lookup_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lookup_points(shopper_points(spark, source_dir))
+
+
 def lookup_orders(orders: DataFrame, points: DataFrame, wait_seconds: int | None) -> DataFrame:
-    """Orders with a non-NULL ``customer_id`` and the shopper version each matches."""
+    """Orders with a non-NULL ``customer_id`` and the shopper version each matches;
+    ``points`` come from :func:`lookup_points`."""
     return asof_lookup(
         orders,
         "customer_id",
@@ -92,19 +103,19 @@ def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_asof_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill: every recorded order joined to the shopper row visible at its time."""
-    return asof_matches(_orders(spark, source_dir), shopper_points(spark, source_dir))
+    return asof_matches(_orders(spark, source_dir), shopper_lookup_points(spark, source_dir))
 
 
 def orders_lookup_retry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order joined to its shopper, waiting up to 599 s for a late shopper row."""
-    return retry_matches(_orders(spark, source_dir), shopper_points(spark, source_dir))
+    return retry_matches(_orders(spark, source_dir), shopper_lookup_points(spark, source_dir))
 
 
 def orders_lookup_expired(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose shopper did not appear within the wait (or that name no shopper)."""
     orders = _orders(spark, source_dir)
     end = input_end(orders, read_table(spark, source_dir, "shopper_cdc"))
-    outcome = split_lookup(orders, shopper_points(spark, source_dir), end)
+    outcome = split_lookup(orders, shopper_lookup_points(spark, source_dir), end)
     return outcome.where(F.col("expired")).select(*ORDER_COLUMNS)
 
 
@@ -112,7 +123,7 @@ def orders_lookup_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders still waiting for their shopper at the end of the input."""
     orders = _orders(spark, source_dir)
     end = input_end(orders, read_table(spark, source_dir, "shopper_cdc"))
-    outcome = split_lookup(orders, shopper_points(spark, source_dir), end)
+    outcome = split_lookup(orders, shopper_lookup_points(spark, source_dir), end)
     return outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS)
 
 

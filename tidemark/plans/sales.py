@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import commit_of
 from tidemark.operators.changelog import changes_between_points, publication_point
-from tidemark.plans.orders import ORDER_COLUMNS, asof_matches, retry_matches
+from tidemark.plans.orders import ORDER_COLUMNS, asof_matches, retry_matches, shopper_lookup_points
 from tidemark.plans import shoppers
-from tidemark.plans.shoppers import change_rows, current_shoppers_from, shopper_points
+from tidemark.plans.shoppers import change_rows, current_shoppers_from
 from tidemark.sources.tables import read_table
 
 SALES_VALUES = ["total", "orders_count"]
@@ -40,7 +40,7 @@ def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def live_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship's matched orders (see :func:`tidemark.plans.orders.retry_matches`)."""
-    return retry_matches(_orders(spark, source_dir), shopper_points(spark, source_dir))
+    return retry_matches(_orders(spark, source_dir), shopper_lookup_points(spark, source_dir))
 
 
 def country_sales_live(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def country_sales_live(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_sales_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch backfill of sales per country, each order joined as of its processing time."""
-    return sum_by_country(asof_matches(_orders(spark, source_dir), shopper_points(spark, source_dir)))
+    return sum_by_country(asof_matches(_orders(spark, source_dir), shopper_lookup_points(spark, source_dir)))
 
 
 def country_sales_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

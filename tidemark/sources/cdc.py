@@ -40,8 +40,6 @@ RECORD = T.StructType(
 # Operation codes of a captured record: snapshot read, create, update, delete.
 OPS = ["r", "c", "u", "d"]
 
-_CHANGE_ROW = "struct<seq:bigint,row_kind:string,id:bigint,name:string,country:string,postal_code:string>"
-
 
 def _reject_reason(payload: Column, rec: Column, obj: Column) -> Column:
     op = rec["op"]
@@ -62,9 +60,10 @@ def _reject_reason(payload: Column, rec: Column, obj: Column) -> Column:
 def classify_records(records: DataFrame) -> DataFrame:
     """One row per distinct ``pos`` with the parsed record and a reject reason (NULL if valid).
 
-    Rows with the same ``pos`` are copies of one record delivered more than once.
+    Rows with the same ``pos`` are copies of one record delivered more than once; being
+    identical, they collapse in a keys-only hash aggregate.
     """
-    distinct = records.select("pos", "arrived_at", "payload").dropDuplicates(["pos"])
+    distinct = records.select("pos", "arrived_at", "payload").distinct()
     payload = F.col("payload")
     rec = F.from_json(payload, RECORD)
     obj = F.from_json(payload, T.MapType(T.StringType(), T.StringType()))

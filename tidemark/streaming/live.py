@@ -32,7 +32,7 @@ from tidemark.functions.time import FROM_START, MICROS_PER_SECOND, epoch_micros
 from tidemark.operators.changelog import diff_rows, last_row_per_key
 from tidemark.operators.summing import summing_state
 from tidemark.operators.versions import change_points
-from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, asof_matches, split_lookup
+from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, asof_matches, lookup_points, split_lookup
 from tidemark.plans.shoppers import BUCKET_SECONDS, COLUMNS, VALUES
 from tidemark.sources.cdc import classify_records, decode_classified, snapshot_changes
 from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
@@ -282,7 +282,7 @@ def run_country_sales(
         end = F.greatest(batch.select(F.max("__ts")).scalar(), prev_end)
         batch_ts = batch.select(F.max("__batch_ts")).scalar()
         shoppers = read_shopper_rows(spark, shopper_table).where(F.col("at") <= F.unix_micros(end))
-        points = change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND)
+        points = lookup_points(change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND))
         waiting = _previous(spark, out.pending, ORDER_FEED, n - 1)
         candidates = batch.where(F.col("__order")).select(*ORDER_COLUMNS).unionByName(waiting)
         outcome = split_lookup(candidates, points, end, wait_seconds).persist()
@@ -332,7 +332,9 @@ def lookup_orders_stream(
 
     def step(batch: DataFrame, n: int) -> None:
         spark = batch.sparkSession
-        points = change_points(read_shopper_rows(spark, shopper_table), "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND)
+        points = lookup_points(
+            change_points(read_shopper_rows(spark, shopper_table), "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND)
+        )
         write_commit(asof_matches(batch.select(*ORDER_COLUMNS), points), out_path, n)
 
     return _start(orders.writeStream.foreachBatch(step), checkpoint, trigger, None)
