@@ -15,31 +15,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import FROM_START
 from tidemark.operators.prefix import Running, running_by_key
 
 MATCHED_AT = "__matched_us"
 VERSION = "__version"
 
-# Instant of a synthetic absent point before everything, so that a fact older than a key's
-# first change still finds that key's first present version.
-ORIGIN = FROM_START - 1
-
 
 def prepare_points(points: DataFrame, key: str = "id", at: str = "at", bucket_width: int = 900_000_000) -> DataFrame:
     """Change points ready for :func:`asof_lookup`: ``key``, ``at`` and ``state``, a struct of
     ``t`` (the instant), ``v`` (the visible row, NULL when absent) and ``n`` (the next point
-    at which the key is present, as ``(t, v)``, NULL if none). An absent point at ``ORIGIN``
-    is added per key. The table is one row per change, small next to the facts; callers may
-    checkpoint it when it feeds several lookups.
+    at which the key is present, as ``(t, v)``, NULL if none).
+
+    ``points`` come from :func:`tidemark.operators.versions.change_points`, which starts each
+    key with an absent point before everything, so a fact older than the key's first change
+    still finds its first present version. The table is one row per change, small next to the
+    facts; callers may checkpoint it when it feeds several lookups.
     """
-    base = points.select(key, at, "cur")
-    origin = base.select(key).distinct().select(key, F.lit(ORIGIN).cast("bigint").alias(at), F.lit(None).alias("cur"))
-    origin = origin.select(key, at, F.col("cur").cast(base.schema["cur"].dataType).alias("cur"))
-    both = base.unionByName(origin).withColumn(
+    base = points.select(key, at, "cur").withColumn(
         "__present", F.when(F.col("cur").isNotNull(), F.struct(F.col(at).alias("t"), F.col("cur").alias("v")))
     )
-    nxt = running_by_key(both, [key], at, [Running("__n", "__present", "min", forward=False, inclusive=False)], bucket_width)
+    nxt = running_by_key(base, [key], at, [Running("__n", "__present", "min", forward=False, inclusive=False)], bucket_width)
     return nxt.select(
         key, at, F.struct(F.col(at).alias("t"), F.col("cur").alias("v"), F.col("__n").alias("n")).alias("state")
     )

@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import FROM_START
+
+# Instant of a synthetic absent step before everything, one per key, so that a lookup older
+# than a key's first change still finds that key's first present version.
+ORIGIN = FROM_START - 1
 from tidemark.operators.prefix import Running, running_by_key
 
 LIVE_KINDS = ("+I", "+U")
@@ -38,9 +42,23 @@ def change_points(
     ``changes`` holds one row per change with ``key``, ``seq``, ``kind``, ``values`` and ``at``,
     the BIGINT instant it became visible (:data:`FROM_START` for rows visible from the start).
     Returns ``key``, ``at``, ``cur`` (the visible row from ``at`` on, NULL when absent) and
-    ``prev`` (the row just before). Rows that change nothing visible give no point.
+    ``prev`` (the row just before). Rows that change nothing visible give no point, except
+    one absent point per key at :data:`ORIGIN`, before everything.
+
+    Every change row also contributes its key's origin step; the copies collapse in the
+    partial aggregate that forms the steps, so no separate pass over the keys is needed.
     """
-    steps = changes.groupBy(key, at).agg(F.max(F.struct(seq, kind, *values)).alias("__w"))
+    origin = F.struct(
+        F.lit(-1).cast("bigint").alias(seq),
+        F.lit("-D").alias(kind),
+        *[F.lit(None).cast(changes.schema[v].dataType).alias(v) for v in values],
+    )
+    own = F.struct(F.col(at).alias("a"), F.struct(seq, kind, *values).alias("w"))
+    start = F.struct(F.lit(ORIGIN).cast("bigint").alias("a"), origin.alias("w"))
+    both = changes.select(key, F.explode(F.array(own, start)).alias("__s")).select(
+        key, F.col("__s.a").alias(at), F.col("__s.w").alias("__w")
+    )
+    steps = both.groupBy(key, at).agg(F.max("__w").alias("__w"))
     running = running_by_key(
         steps,
         [key],
@@ -54,7 +72,7 @@ def change_points(
         _visible(F.col("__cur"), kind, values).alias("cur"),
         _visible(F.col("__prev"), kind, values).alias("prev"),
     )
-    return points.where(~F.col("cur").eqNullSafe(F.col("prev")))
+    return points.where(~F.col("cur").eqNullSafe(F.col("prev")) | (F.col(at) == F.lit(ORIGIN)))
 
 
 def versions(
@@ -70,7 +88,7 @@ def versions(
     live. Periods in which the key is absent have no row.
     """
     nxt = running_by_key(points, [key], at, [Running("__next", at, "min", False, False)], bucket_width)
-    start = F.when(F.col(at) != F.lit(FROM_START), F.timestamp_micros(F.col(at)))
+    start = F.when(F.col(at) > F.lit(FROM_START), F.timestamp_micros(F.col(at)))
     return nxt.where(F.col("cur").isNotNull()).select(
         key,
         *[F.col(f"cur.{v}").alias(v) for v in values],

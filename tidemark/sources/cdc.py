@@ -61,15 +61,19 @@ def classify_records(records: DataFrame) -> DataFrame:
     """One row per distinct ``pos`` with the parsed record and a reject reason (NULL if valid).
 
     Rows with the same ``pos`` are copies of one record delivered more than once; being
-    identical, they collapse in a keys-only hash aggregate.
+    identical, they collapse in a keys-only hash aggregate. The payload is parsed once, in
+    its own projection, and the checks read the parsed columns.
     """
     distinct = records.select("pos", "arrived_at", "payload").distinct()
-    payload = F.col("payload")
-    rec = F.from_json(payload, RECORD)
-    obj = F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
-    return distinct.select(
-        "pos", "arrived_at", "payload", rec.alias("rec"), _reject_reason(payload, rec, obj).alias("reason")
+    parsed = distinct.select(
+        "pos",
+        "arrived_at",
+        "payload",
+        F.from_json("payload", RECORD).alias("rec"),
+        F.from_json("payload", T.MapType(T.StringType(), T.StringType())).isNotNull().alias("__obj"),
     )
+    reason = _reject_reason(F.col("payload"), F.col("rec"), F.when(F.col("__obj"), F.lit(True)))
+    return parsed.select("pos", "arrived_at", "payload", "rec", reason.alias("reason"))
 
 
 def _image_row(seq: Column, kind: Column, image: Column) -> Column:
