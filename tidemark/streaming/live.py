@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -67,7 +67,11 @@ REJECTS = T.StructType(
     ]
 )
 
-PROGRESS = T.StructType([T.StructField("end_time", T.TimestampType())])
+# Per flagship commit: the latest instant seen in either input, and the latest shopper
+# arrival seen (the shopper watermark).
+PROGRESS = T.StructType(
+    [T.StructField("end_time", T.TimestampType()), T.StructField("shopper_watermark", T.TimestampType())]
+)
 
 # Orders joined to their shopper's row, as of their time (and with the instant of the match
 # when the lookup waits).
@@ -199,11 +203,19 @@ def shopper_changelog(spark: SparkSession, table_path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SalesTables:
-    """Locations the flagship writes: the summing sales table, its changelog, the rejects,
-    the expired orders, the orders still waiting and the job's progress."""
+    """Locations the flagship writes: its shopper history, the summing sales table, its
+    changelog, the rejects, the expired orders, the orders still waiting and its progress."""
 
     root: str
 
+    @property
+    def shoppers(self) -> str:
+        return f"{self.root}/shoppers"
+
+    @property
+    def shopper_rejects(self) -> str:
+        return f"{self.root}/shopper_rejects"
+
     @property
     def sales(self) -> str:
         return f"{self.root}/country_sales"
@@ -251,25 +263,33 @@ def changelog_at(log: DataFrame, point: int, every: int = 2) -> DataFrame:
 def run_country_sales(
     orders: DataFrame,
     records: DataFrame,
-    shopper_table: str,
     out: SalesTables,
     checkpoint: str,
     trigger: dict = EVERY_TEN_SECONDS,
     wait_seconds: int = WAIT_SECONDS,
     every: int = 2,
+    shopper_lateness_seconds: int = 0,
 ) -> StreamingQuery:
     """The flagship: per-country sales from the order stream, each order matched once.
 
-    ``records`` is the shopper change stream; it is unioned in so that a late shopper row
-    triggers a commit even when no order arrives, and so that the end of the input advances.
-    At each commit the shopper table is re-read up to that end, the commit's new orders and
-    the previous commit's waiting orders are looked up, and the outcome is written: sales
-    deltas, rejects (NULL country), expired and still-waiting orders.
+    ``records`` is the shopper change stream, unioned with the orders into one query: each
+    commit decodes its change records into the job's own shopper history (after the snapshot
+    loaded with :func:`load_shopper_snapshot` into ``out.shoppers``), so the history the
+    orders meet is never behind the job's own progress, and a late shopper row triggers a
+    commit even when no order arrives.
+
+    The shopper watermark ``W`` is the latest arrival seen, less ``shopper_lateness_seconds``
+    when change files may be delivered out of arrival order. An order is decided only when the
+    history covers what the decision needs: a match when its processing time is at or before
+    ``W``; expiry (no shopper row within the wait) when its deadline is at or before ``W``
+    and before the end of the input seen. Undecided orders wait, carried from commit to
+    commit. Matched sales are written as summing delta rows, every ``every``-th commit
+    publishes the net change, and rejects (NULL country) and expired orders are kept.
     """
     tagged = (
         orders.select(*ORDER_COLUMNS, F.col("proc_time").alias("__ts"), F.lit(True).alias("__order"))
         .unionByName(
-            records.select(F.col("arrived_at").alias("__ts"), F.lit(False).alias("__order")),
+            records.select("pos", "arrived_at", "payload", F.col("arrived_at").alias("__ts"), F.lit(False).alias("__order")),
             allowMissingColumns=True,
         )
         .withColumn("__batch_ts", F.current_timestamp())
@@ -278,45 +298,92 @@ def run_country_sales(
     def step(batch: DataFrame, n: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        prev_end = _previous(spark, out.progress, PROGRESS, n - 1).select(F.max("end_time")).scalar()
-        end = F.greatest(batch.select(F.max("__ts")).scalar(), prev_end)
-        batch_ts = batch.select(F.max("__batch_ts")).scalar()
-        shoppers = read_shopper_rows(spark, shopper_table).where(F.col("at") <= F.unix_micros(end))
-        points = lookup_points(change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND))
-        waiting = _previous(spark, out.pending, ORDER_FEED, n - 1)
-        candidates = batch.where(F.col("__order")).select(*ORDER_COLUMNS).unionByName(waiting)
-        outcome = split_lookup(candidates, points, end, wait_seconds).persist()
-
-        matched = outcome.where(F.col("matched"))
-        per_country = (
-            matched.where(F.col("country").isNotNull())
-            .groupBy("country")
-            .agg(F.sum("total").cast("bigint").alias("total"), F.count(F.lit(1)).alias("orders_count"))
-        )
-        number = F.row_number().over(Window.orderBy("country"))
-        deltas = per_country.select(
-            (F.lit(n * SEQ_STRIDE) + number).cast("bigint").alias("seq"),
-            F.lit(n).cast("bigint").alias("batch_id"),
-            batch_ts.alias("batch_ts"),
-            F.lit("+I").alias("row_kind"),
-            "country",
-            "total",
-            "orders_count",
-        )
-        write_commit(deltas, out.sales, n)
-        write_commit(matched.where(F.col("country").isNull()).select(*MATCHED.fieldNames()), out.rejects, n)
-        write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), out.expired, n)
-        write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), out.pending, n)
+        classified = classify_records(batch.where(~F.col("__order")).select("pos", "arrived_at", "payload")).persist()
+        write_commit(decode_classified(classified).select(*SHOPPER_ROWS.fieldNames()), out.shoppers, n)
+        write_commit(classified.where(F.col("reason").isNotNull()).select(*REJECTS.fieldNames()), out.shopper_rejects, n)
+        prev = _previous(spark, out.progress, PROGRESS, n - 1)
+        end = F.greatest(batch.select(F.max("__ts")).scalar(), prev.select(F.max("end_time")).scalar())
+        seen = batch.where(~F.col("__order")).select(
+            F.max("arrived_at") - F.make_interval(secs=F.lit(shopper_lateness_seconds))
+        ).scalar()
+        watermark = F.greatest(seen, prev.select(F.max("shopper_watermark")).scalar())
+        new_orders = batch.where(F.col("__order")).select(*ORDER_COLUMNS)
+        decide_orders(spark, out, n, new_orders, end, watermark, batch.select(F.max("__batch_ts")).scalar(), wait_seconds)
         if (n + 1) % every == 0:
             log = read_commits(spark, out.sales, COUNTRY_SALES_LOG).drop(COMMIT)
             write_commit(changelog_at(log, n, every), out.changelog, n)
-        write_commit(spark.range(1).select(end.alias("end_time")), out.progress, n)
-        outcome.unpersist()
+        write_commit(spark.range(1).select(end.alias("end_time"), watermark.alias("shopper_watermark")), out.progress, n)
+        classified.unpersist()
         batch.unpersist()
 
     return _start(tagged.writeStream.foreachBatch(step), checkpoint, trigger, "country_sales")
 
 
+def decide_orders(
+    spark: SparkSession,
+    out: SalesTables,
+    n: int,
+    new_orders: DataFrame,
+    end: Column,
+    watermark: Column | None,
+    batch_ts: Column,
+    wait_seconds: int = WAIT_SECONDS,
+) -> None:
+    """Commit ``n`` of the flagship's outcome for the new orders and those still waiting.
+
+    ``watermark`` None means the input has ended: every order is decided.
+    """
+    history = read_commits(spark, out.shoppers, SHOPPER_ROWS).where(F.col(COMMIT) <= n)
+    shoppers = history.withColumn("at", F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint")))
+    points = lookup_points(change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND))
+    candidates = new_orders.unionByName(_previous(spark, out.pending, ORDER_FEED, n - 1))
+    outcome = split_lookup(candidates, points, end, wait_seconds)
+    if watermark is not None:
+        w = F.unix_micros(watermark)
+        known = epoch_micros("proc_time") <= w
+        deadline_known = epoch_micros("proc_time") + F.lit(wait_seconds * MICROS_PER_SECOND) <= w
+        outcome = outcome.withColumn("matched", F.col("matched") & known).withColumn(
+            "expired", F.col("expired") & (F.col("customer_id").isNull() | deadline_known)
+        )
+    outcome = outcome.persist()
+    matched = outcome.where(F.col("matched"))
+    per_country = (
+        matched.where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(F.sum("total").cast("bigint").alias("total"), F.count(F.lit(1)).alias("orders_count"))
+    )
+    number = F.row_number().over(Window.orderBy("country"))
+    deltas = per_country.select(
+        (F.lit(n * SEQ_STRIDE) + number).cast("bigint").alias("seq"),
+        F.lit(n).cast("bigint").alias("batch_id"),
+        batch_ts.alias("batch_ts"),
+        F.lit("+I").alias("row_kind"),
+        "country",
+        "total",
+        "orders_count",
+    )
+    write_commit(deltas, out.sales, n)
+    write_commit(matched.where(F.col("country").isNull()).select(*MATCHED.fieldNames()), out.rejects, n)
+    write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), out.expired, n)
+    write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), out.pending, n)
+    outcome.unpersist()
+
+
+def flush_country_sales(spark: SparkSession, out: SalesTables) -> None:
+    """End of input for a bounded run: decide every order still waiting, as one more commit.
+
+    If the stream later resumes, its next commit has this commit's id and replaces it, so
+    waiting orders are then decided by the live rules again.
+    """
+    progress = read_commits(spark, out.progress, PROGRESS)
+    last = progress.select(F.max(COMMIT)).first()[0]
+    if last is None:
+        return
+    end = progress.where(F.col(COMMIT) == last).select(F.max("end_time")).scalar()
+    none = spark.createDataFrame([], ORDER_FEED)
+    decide_orders(spark, out, last + 1, none, end, None, F.current_timestamp())
+
+
 def read_sales_log(spark: SparkSession, out: SalesTables) -> DataFrame:
     return read_commits(spark, out.sales, COUNTRY_SALES_LOG).drop(COMMIT)
 

@@ -24,7 +24,7 @@ ONCE = {"availableNow": True}
 
 
 def _stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, source_dir, name, file_glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    return stream_table(spark, source_dir, name, file_glob=f"{name}*.parquet", max_files_per_trigger=max_files)
 
 
 def _finish(query) -> None:
@@ -80,18 +80,19 @@ def shopper_cdc_sync_lookup_changelog(spark: SparkSession, source_dir: str) -> D
 
 
 def run_flagship(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> live.SalesTables:
-    """Run the shopper sync, then the flagship over the order and change streams."""
-    table, _ = sync_shoppers(spark, source_dir, work, max_files)
+    """Run the flagship over the order and shopper change streams, then flush the orders
+    still waiting at the end of the input."""
     out = live.SalesTables(f"{work}/sales")
+    live.load_shopper_snapshot(read_table(spark, source_dir, "shopper_snapshot"), out.shoppers)
     q = live.run_country_sales(
         _stream(spark, source_dir, "order_feed", max_files),
         _stream(spark, source_dir, "shopper_cdc", max_files),
-        table,
         out,
         f"{work}/_checkpoints/country_sales",
         ONCE,
     )
     _finish(q)
+    live.flush_country_sales(spark, out)
     return out
 
 
