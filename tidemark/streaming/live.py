@@ -333,10 +333,10 @@ def decide_orders(
 
     ``watermark`` None means the input has ended: every order is decided.
     """
+    candidates = new_orders.unionByName(_previous(spark, out.pending, ORDER_FEED, n - 1)).persist()
     history = read_commits(spark, out.shoppers, SHOPPER_ROWS).where(F.col(COMMIT) <= n)
-    shoppers = history.withColumn("at", F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint")))
+    shoppers = relevant_history(history, candidates)
     points = lookup_points(change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND))
-    candidates = new_orders.unionByName(_previous(spark, out.pending, ORDER_FEED, n - 1))
     outcome = split_lookup(candidates, points, end, wait_seconds)
     if watermark is not None:
         w = F.unix_micros(watermark)
@@ -367,6 +367,31 @@ def decide_orders(
     write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), out.expired, n)
     write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), out.pending, n)
     outcome.unpersist()
+    candidates.unpersist()
+
+
+def relevant_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The shopper rows a commit's lookups need, with ``at``.
+
+    Only shoppers named by the orders being looked up matter, and none of those orders is
+    older than the oldest of them, ``t0``. Since the visible row is the running maximum by
+    ``seq``, a shopper's rows that arrived by ``t0`` act exactly like their winner alone,
+    placed before everything; later rows are kept as they are. So per-commit work follows the
+    orders in flight and the recent changes, not the whole history.
+    """
+    at = F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint"))
+    ids = candidates.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
+    t0 = F.unix_micros(candidates.select(F.min("proc_time")).scalar())
+    rows = history.withColumn("at", at).join(ids, "id", "left_semi")
+    fields = ["seq", "row_kind", *VALUES]
+    base = (
+        rows.where(F.col("at") <= t0)
+        .groupBy("id")
+        .agg(F.max(F.struct(*fields)).alias("__w"))
+        .select("id", *[F.col(f"__w.{f}").alias(f) for f in fields], F.lit(FROM_START).cast("bigint").alias("at"))
+    )
+    recent = rows.where(F.col("at") > t0).select("id", *fields, "at")
+    return base.unionByName(recent)
 
 
 def flush_country_sales(spark: SparkSession, out: SalesTables) -> None:
