@@ -381,7 +381,8 @@ def relevant_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     at = F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint"))
     ids = candidates.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
-    t0 = F.unix_micros(candidates.select(F.min("proc_time")).scalar())
+    oldest = candidates.select(F.min(epoch_micros("proc_time"))).first()[0]
+    t0 = F.lit(oldest).cast("bigint")
     rows = history.withColumn("at", at).join(ids, "id", "left_semi")
     fields = ["seq", "row_kind", *VALUES]
     base = (
