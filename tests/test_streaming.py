@@ -46,11 +46,17 @@ def split_dir(src):
 
 def test_flagship_over_many_commits_equals_batch(spark, src, split_dir):
     work = tempfile.mkdtemp(prefix="flagship-")
-    out = runs.run_flagship(spark, split_dir, work, max_files=1)
+    out = runs.run_flagship(spark, split_dir, work, max_files=1, max_versions=2)
     log = live.read_sales_log(spark, out)
-    assert log.select("batch_id").distinct().count() > 1
+    assert log.select("batch_id").distinct().count() > 2
+    # Only two commits are kept as they are; older ones were folded into a base.
+    kept = live.read_sales_table(spark, out).where("row_kind = '+I' and seq < 0").count()
+    assert kept > 0
     cols = ["country", "total", "orders_count"]
-    assert df_bag(summing_state(log), cols) == df_bag(sales.country_sales_live(spark, src), cols)
+    want = df_bag(sales.country_sales_live(spark, src), cols)
+    assert df_bag(summing_state(log), cols) == want
+    # Readers of the retained table (expired commits folded into a base) see the same state.
+    assert df_bag(summing_state(live.read_sales_table(spark, out)), cols) == want
     # Rejects, expired and still-waiting orders add up with the matches to the whole feed.
     rejects = read_commits(spark, out.rejects, live.MATCHED).drop(COMMIT)
     assert df_bag(rejects, [*orders.ORDER_COLUMNS, "matched_at"]) == df_bag(

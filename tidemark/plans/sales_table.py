@@ -264,12 +264,17 @@ def _hold(positions: DataFrame, table: str = TABLE) -> Column:
 
 
 def expiring_commits(
-    log: DataFrame, positions: DataFrame, ttl_seconds: int = TTL_SECONDS, limit: int | None = EXPIRE_LIMIT
+    log: DataFrame,
+    positions: DataFrame,
+    ttl_seconds: int = TTL_SECONDS,
+    limit: int | None = EXPIRE_LIMIT,
+    min_keep: int = MIN_KEEP,
+    max_keep: int = MAX_KEEP,
 ) -> DataFrame:
     """Commits of the sales table one retention run expires (all eligible if ``limit`` is None)."""
     commits = _commits(log)
     now = log.select(F.max("batch_ts")).scalar()
-    eligible = eligible_commits(commits, now, ttl_seconds, MIN_KEEP, MAX_KEEP, _hold(positions))
+    eligible = eligible_commits(commits, now, ttl_seconds, min_keep, max_keep, _hold(positions))
     return expire_run(eligible, limit)
 
 

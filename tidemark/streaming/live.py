@@ -35,7 +35,8 @@ from tidemark.operators.versions import change_points
 from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, asof_matches, lookup_points, split_lookup
 from tidemark.plans.shoppers import BUCKET_SECONDS, COLUMNS, VALUES
 from tidemark.sources.cdc import classify_records, decode_classified, snapshot_changes
-from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
+from tidemark.plans.sales_table import expiring_commits, retained_rows
+from tidemark.sources.tables import CONSUMER_POSITIONS, COUNTRY_SALES_LOG, ORDER_FEED
 from tidemark.streaming.commits import COMMIT, read_commits, write_commit
 
 EVERY_TEN_SECONDS = {"processingTime": "10 seconds"}
@@ -95,6 +96,15 @@ CHANGELOG = T.StructType(
     ]
 )
 
+# Per-country totals published at a changelog point.
+STATE = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("orders_count", T.LongType()),
+    ]
+)
+
 # Stride of the sales table's seq per commit: a commit writes at most one row per country.
 SEQ_STRIDE = 1_000_000
 
@@ -203,8 +213,9 @@ def shopper_changelog(spark: SparkSession, table_path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SalesTables:
-    """Locations the flagship writes: its shopper history, the summing sales table, its
-    changelog, the rejects, the expired orders, the orders still waiting and its progress."""
+    """Locations the flagship writes: its shopper history, the summing sales table (its full
+    delta log and each commit's retained view), its changelog and the states it published,
+    the rejects, the expired orders, the orders still waiting and its progress."""
 
     root: str
 
@@ -224,6 +235,14 @@ class SalesTables:
     def changelog(self) -> str:
         return f"{self.root}/country_sales_changelog"
 
+    @property
+    def retained(self) -> str:
+        return f"{self.root}/country_sales_retained"
+
+    @property
+    def published(self) -> str:
+        return f"{self.root}/country_sales_published"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/country_sales_rejects"
@@ -245,19 +264,42 @@ def _previous(spark: SparkSession, path: str, schema: T.StructType, commit_id: i
     return read_commits(spark, path, schema).where(F.col(COMMIT) == commit_id).drop(COMMIT)
 
 
-def changelog_at(log: DataFrame, point: int, every: int = 2) -> DataFrame:
-    """Net change of the summing table between commits ``point - every`` and ``point``, for
-    the countries written in between."""
-    touched = log.where((F.col("batch_id") > point - every) & (F.col("batch_id") <= point)).select("country").distinct()
-    cur = summing_state(log, point).join(touched, "country", "left_semi")
-    prev = summing_state(log, point - every).join(touched, "country", "left_semi")
+def changes_since(previous: DataFrame, current: DataFrame, point: int) -> DataFrame:
+    """Changelog rows at ``point`` turning the published state ``previous`` into ``current``
+    (both one row per country)."""
     vals = ["total", "orders_count"]
-    j = cur.select("country", F.struct(*vals).alias("c")).join(
-        prev.select("country", F.struct(*vals).alias("p")), "country", "full_outer"
+    j = current.select("country", F.struct(*vals).alias("c")).join(
+        previous.select("country", F.struct(*vals).alias("p")), "country", "full_outer"
     )
-    return j.select(F.lit(point).cast("bigint").alias("batch_id"), "country", F.inline(diff_rows(F.col("p"), F.col("c"), vals))).select(
-        *CHANGELOG.fieldNames()
+    rows = j.select(F.lit(point).cast("bigint").alias("batch_id"), "country", F.inline(diff_rows(F.col("p"), F.col("c"), vals)))
+    return rows.select(*CHANGELOG.fieldNames())
+
+
+def publish_and_retain(
+    spark: SparkSession, out: SalesTables, n: int, every: int, ttl_seconds: int, min_keep: int, max_keep: int
+) -> None:
+    """Last steps of flagship commit ``n``: publish the changelog when ``n`` is a publication
+    point, then expire history.
+
+    The table's live view is the previous commit's retained rows plus this commit's deltas.
+    At a publication point its state is compared with the state published at the previous
+    point (kept, one row per country), so publishing never needs expired history. Retention
+    then folds the expired commits of the view into a base (see
+    :func:`tidemark.plans.sales_table.retained_rows`) and keeps the result as this commit's
+    view, so the work per commit is bounded by the retained history, not the whole table.
+    """
+    view = _previous(spark, out.retained, COUNTRY_SALES_LOG, n - 1).unionByName(
+        _previous(spark, out.sales, COUNTRY_SALES_LOG, n)
     )
+    if (n + 1) % every == 0:
+        state = summing_state(view).persist()
+        previous = _previous(spark, out.published, STATE, n - every)
+        write_commit(changes_since(previous, state, n), out.changelog, n)
+        write_commit(state, out.published, n)
+        state.unpersist()
+    no_readers = spark.createDataFrame([], CONSUMER_POSITIONS)
+    expired = expiring_commits(view, no_readers, ttl_seconds, limit=None, min_keep=min_keep, max_keep=max_keep)
+    write_commit(retained_rows(view, expired), out.retained, n)
 
 
 def run_country_sales(
@@ -269,6 +311,9 @@ def run_country_sales(
     wait_seconds: int = WAIT_SECONDS,
     every: int = 2,
     shopper_lateness_seconds: int = 0,
+    retain_seconds: int = 60,
+    min_versions: int = 1,
+    max_versions: int = 5,
 ) -> StreamingQuery:
     """The flagship: per-country sales from the order stream, each order matched once.
 
@@ -284,7 +329,9 @@ def run_country_sales(
     ``W``; expiry (no shopper row within the wait) when its deadline is at or before ``W``
     and before the end of the input seen. Undecided orders wait, carried from commit to
     commit. Matched sales are written as summing delta rows, every ``every``-th commit
-    publishes the net change, and rejects (NULL country) and expired orders are kept.
+    publishes the net change, history older than ``retain_seconds`` is folded away (keeping
+    ``min_versions`` to ``max_versions`` commits), and rejects (NULL country) and expired
+    orders are kept.
     """
     tagged = (
         orders.select(*ORDER_COLUMNS, F.col("proc_time").alias("__ts"), F.lit(True).alias("__order"))
@@ -309,9 +356,7 @@ def run_country_sales(
         watermark = F.greatest(seen, prev.select(F.max("shopper_watermark")).scalar())
         new_orders = batch.where(F.col("__order")).select(*ORDER_COLUMNS)
         decide_orders(spark, out, n, new_orders, end, watermark, batch.select(F.max("__batch_ts")).scalar(), wait_seconds)
-        if (n + 1) % every == 0:
-            log = read_commits(spark, out.sales, COUNTRY_SALES_LOG).drop(COMMIT)
-            write_commit(changelog_at(log, n, every), out.changelog, n)
+        publish_and_retain(spark, out, n, every, retain_seconds, min_versions, max_versions)
         write_commit(spark.range(1).select(end.alias("end_time"), watermark.alias("shopper_watermark")), out.progress, n)
         classified.unpersist()
         batch.unpersist()
@@ -411,9 +456,19 @@ def flush_country_sales(spark: SparkSession, out: SalesTables) -> None:
 
 
 def read_sales_log(spark: SparkSession, out: SalesTables) -> DataFrame:
+    """Every delta row the flagship wrote, all commits (its full, append-only log)."""
     return read_commits(spark, out.sales, COUNTRY_SALES_LOG).drop(COMMIT)
 
 
+def read_sales_table(spark: SparkSession, out: SalesTables) -> DataFrame:
+    """The sales table as readers see it: the retained rows of the last commit and the rows
+    of any later commit (the end-of-input flush writes no retained view)."""
+    retained = read_commits(spark, out.retained, COUNTRY_SALES_LOG)
+    last = retained.select(F.max(COMMIT)).scalar()
+    later = read_commits(spark, out.sales, COUNTRY_SALES_LOG).where(last.isNull() | (F.col(COMMIT) > last))
+    return retained.where(F.col(COMMIT) == last).unionByName(later).drop(COMMIT)
+
+
 # Order lookup as a stream.
 
 

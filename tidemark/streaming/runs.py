@@ -79,9 +79,12 @@ def shopper_cdc_sync_lookup_changelog(spark: SparkSession, source_dir: str) -> D
     return lookup_changelog_from(live.read_shopper_rows(spark, table))
 
 
-def run_flagship(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> live.SalesTables:
+def run_flagship(
+    spark: SparkSession, source_dir: str, work: str, max_files: int | None = None, **options
+) -> live.SalesTables:
     """Run the flagship over the order and shopper change streams, then flush the orders
-    still waiting at the end of the input."""
+    still waiting at the end of the input. ``options`` go to
+    :func:`tidemark.streaming.live.run_country_sales`."""
     out = live.SalesTables(f"{work}/sales")
     live.load_shopper_snapshot(read_table(spark, source_dir, "shopper_snapshot"), out.shoppers)
     q = live.run_country_sales(
@@ -90,6 +93,7 @@ def run_flagship(spark: SparkSession, source_dir: str, work: str, max_files: int
         out,
         f"{work}/_checkpoints/country_sales",
         ONCE,
+        **options,
     )
     _finish(q)
     live.flush_country_sales(spark, out)
@@ -99,7 +103,7 @@ def run_flagship(spark: SparkSession, source_dir: str, work: str, max_files: int
 def country_sales_live(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship, streamed: per-country sales folded from the summing table the job wrote."""
     out = run_flagship(spark, source_dir, new_work_dir(spark, "country_sales_live"))
-    return summing_state(live.read_sales_log(spark, out))
+    return summing_state(live.read_sales_table(spark, out))
 
 
 def orders_lookup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
