@@ -105,6 +105,36 @@ def test_flagship_resumes_after_stop_and_replay(spark, src, split_dir):
     assert df_bag(summing_state(live.read_sales_log(spark, out)), cols) == df_bag(sales.country_sales_live(spark, src), cols)
 
 
+def test_flagship_waits_for_shopper_changes(spark, src, split_dir):
+    # Orders stream in before any shopper change: nothing is matched against a history that
+    # does not yet cover them, and nothing is lost; they are decided once changes arrive.
+    staged = tempfile.mkdtemp(prefix="orders-first-")
+    shutil.copy(os.path.join(split_dir, "shopper_snapshot.parquet"), staged)
+    for f in sorted(glob.glob(os.path.join(split_dir, "order_feed-*.parquet"))):
+        shutil.copy2(f, staged)
+    work = tempfile.mkdtemp(prefix="orders-first-work-")
+    out = live.SalesTables(f"{work}/sales")
+    live.load_shopper_snapshot(spark.read.parquet(os.path.join(staged, "shopper_snapshot.parquet")), out.shoppers)
+    q = live.run_country_sales(
+        runs._stream(spark, staged, "order_feed", 1), runs._stream(spark, staged, "shopper_cdc", 1), out, f"{work}/ck", runs.ONCE
+    )
+    q.awaitTermination()
+    assert live.read_sales_log(spark, out).count() == 0
+    last = read_commits(spark, out.pending, live.ORDER_FEED).agg({COMMIT: "max"}).collect()[0][0]
+    waiting = read_commits(spark, out.pending, live.ORDER_FEED).where(f"{COMMIT} = {last}").count()
+    no_shopper = spark.read.parquet(os.path.join(src, "order_feed.parquet")).where("customer_id is null").count()
+    assert waiting + no_shopper == spark.read.parquet(os.path.join(src, "order_feed.parquet")).count()
+    for f in sorted(glob.glob(os.path.join(split_dir, "shopper_cdc-*.parquet"))):
+        shutil.copy2(f, staged)
+    q = live.run_country_sales(
+        runs._stream(spark, staged, "order_feed", 1), runs._stream(spark, staged, "shopper_cdc", 1), out, f"{work}/ck", runs.ONCE
+    )
+    q.awaitTermination()
+    live.flush_country_sales(spark, out)
+    cols = ["country", "total", "orders_count"]
+    assert df_bag(summing_state(live.read_sales_log(spark, out)), cols) == df_bag(sales.country_sales_live(spark, src), cols)
+
+
 def test_shopper_sync_over_many_commits(spark, src, split_dir):
     table, rejects = runs.sync_shoppers(spark, split_dir, tempfile.mkdtemp(prefix="sync-"), max_files=1)
     rows = live.read_shopper_rows(spark, table)

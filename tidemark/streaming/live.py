@@ -9,10 +9,11 @@ Each job is a thin ``writeStream`` around the batch functions of :mod:`tidemark.
 * :func:`load_shopper_snapshot` and :func:`sync_shopper_changes` keep the keyed shopper table
   equal to its source: snapshot rows first, then decoded change records per commit, with
   malformed records quarantined.
-* :func:`run_country_sales` is the flagship: orders are matched to the shopper table re-read
-  at every commit; orders whose shopper has not arrived wait (carried from commit to commit)
-  until they match or their deadline passes. Matched sales are written as summing delta
-  rows per commit, and every second commit publishes the net change.
+* :func:`run_country_sales` is the flagship: each commit adds its shopper changes to the
+  job's own shopper history and looks up its orders there; orders whose shopper has not
+  arrived wait (carried from commit to commit) until they match or their deadline passes.
+  Matched sales are written as summing delta rows per commit, every second commit publishes
+  the net change, and expired history is folded into a base.
 * :func:`follow_changelog` is a named reader: it folds the changelog into the report's view.
 
 Every ``foreachBatch`` writes with :func:`tidemark.streaming.commits.write_commit`, so a batch
@@ -384,9 +385,10 @@ def decide_orders(
     points = lookup_points(change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND))
     outcome = split_lookup(candidates, points, end, wait_seconds)
     if watermark is not None:
+        # No shopper change seen yet (NULL watermark) decides nothing: those orders wait.
         w = F.unix_micros(watermark)
-        known = epoch_micros("proc_time") <= w
-        deadline_known = epoch_micros("proc_time") + F.lit(wait_seconds * MICROS_PER_SECOND) <= w
+        known = F.coalesce(epoch_micros("proc_time") <= w, F.lit(False))
+        deadline_known = F.coalesce(epoch_micros("proc_time") + F.lit(wait_seconds * MICROS_PER_SECOND) <= w, F.lit(False))
         outcome = outcome.withColumn("matched", F.col("matched") & known).withColumn(
             "expired", F.col("expired") & (F.col("customer_id").isNull() | deadline_known)
         )
