@@ -21,7 +21,7 @@ MATCHED_AT = "__matched_us"
 VERSION = "__version"
 
 
-def prepare_points(points: DataFrame, key: str = "id", at: str = "at", bucket_width: int = 900_000_000) -> DataFrame:
+def prepare_points(points: DataFrame, key: str = "id", at: str = "at", bucket_width: int | None = 900_000_000) -> DataFrame:
     """Change points ready for :func:`asof_lookup`: ``key``, ``at`` and ``state``, a struct of
     ``t`` (the instant), ``v`` (the visible row, NULL when absent) and ``n`` (the next point
     at which the key is present, as ``(t, v)``, NULL if none).
@@ -48,7 +48,7 @@ def asof_lookup(
     key: str = "id",
     at: str = "at",
     wait_micros: int | None = None,
-    bucket_width: int = 900_000_000,
+    bucket_width: int | None = 900_000_000,
 ) -> DataFrame:
     """Each fact with a non-NULL key, with the version it matches.
 

@@ -54,19 +54,23 @@ def running_by_key(
     keys: list[str],
     order: str,
     specs: list[Running],
-    bucket_width: int,
+    bucket_width: int | None,
     sparse: bool = False,
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the rows of the same key before (or after)
     each row along ``order``.
 
     ``order`` is a BIGINT instant (e.g. microseconds); ``bucket_width`` is in the same unit.
-    Keys must be non-NULL; rows with a NULL key are dropped by the key join.
+    Keys must be non-NULL; rows with a NULL key are dropped by the key join. A
+    ``bucket_width`` of None runs plain windows per key, for inputs whose rows per key are
+    already bounded (for example by time), where splitting would only add stages.
 
     With ``sparse``, most rows carry no value (e.g. facts looking up a few change points):
     bucket values are then aggregated from the valued rows only, and the other rows add just
     their ``(key, bucket)`` through a keys-only hash aggregate.
     """
+    if bucket_width is None:
+        return _running_unsplit(df, keys, order, specs)
     d = df.withColumn(_BUCKET, floor_div(F.col(order), bucket_width))
     part_keys = [*keys, _BUCKET]
 
@@ -97,3 +101,12 @@ def running_by_key(
         inside = s.agg(s.value).over(w)
         out = out.withColumn(s.name, s.combine(F.col(f"__c_{s.name}"), inside))
     return out.drop(_BUCKET, *[f"__c_{s.name}" for s in specs])
+
+
+def _running_unsplit(df: DataFrame, keys: list[str], order: str, specs: list[Running]) -> DataFrame:
+    out = df
+    for s in specs:
+        axis = F.col(order) if s.forward else -F.col(order)
+        w = Window.partitionBy(*keys).orderBy(axis).rangeBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
+        out = out.withColumn(s.name, s.agg(s.value).over(w))
+    return out

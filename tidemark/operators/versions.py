@@ -33,7 +33,7 @@ def change_points(
     key: str,
     at: str,
     values: Sequence[str],
-    bucket_width: int,
+    bucket_width: int | None,
     seq: str = "seq",
     kind: str = "row_kind",
 ) -> DataFrame:
@@ -80,7 +80,7 @@ def versions(
     key: str,
     at: str,
     values: Sequence[str],
-    bucket_width: int,
+    bucket_width: int | None,
 ) -> DataFrame:
     """Versions ``[valid_from, valid_to)`` from :func:`change_points`' output.
 

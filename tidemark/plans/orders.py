@@ -26,17 +26,25 @@ RETRY_ATTEMPTS = 600
 WAIT_SECONDS = (RETRY_ATTEMPTS - 1) * RETRY_DELAY_SECONDS
 
 
-def lookup_points(points: DataFrame) -> DataFrame:
-    """Shopper change points prepared for lookups, checkpointed: they are small next to the
-    orders and feed every lookup of a job, so they are computed once and read back."""
-    return prepare_points(points, "id", "at", BUCKET_SECONDS * MICROS_PER_SECOND).checkpoint(eager=True)
+BUCKET_MICROS = BUCKET_SECONDS * MICROS_PER_SECOND
+
+
+def lookup_points(points: DataFrame, bucket_width: int | None = BUCKET_MICROS, checkpoint: bool = True) -> DataFrame:
+    """Shopper change points prepared for lookups. They are small next to the orders and feed
+    every lookup of a job, so they are computed once: checkpointed (lineage cut, read back
+    from the shared checkpoint folder), or persisted for a short-lived caller that unpersists
+    them itself."""
+    prepared = prepare_points(points, "id", "at", bucket_width)
+    return prepared.checkpoint(eager=True) if checkpoint else prepared.persist()
 
 
 def shopper_lookup_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup_points(shopper_points(spark, source_dir))
 
 
-def lookup_orders(orders: DataFrame, points: DataFrame, wait_seconds: int | None) -> DataFrame:
+def lookup_orders(
+    orders: DataFrame, points: DataFrame, wait_seconds: int | None, bucket_width: int | None = BUCKET_MICROS
+) -> DataFrame:
     """Orders with a non-NULL ``customer_id`` and the shopper version each matches;
     ``points`` come from :func:`lookup_points`."""
     return asof_lookup(
@@ -47,7 +55,7 @@ def lookup_orders(orders: DataFrame, points: DataFrame, wait_seconds: int | None
         key="id",
         at="at",
         wait_micros=None if wait_seconds is None else wait_seconds * MICROS_PER_SECOND,
-        bucket_width=BUCKET_SECONDS * MICROS_PER_SECOND,
+        bucket_width=bucket_width,
     )
 
 
@@ -75,11 +83,17 @@ def input_end(orders: DataFrame, cdc: DataFrame) -> Column:
     return F.greatest(orders.select(F.max("proc_time")).scalar(), cdc.select(F.max("arrived_at")).scalar())
 
 
-def split_lookup(orders: DataFrame, points: DataFrame, end: Column, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
+def split_lookup(
+    orders: DataFrame,
+    points: DataFrame,
+    end: Column,
+    wait_seconds: int = WAIT_SECONDS,
+    bucket_width: int | None = BUCKET_MICROS,
+) -> DataFrame:
     """Every order row once, with the retrying lookup's outcome: the matched version's
     values and ``matched_at`` (NULL if unmatched), and ``expired`` for unmatched rows whose
     deadline is before ``end`` or whose shopper id is NULL."""
-    looked = lookup_orders(orders, points, wait_seconds).select(
+    looked = lookup_orders(orders, points, wait_seconds, bucket_width).select(
         *ORDER_COLUMNS,
         *[F.col(f"{VERSION}.{v}").alias(v) for v in VALUES],
         F.col(VERSION).isNotNull().alias("matched"),

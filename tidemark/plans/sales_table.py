@@ -294,9 +294,20 @@ def retained_rows(log: DataFrame, expired: DataFrame) -> DataFrame:
     """The table after a retention run: expired commits folded into a base of ``+I`` rows at
     the last expired commit, later rows kept unchanged (one per ``seq``)."""
     m = expired.select(F.max("batch_id")).scalar()
-    rows = unique_rows(log).select(*LOG_COLUMNS)
     m_ts = log.where(F.col("batch_id") == m).select(F.max("batch_ts")).scalar()
     first_seq = log.select(F.min("seq")).scalar()
+    return fold_through(log, m, m_ts, first_seq)
+
+
+def fold_through(log: DataFrame, m: Column, m_ts: Column, first_seq: Column) -> DataFrame:
+    """The rows of ``log`` with commits up to ``m`` folded into one ``+I`` row per present
+    country (commit ``m``, time ``m_ts``, ``seq`` values below ``first_seq``); later rows kept
+    unchanged, one per ``seq``. A NULL ``m`` folds nothing.
+
+    The base is one row per country, so numbering it in one ordered pass is bounded by the
+    key count.
+    """
+    rows = unique_rows(log).select(*LOG_COLUMNS)
     base = summing_state(log.where(F.col("batch_id") <= m))
     n = F.row_number().over(Window.orderBy(F.col(KEY)))
     base_rows = base.select(

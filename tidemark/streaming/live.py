@@ -36,8 +36,8 @@ from tidemark.operators.versions import change_points
 from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, asof_matches, lookup_points, split_lookup
 from tidemark.plans.shoppers import BUCKET_SECONDS, COLUMNS, VALUES
 from tidemark.sources.cdc import classify_records, decode_classified, snapshot_changes
-from tidemark.plans.sales_table import expiring_commits, retained_rows
-from tidemark.sources.tables import CONSUMER_POSITIONS, COUNTRY_SALES_LOG, ORDER_FEED
+from tidemark.plans.sales_table import fold_through
+from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
 from tidemark.streaming.commits import COMMIT, read_commits, write_commit
 
 EVERY_TEN_SECONDS = {"processingTime": "10 seconds"}
@@ -298,9 +298,34 @@ def publish_and_retain(
         write_commit(changes_since(previous, state, n), out.changelog, n)
         write_commit(state, out.published, n)
         state.unpersist()
-    no_readers = spark.createDataFrame([], CONSUMER_POSITIONS)
-    expired = expiring_commits(view, no_readers, ttl_seconds, limit=None, min_keep=min_keep, max_keep=max_keep)
-    write_commit(retained_rows(view, expired), out.retained, n)
+    # The view holds at most max_keep + 2 commits (a base, the kept commits and this one), so
+    # its commit list is a handful of rows; the policy is applied to it directly.
+    commits = (
+        view.groupBy("batch_id")
+        .agg(F.max("batch_ts").alias("ts"), F.min("seq").alias("first_seq"))
+        .orderBy(F.col("batch_id").desc())
+        .collect()
+    )
+    expired = expired_commits([(c.batch_id, c.ts) for c in commits], ttl_seconds, min_keep, max_keep)
+    if expired:
+        m = max(expired)
+        m_ts = next(c.ts for c in commits if c.batch_id == m)
+        first_seq = min(c.first_seq for c in commits)
+        view = fold_through(view, F.lit(m).cast("bigint"), F.lit(m_ts).cast("timestamp"), F.lit(first_seq).cast("bigint"))
+    write_commit(view, out.retained, n)
+
+
+def expired_commits(commits_newest_first: list, ttl_seconds: int, min_keep: int, max_keep: int) -> list[int]:
+    """Commit ids a retention policy expires, given ``(batch_id, ts)`` newest first: rank
+    above ``max_keep``, or above ``min_keep`` and older than ``ttl_seconds`` than the newest."""
+    if not commits_newest_first:
+        return []
+    now = commits_newest_first[0][1]
+    return [
+        b
+        for rank, (b, ts) in enumerate(commits_newest_first, start=1)
+        if rank > max_keep or (rank > min_keep and (now - ts).total_seconds() > ttl_seconds)
+    ]
 
 
 def run_country_sales(
@@ -381,9 +406,11 @@ def decide_orders(
     """
     candidates = new_orders.unionByName(_previous(spark, out.pending, ORDER_FEED, n - 1)).persist()
     history = read_commits(spark, out.shoppers, SHOPPER_ROWS).where(F.col(COMMIT) <= n)
+    # Per shopper, the rows left are those since the oldest order in flight (plus one base
+    # row), so plain per-key windows suffice; splitting by time bucket would only add stages.
     shoppers = relevant_history(history, candidates)
-    points = lookup_points(change_points(shoppers, "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND))
-    outcome = split_lookup(candidates, points, end, wait_seconds)
+    points = lookup_points(change_points(shoppers, "id", "at", VALUES, None), None, checkpoint=False)
+    outcome = split_lookup(candidates, points, end, wait_seconds, None)
     if watermark is not None:
         # No shopper change seen yet (NULL watermark) decides nothing: those orders wait.
         w = F.unix_micros(watermark)
@@ -414,6 +441,7 @@ def decide_orders(
     write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), out.expired, n)
     write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), out.pending, n)
     outcome.unpersist()
+    points.unpersist()
     candidates.unpersist()
 
 
