@@ -10,11 +10,12 @@ in one order, rare ones first, and a prefix of it is indexed:
   shared tokens in it outnumber all tokens by which the sets can differ. Two shared tokens must
   then be neighbours in both sets, so neighbouring pairs are indexed instead of single tokens.
 
-Which tokens are frequent comes from counts of all tokens, hashed to a table of fixed size; a
-wrong guess costs time, never a link. Nodes under one entry are compared with the entry's first
-node. Nodes linked to the same one need no comparison with each other; every other pair under
-an entry is compared as well, so no link is lost, and a large group of near copies makes about
-as many pairs as it has members.
+How frequent a token is comes from counts of all tokens, hashed to a table of fixed size; a
+wrong guess costs time, never a link. Nodes under one entry are first compared with a few of
+them. Nodes that are connected by then need no comparison with each other; every other pair
+under an entry is compared as well, so no connection is lost, and a large group of near copies
+makes about as many pairs as it has members. Before two sets are compared, their tokens' counts
+in a few hundred cells bound the intersection from above, which rules out most unrelated pairs.
 """
 
 from __future__ import annotations
@@ -27,15 +28,23 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.common import read_table, stored
 
 WINDOW_WORDS = 5
 LEAST_PERCENT = 80
-COUNT_BITS = 20
-COUNT_SLICES = 16
+COUNT_BITS = 22
+COUNT_SLICES = 64
+#: Nodes of an index entry with which all of its nodes are compared first.
+HEADS = 8
+#: Cells of the counts that bound an intersection.
+OUTLINE_CELLS = 512
 #: Index entries that one task sorts.
 BUCKET_ENTRIES = 2_000_000
+#: Level from which tokens are frequent: each level doubles the count, and this one is 16 times the mean.
+FREQUENT = 20
+MEAN_LEVEL = 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,10 +80,20 @@ def node_of(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
-def prefix_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
-    """Hashes under which a set is indexed: single rare tokens, or pairs of frequent neighbours."""
+def cells(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
+    """Hashes under which a set is indexed: single rare tokens, or pairs of frequent neighbours.
+
+    ``levels`` tells how frequent the tokens of each cell are; those from ``FREQUENT`` on count
+    as frequent. Tokens are ordered by level and hash.
+    """
     n = len(tokens)
-    often = frequent[(tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+    level = levels[cells(tokens)]
+    order = np.argsort(level, kind="stable")
+    tokens, often = tokens[order], level[order] >= FREQUENT
     rare = tokens[~often]
     missing = n - -(-percent * n // 100)  # tokens that a linked set can lack
     single = rare[: missing + 1]
@@ -91,13 +110,13 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "node", "slice", "counts"]
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             sizes, nodes = [], []
             for text in batch["text"]:
                 tokens = shingles(text.as_py())
                 # Tokens are distinct, but their cells need not be.
-                np.add.at(counts, (tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+                np.add.at(counts, cells(tokens), 1)
                 sizes.append(len(tokens))
                 nodes.append(node_of(tokens) if len(tokens) else None)
             empty = [None] * len(sizes)
@@ -112,23 +131,24 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, layout)
 
 
-def _frequent(profiles: DataFrame) -> np.ndarray:
-    """Which cells of the token counts are frequent: far above the mean of all cells."""
+def _levels(profiles: DataFrame) -> np.ndarray:
+    """How frequent the tokens of every cell are, relative to the mean of all cells."""
 
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
+        total = sum(np.frombuffer(c, np.uint32).astype(np.float64) for c in rows["counts"])
         return pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
 
     slices = profiles.where("slice is not null").groupBy("slice").applyInPandas(add, "slice int, counts binary")
     # A table of fixed size: COUNT_SLICES rows.
     rows = sorted(slices.collect(), key=lambda r: r["slice"])
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows] or [np.zeros(1 << COUNT_BITS, np.int64)])
-    return counts > 64 + 8 * counts.mean()
+    counts = np.concatenate([np.frombuffer(r["counts"]) for r in rows] or [np.zeros(1 << COUNT_BITS)])
+    return np.clip(MEAN_LEVEL + np.round(np.log2((counts + 4) / (counts.mean() + 4))), 0, 255).astype(np.uint8)
 
 
-def _entries(docs: DataFrame, frequent: np.ndarray, total: int) -> DataFrame:
+def _entries(docs: DataFrame, levels: np.ndarray, total: int) -> DataFrame:
     """Nodes that share an index entry, as (``entry``, ``node``); entries with the same nodes once."""
     buckets = max(1, -(-total // (4 * BUCKET_ENTRIES)))
+    shared_levels = docs.sparkSession.sparkContext.broadcast(levels)  # one byte a cell
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +157,7 @@ def _entries(docs: DataFrame, frequent: np.ndarray, total: int) -> DataFrame:
                 tokens = shingles(text.as_py())
                 if len(tokens) and (node := node_of(tokens)) not in seen:
                     seen.add(node)
-                    keys = prefix_entries(tokens, frequent)
+                    keys = prefix_entries(tokens, shared_levels.value)
                     found.append(np.c_[keys, np.full(len(keys), node, np.int64).view(np.uint64)])
             pairs = np.concatenate(found)
             bucket = (pairs[:, 0] % np.uint64(buckets)).astype(np.int64)
@@ -164,24 +184,44 @@ def _entries(docs: DataFrame, frequent: np.ndarray, total: int) -> DataFrame:
     return packed.groupBy("bucket").applyInPandas(shared, "entry long, node long").distinct()
 
 
+def outline(tokens: np.ndarray) -> bytes:
+    """Tokens in each of ``OUTLINE_CELLS`` cells, up to 255, which then stands for any number."""
+    counts = np.bincount((tokens % np.uint64(OUTLINE_CELLS)).astype(np.int64), minlength=OUTLINE_CELLS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough.
+
+    ``sets`` has every ``node`` with its ``size``, ``outline`` and ``tokens``.
+    """
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series, a_size: pd.Series, b_size: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(c), np.uint8).reshape(-1, OUTLINE_CELLS) for c in (a, b))
+        least = np.minimum(x, y)
+        most = least.sum(axis=1, dtype=np.int64)
+        most[(least == 255).any(axis=1)] = 1 << 40
+        most = np.minimum(most, np.minimum(a_size, b_size))
+        return pd.Series(100 * most >= percent * (a_size.to_numpy() + b_size.to_numpy() - most))
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def judge(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.r_[x, y])
+            both = np.sort(np.frombuffer(x + y, np.uint64))
             common = int((both[1:] == both[:-1]).sum())
             return 100 * common >= percent * (len(both) - common)
 
         return pd.Series([judge(x, y) for x, y in zip(left, right)], dtype=bool)
 
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    sizes = [F.octet_length("a_tokens"), F.octet_length("b_tokens")]
-    near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(near)
-    return both.where(similar("a_tokens", "b_tokens")).select("a", "b")
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            rows = rows.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+        return rows
+
+    near = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    left = with_both(pairs, "size", "outline").where(near).where(possible("a_outline", "b_outline", "a_size", "b_size"))
+    return with_both(stored(left.select("a", "b"), "possible"), "tokens").where(similar("a_tokens", "b_tokens")).select("a", "b")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -208,27 +248,30 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    entries = stored(_entries(docs, _frequent(profiles), total), "entries")
+    entries = stored(_entries(docs, _levels(profiles), total), "entries")
 
-    @F.pandas_udf("binary")
-    def tokens(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: shingles(t).tobytes())
+    @F.pandas_udf("size long, outline binary, tokens binary")
+    def described(text: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t) for t in text]
+        return pd.DataFrame({"size": map(len, sets), "outline": map(outline, sets), "tokens": [x.tobytes() for x in sets]})
 
     nodes = entries.select("node").distinct().join(profiles, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = docs.select("doc_id", "text").join(stored(nodes, "nodes"), "doc_id")
-    sets = stored(chosen.select("node", tokens("text").alias("tokens")).dropDuplicates(["node"]), "sets")
-    heads = stored(entries.groupBy("entry").agg(F.min("node").alias("a")), "heads")
-    pairs = entries.join(heads, "entry").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    first = stored(linked(pairs, sets, percent), "links")
-    # Nodes with the same label are linked to the same node.
-    label = stored(first.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label")), "first-labels")
-    named = stored(entries.join(label, "node", "left").withColumn("label", F.coalesce("label", "node")), "named")
+    chosen = docs.select("doc_id", "text").join(stored(nodes, "nodes"), "doc_id").dropDuplicates(["node"])
+    sets = stored(chosen.select("node", described("text").alias("_s")).select("node", "_s.*"), "sets")
+    smallest = Window.partitionBy("entry").orderBy("node")
+    heads = entries.withColumn("_n", F.row_number().over(smallest)).where(F.col("_n") <= HEADS)
+    heads = stored(heads.select("entry", F.col("node").alias("a")), "heads")
+    pairs = entries.join(heads, "entry").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    first = stored(linked(stored(pairs, "first-pairs"), sets, percent), "links")
+    named = entries.join(components(first), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    named = stored(named, "named")
     sizes = named.groupBy("entry", "label").count().groupBy("entry")
     most = sizes.agg(F.max_by("label", "count").alias("most"), F.count("*").alias("labels")).where("labels > 1")
-    mixed_ = stored(named.join(most, "entry"), "mixed")
-    rest = mixed_.where("label != most").select("entry", F.col("node").alias("x"), F.col("label").alias("x_label"))
-    others = mixed_.join(rest, "entry").where("label != x_label and label != x and x_label != node")
-    more = others.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
+    apart = stored(named.join(most, "entry"), "apart")
+    rest = apart.where("label != most").select("entry", F.col("node").alias("x"), F.col("label").alias("x_label"))
+    more = apart.join(rest, "entry").where("label != x_label")
+    more = more.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
+    more = more.join(pairs, ["a", "b"], "left_anti")  # already compared
     return first.union(linked(stored(more, "pairs"), sets, percent))
 
 
