@@ -7,8 +7,9 @@ string in it with the least hash, so equal windows have equal names, and neighbo
 that share a name form one stretch. Only stretches whose name occurs twice are compared:
 
 * Equal stretches are settled by their text, first inside a task and then between tasks.
-* Different stretches of one name are joined to one text, and its suffix array puts equal
-  windows next to each other; all but the earliest are repeats.
+* Different stretches of one name are narrowed to groups that agree on more and more bytes.
+  What still differs is joined to one text, and its suffix array puts equal windows next to
+  each other; all but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ BUCKET_BYTES = 24_000_000
 BLOCK = 1 << 20
 #: A longer joined text is compared window by window instead of by suffixes.
 LONGEST_JOINED = 16_384
-#: Bytes that UTF-8 never uses stand for a stretch's name and for its end.
-NAME_MARK, END_MARK = b"\xff", b"\xfe"
+#: Stretches are narrowed until windows have at most so many bytes outside what all share.
+LEAST_FREE = 12
+#: Bytes that UTF-8 never uses stand for what all stretches share, and for a stretch's end.
+CORE_MARK, END_MARK = b"\xff", b"\xfe"
 LAST_ID = (1 << 63) - 1
 
 
@@ -115,34 +118,69 @@ def _repeated_names(docs: DataFrame, total: int) -> DataFrame:
     return found.groupBy("_node").agg(F.collect_list("names").alias("names"))
 
 
+def _narrowed(parts: dict, core: int, length: int) -> Iterator[tuple[int, list]]:
+    """Groups of stretches that agree on more than the ``core`` bytes they all share.
+
+    A window holds the core and ``free`` other bytes, and at least half of these on one side. So
+    stretches can only share a window with those that agree that far on the left or on the right.
+    Each group's stretches are trimmed to the windows that reach as far, and share a longer core.
+    """
+    free = length - core
+    left_half = free // 2
+    right_half = free - left_half
+    groups: dict[tuple[bool, bytes], list] = {}
+    for text, (node, start, at) in parts.items():
+        end = at + core
+        a, b = max(0, at - free), end + right_half
+        if at >= left_half and min(b, len(text)) - a >= length:
+            group = groups.setdefault((True, text[at - left_half : at]), [])
+            group.append((text[a:b], node, start + a, at - left_half - a))
+        a = max(0, at - left_half)
+        if len(text) >= end + right_half and len(text) - a >= length:
+            group = groups.setdefault((False, text[end : end + right_half]), [])
+            group.append((text[a:], node, start + a, at - a))
+    for (left, _), group in groups.items():
+        if len(group) > 1:
+            yield core + (left_half if left else right_half), group
+
+
 def repeats_under_name(rows: list[tuple[int, int, int, int, bytes]], length: int = LENGTH, seed: int = SEED):
     """Repeated byte ranges among stretches of one name, given in corpus order.
 
     A stretch is its text's order and node, its start, the name's place in it, and its bytes.
     Yields (node, start, end).
     """
-    firsts: dict[bytes, tuple[int, int, int]] = {}
-    for _, node, start, place, text in rows:
-        if text in firsts:
-            yield node, start, start + len(text)
-        else:
-            firsts[text] = node, start, place
-    if len(firsts) < 2:
-        return
-    if sum(map(len, firsts)) > LONGEST_JOINED:
+    waiting = [(seed, [(text, node, start, place) for _, node, start, place, text in rows])]
+    while waiting:
+        core, group = waiting.pop()
+        parts: dict[bytes, tuple[int, int, int]] = {}
+        for text, node, start, at in group:
+            if text in parts:
+                yield node, start, start + len(text)
+            else:
+                parts[text] = node, start, at
+        if len(parts) > 1 and length - core > LEAST_FREE:
+            waiting += _narrowed(parts, core, length)
+        elif len(parts) > 1:
+            yield from _repeated_windows(parts, core, length)
+
+
+def _repeated_windows(parts: dict, core: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """All but the earliest of equal windows, found next to each other in suffix order."""
+    if sum(map(len, parts)) > LONGEST_JOINED:
         seen = set()
-        for text, (node, start, _) in firsts.items():
+        for text, (node, start, _) in parts.items():
             for i in range(len(text) - length + 1):
                 if (window := text[i : i + length]) in seen:
                     yield node, start + i, start + i + length
                 seen.add(window)
         return
     joined, owner = bytearray(), []
-    for text, (node, start, place) in firsts.items():
-        short = text[:place] + NAME_MARK + text[place + seed :] + END_MARK
+    for text, (node, start, at) in parts.items():
+        short = text[:at] + CORE_MARK + text[at + core :] + END_MARK
         owner += [(node, start + i) if i <= len(text) - length else None for i in range(len(short))]
         joined += short
-    joined, width = bytes(joined), length - seed + 1
+    joined, width = bytes(joined), length - core + 1
     best = window = None  # the earliest start of the current window
     for i in suffix_array(joined):
         if owner[i] is None:
