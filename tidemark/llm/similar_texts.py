@@ -16,6 +16,8 @@ them. Nodes that are connected by then need no comparison with each other; every
 under an entry is compared as well, so no connection is lost, and a large group of near copies
 makes about as many pairs as it has members. Before two sets are compared, their tokens' counts
 in a few hundred cells bound the intersection from above, which rules out most unrelated pairs.
+All tokens before the first shared one differ, so a pair is also ruled out when both sets have
+too many tokens before the entry that brought them together.
 """
 
 from __future__ import annotations
@@ -84,9 +86,12 @@ def cells(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
+def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_PERCENT):
     """Hashes under which a set is indexed: single rare tokens, or pairs of frequent neighbours.
 
+    With each comes its excess: how far the tokens before it, which differ if it is the first
+    that is shared, exceed the set's part of all that may differ. Linked sets' sum is at most 0.
+
     ``levels`` tells how frequent the tokens of each cell are; those from ``FREQUENT`` on count
     as frequent. Tokens are ordered by level and hash.
     """
@@ -97,12 +102,15 @@ def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_
     rare = tokens[~often]
     missing = n - -(-percent * n // 100)  # tokens that a linked set can lack
     single = rare[: missing + 1]
+    before = np.arange(len(single))
+    excess = lambda before: (100 + percent) * before - (100 - percent) * n
     if len(rare) > missing:
-        return single
+        return single, excess(before)
     largest = 100 * n // percent  # size of the largest linked set
     differing = (100 - percent) * (n + largest) // (100 + percent)
     common = tokens[often][: differing + 2 + missing - len(rare)]
-    return np.r_[single, mixed(common[:-1] * ODD + common[1:])]
+    pairs = mixed(common[:-1] * ODD + common[1:])
+    return np.r_[single, pairs], excess(np.r_[before, np.full(len(pairs), len(rare))])
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -146,19 +154,23 @@ def _levels(profiles: DataFrame) -> np.ndarray:
 
 
 def _entries(docs: DataFrame, levels: np.ndarray, total: int) -> DataFrame:
-    """Nodes that share an index entry, as (``entry``, ``node``); entries with the same nodes once."""
+    """Nodes that share an index entry, as (``entry``, ``node``, ``excess``).
+
+    Entries with the same nodes are given once, with the least excess of each node.
+    """
     buckets = max(1, -(-total // (4 * BUCKET_ENTRIES)))
     shared_levels = docs.sparkSession.sparkContext.broadcast(levels)  # one byte a cell
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, seen = [np.zeros((0, 2), np.uint64)], set()
+            found, seen = [np.zeros((0, 3), np.uint64)], set()
             for text in batch["text"]:
                 tokens = shingles(text.as_py())
                 if len(tokens) and (node := node_of(tokens)) not in seen:
                     seen.add(node)
-                    keys = prefix_entries(tokens, shared_levels.value)
-                    found.append(np.c_[keys, np.full(len(keys), node, np.int64).view(np.uint64)])
+                    keys, excess = prefix_entries(tokens, shared_levels.value)
+                    own = np.full(len(keys), node, np.int64)
+                    found.append(np.c_[keys, own.view(np.uint64), excess.astype(np.int64).view(np.uint64)])
             pairs = np.concatenate(found)
             bucket = (pairs[:, 0] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -167,21 +179,25 @@ def _entries(docs: DataFrame, levels: np.ndarray, total: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(parts, pa.binary())], ["bucket", "pairs"])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.concatenate([np.frombuffer(p, np.uint64).reshape(-1, 2) for p in rows["pairs"]])
+        pairs = np.concatenate([np.frombuffer(p, np.uint64).reshape(-1, 3) for p in rows["pairs"]])
         pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        pairs = pairs[np.r_[True, (pairs[1:] != pairs[:-1]).any(axis=1)][: len(pairs)]]
+        pairs = pairs[np.r_[True, (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1)][: len(pairs)]]
         starts = np.flatnonzero(np.r_[True, pairs[1:, 0] != pairs[:-1, 0]][: len(pairs)])
         sizes = np.diff(np.r_[starts, len(pairs)])
         group = np.repeat(np.arange(len(starts)), sizes)
-        # Entries with the same nodes get the same name, and one of them is enough.
+        # Entries with the same nodes get the same name.
         name = np.add.reduceat(mixed(pairs[:, 1] * ODD), starts) if len(starts) else np.zeros(0, np.uint64)
-        once = np.zeros(len(starts), bool)
-        once[np.unique(name, return_index=True)[1]] = True
-        keep = (once & (sizes > 1))[group]
-        return pd.DataFrame({"entry": name[group][keep].view(np.int64), "node": pairs[keep, 1].view(np.int64)})
+        several = (sizes > 1)[group]
+        entry, node = name[group][several].view(np.int64), pairs[several, 1].view(np.int64)
+        excess = pairs[several, 2].view(np.int64)
+        order = np.lexsort((excess, node, entry))
+        entry, node, excess = entry[order], node[order], excess[order]
+        first = np.r_[True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])][: len(entry)]
+        return pd.DataFrame({"entry": entry[first], "node": node[first], "excess": excess[first]})
 
     packed = docs.select("text").mapInArrow(index, "bucket int, pairs binary")
-    return packed.groupBy("bucket").applyInPandas(shared, "entry long, node long").distinct()
+    found = packed.groupBy("bucket").applyInPandas(shared, "entry long, node long, excess long")
+    return found.groupBy("entry", "node").agg(F.min("excess").alias("excess"))
 
 
 def outline(tokens: np.ndarray) -> bytes:
@@ -260,16 +276,16 @@ def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     sets = stored(chosen.select("node", described("text").alias("_s")).select("node", "_s.*"), "sets")
     smallest = Window.partitionBy("entry").orderBy("node")
     heads = entries.withColumn("_n", F.row_number().over(smallest)).where(F.col("_n") <= HEADS)
-    heads = stored(heads.select("entry", F.col("node").alias("a")), "heads")
-    pairs = entries.join(heads, "entry").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    heads = stored(heads.select("entry", F.col("node").alias("a"), F.col("excess").alias("a_excess")), "heads")
+    pairs = entries.join(heads, "entry").where("a < node and excess + a_excess <= 0").select("a", F.col("node").alias("b")).distinct()
     first = stored(linked(stored(pairs, "first-pairs"), sets, percent), "links")
     named = entries.join(components(first), "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = stored(named, "named")
     sizes = named.groupBy("entry", "label").count().groupBy("entry")
     most = sizes.agg(F.max_by("label", "count").alias("most"), F.count("*").alias("labels")).where("labels > 1")
     apart = stored(named.join(most, "entry"), "apart")
-    rest = apart.where("label != most").select("entry", F.col("node").alias("x"), F.col("label").alias("x_label"))
-    more = apart.join(rest, "entry").where("label != x_label")
+    rest = apart.where("label != most").select("entry", F.col("node").alias("x"), F.col("label").alias("x_label"), F.col("excess").alias("x_excess"))
+    more = apart.join(rest, "entry").where("label != x_label and excess + x_excess <= 0")
     more = more.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
     more = more.join(pairs, ["a", "b"], "left_anti")  # already compared
     return first.union(linked(stored(more, "pairs"), sets, percent))
