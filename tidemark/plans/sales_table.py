@@ -98,7 +98,7 @@ def changelog_stats(log: DataFrame, changelog: DataFrame, every: int = EVERY) ->
     ts = (
         log.groupBy("batch_id")
         .agg(F.max("batch_ts").alias("ts"))
-        .withColumn("__p", publication_point(F.col("batch_id"), 2))
+        .withColumn("__p", publication_point(F.col("batch_id"), every))
         .groupBy("__p")
         .agg(F.max("ts").alias("last_update"))
     )

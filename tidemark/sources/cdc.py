@@ -65,12 +65,16 @@ def classify_records(records: DataFrame) -> DataFrame:
     its own projection, and the checks read the parsed columns.
     """
     distinct = records.select("pos", "arrived_at", "payload").distinct()
+    strict = {"allowSingleQuotes": "false"}
+    # As the only item of a list, an object followed by anything else is malformed.
+    objects = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), objects, strict)
     parsed = distinct.select(
         "pos",
         "arrived_at",
         "payload",
-        F.from_json("payload", RECORD).alias("rec"),
-        F.from_json("payload", T.MapType(T.StringType(), T.StringType())).isNotNull().alias("__obj"),
+        F.from_json("payload", RECORD, strict).alias("rec"),
+        ((F.size(alone) == 1) & alone[0].isNotNull()).alias("__obj"),
     )
     reason = _reject_reason(F.col("payload"), F.col("rec"), F.when(F.col("__obj"), F.lit(True)))
     return parsed.select("pos", "arrived_at", "payload", "rec", reason.alias("reason"))

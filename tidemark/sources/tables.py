@@ -101,17 +101,13 @@ def stream_table(
     location: str,
     name: str,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of table ``name`` from ``location``: existing files, then new ones.
 
-    ``location`` is the table's own folder. When several tables share one folder, pass the
-    file name pattern of this table as ``file_glob``.
+    ``location`` is the table's own folder, or a path pattern that matches only its files.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(location)

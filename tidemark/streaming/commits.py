@@ -1,9 +1,8 @@
 """Tables written one micro-batch at a time, so that a replayed batch is harmless.
 
 Structured Streaming may run ``foreachBatch`` twice with the same batch id after a failure.
-Each batch therefore writes its rows to its own partition ``commit_id=<batch id>`` with
-dynamic partition overwrite: a replay replaces that partition with the same rows instead of
-adding them again. Readers see a table as the union of its partitions.
+Each batch therefore overwrites its own partition folder ``commit_id=<batch id>``: a replay
+replaces that partition with the same rows instead of adding them again. Readers see a table as the union of its partitions.
 """
 
 from __future__ import annotations
@@ -19,13 +18,8 @@ COMMIT = "commit_id"
 def write_commit(df: DataFrame, path: str, commit_id: int) -> None:
     """Write ``df`` as commit ``commit_id`` of the table at ``path``, replacing any earlier
     attempt of the same commit."""
-    (
-        df.withColumn(COMMIT, F.lit(commit_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(COMMIT)
-        .parquet(path)
-    )
+    # Overwriting the commit's own folder also clears an earlier attempt when ``df`` is empty.
+    df.drop(COMMIT).write.mode("overwrite").parquet(f"{path}/{COMMIT}={commit_id}")
 
 
 def read_commits(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

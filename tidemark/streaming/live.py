@@ -106,8 +106,9 @@ STATE = T.StructType(
     ]
 )
 
-# Stride of the sales table's seq per commit: a commit writes at most one row per country.
-SEQ_STRIDE = 1_000_000
+# Stride of the sales table's seq per commit. A commit writes at most one row per country; the
+# stride leaves room for more rows than fit in one commit, and for 2**27 commits in a bigint.
+SEQ_STRIDE = 1 << 36
 
 
 def _start(writer, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:

@@ -24,7 +24,8 @@ ONCE = {"availableNow": True}
 
 
 def _stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, source_dir, name, file_glob=f"{name}*.parquet", max_files_per_trigger=max_files)
+    # The pattern matches a table stored as one file, as several, or as a folder of part files.
+    return stream_table(spark, f"{source_dir.rstrip('/')}/{name}*.parquet", name, max_files_per_trigger=max_files)
 
 
 def _finish(query) -> None:
