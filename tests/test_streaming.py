@@ -44,6 +44,36 @@ def split_dir(src):
     return d
 
 
+def assert_outcome_equals_batch(spark, src, out):
+    """Rejected, expired and still waiting orders of a flushed run are those of the batch jobs."""
+    columns = [*orders.ORDER_COLUMNS, "matched_at"]
+    rejects = live.read_outcome(spark, out, "rejects", live.MATCHED)
+    assert df_bag(rejects, columns) == df_bag(sales.country_sales_rejects(spark, src), columns)
+    expired = live.read_outcome(spark, out, "expired", live.ORDER_FEED)
+    assert df_bag(expired, orders.ORDER_COLUMNS) == df_bag(orders.orders_lookup_expired(spark, src), orders.ORDER_COLUMNS)
+    waiting = live.read_waiting(spark, out)
+    assert df_bag(waiting, orders.ORDER_COLUMNS) == df_bag(orders.orders_lookup_pending(spark, src), orders.ORDER_COLUMNS)
+
+
+def test_flagship_flush_then_only_orders(spark, src, split_dir):
+    # The first run sees every shopper change and half of the orders, and decides those that
+    # wait at its end. The second sees no shopper change, so it decides nothing before its own end.
+    staged = tempfile.mkdtemp(prefix="only-orders-")
+    for name in ["shopper_snapshot.parquet", *(os.path.basename(f) for f in glob.glob(os.path.join(split_dir, "shopper_cdc-*")))]:
+        shutil.copy2(os.path.join(split_dir, name), staged)
+    feed = sorted(glob.glob(os.path.join(split_dir, "order_feed-*.parquet")))
+    work = tempfile.mkdtemp(prefix="only-orders-work-")
+    for part in (feed[:2], feed[2:]):
+        for f in part:
+            shutil.copy2(f, staged)
+        out = runs.run_flagship(spark, staged, work)
+    cols = ["country", "total", "orders_count"]
+    want = df_bag(sales.country_sales_live(spark, src), cols)
+    assert df_bag(summing_state(live.read_sales_log(spark, out)), cols) == want
+    assert df_bag(summing_state(live.read_sales_table(spark, out)), cols) == want
+    assert_outcome_equals_batch(spark, src, out)
+
+
 def test_flagship_over_many_commits_equals_batch(spark, src, split_dir):
     work = tempfile.mkdtemp(prefix="flagship-")
     out = runs.run_flagship(spark, split_dir, work, max_files=1, max_versions=2)
@@ -58,15 +88,7 @@ def test_flagship_over_many_commits_equals_batch(spark, src, split_dir):
     # Readers of the retained table (expired commits folded into a base) see the same state.
     assert df_bag(summing_state(live.read_sales_table(spark, out)), cols) == want
     # Rejects, expired and still-waiting orders add up with the matches to the whole feed.
-    rejects = read_commits(spark, out.rejects, live.MATCHED).drop(COMMIT)
-    assert df_bag(rejects, [*orders.ORDER_COLUMNS, "matched_at"]) == df_bag(
-        sales.country_sales_rejects(spark, src), [*orders.ORDER_COLUMNS, "matched_at"]
-    )
-    expired = read_commits(spark, out.expired, live.ORDER_FEED).drop(COMMIT)
-    assert df_bag(expired, orders.ORDER_COLUMNS) == df_bag(orders.orders_lookup_expired(spark, src), orders.ORDER_COLUMNS)
-    last = read_commits(spark, out.pending, live.ORDER_FEED).agg({COMMIT: "max"}).collect()[0][0]
-    pending = read_commits(spark, out.pending, live.ORDER_FEED).where(f"{COMMIT} = {last}").drop(COMMIT)
-    assert df_bag(pending, orders.ORDER_COLUMNS) == df_bag(orders.orders_lookup_pending(spark, src), orders.ORDER_COLUMNS)
+    assert_outcome_equals_batch(spark, src, out)
     # The published changelog replays to the state at its last publication.
     cl = read_commits(spark, out.changelog, live.CHANGELOG).drop(COMMIT).collect()
     state: dict = {}

@@ -261,6 +261,11 @@ class SalesTables:
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    @property
+    def flushed(self) -> SalesTables:
+        """What :func:`flush_country_sales` decided, apart from the stream's own commits."""
+        return SalesTables(f"{self.root}/end_of_input")
+
 
 def _previous(spark: SparkSession, path: str, schema: T.StructType, commit_id: int) -> DataFrame:
     return read_commits(spark, path, schema).where(F.col(COMMIT) == commit_id).drop(COMMIT)
@@ -400,18 +405,22 @@ def decide_orders(
     watermark: Column | None,
     batch_ts: Column,
     wait_seconds: int = WAIT_SECONDS,
+    into: SalesTables | None = None,
 ) -> None:
     """Commit ``n`` of the flagship's outcome for the new orders and those still waiting.
 
-    ``watermark`` None means the input has ended: every order is decided.
+    ``watermark`` None means the input has ended: every order is decided. The outcome is
+    written to the tables of ``into``, by default ``out``'s own.
     """
+    into = into or out
     candidates = new_orders.unionByName(_previous(spark, out.pending, ORDER_FEED, n - 1)).persist()
     history = read_commits(spark, out.shoppers, SHOPPER_ROWS).where(F.col(COMMIT) <= n)
-    # Per shopper, the rows left are those since the oldest order in flight (plus one base
-    # row), so plain per-key windows suffice; splitting by time bucket would only add stages.
+    # Per shopper, the history left is the rows since the oldest order in flight (plus one base
+    # row), so plain per-key windows suffice for it. The orders of one shopper have no such
+    # bound: their scan is split by time.
     shoppers = relevant_history(history, candidates)
     points = lookup_points(change_points(shoppers, "id", "at", VALUES, None), None, checkpoint=False)
-    outcome = split_lookup(candidates, points, end, wait_seconds, None)
+    outcome = split_lookup(candidates, points, end, wait_seconds)
     if watermark is not None:
         # No shopper change seen yet (NULL watermark) decides nothing: those orders wait.
         w = F.unix_micros(watermark)
@@ -437,10 +446,10 @@ def decide_orders(
         "total",
         "orders_count",
     )
-    write_commit(deltas, out.sales, n)
-    write_commit(matched.where(F.col("country").isNull()).select(*MATCHED.fieldNames()), out.rejects, n)
-    write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), out.expired, n)
-    write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), out.pending, n)
+    write_commit(deltas, into.sales, n)
+    write_commit(matched.where(F.col("country").isNull()).select(*MATCHED.fieldNames()), into.rejects, n)
+    write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), into.expired, n)
+    write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), into.pending, n)
     outcome.unpersist()
     points.unpersist()
     candidates.unpersist()
@@ -471,11 +480,12 @@ def relevant_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
     return base.unionByName(recent)
 
 
-def flush_country_sales(spark: SparkSession, out: SalesTables) -> None:
-    """End of input for a bounded run: decide every order still waiting, as one more commit.
+def flush_country_sales(spark: SparkSession, out: SalesTables, wait_seconds: int = WAIT_SECONDS) -> None:
+    """End of input for a bounded run: decide every order still waiting.
 
-    If the stream later resumes, its next commit has this commit's id and replaces it, so
-    waiting orders are then decided by the live rules again.
+    The outcome is kept apart from the stream's commits, under the id that follows the last
+    one. It counts until the stream finishes another commit, which decides the waiting orders
+    by the live rules again.
     """
     progress = read_commits(spark, out.progress, PROGRESS)
     last = progress.select(F.max(COMMIT)).first()[0]
@@ -483,21 +493,41 @@ def flush_country_sales(spark: SparkSession, out: SalesTables) -> None:
         return
     end = progress.where(F.col(COMMIT) == last).select(F.max("end_time")).scalar()
     none = spark.createDataFrame([], ORDER_FEED)
-    decide_orders(spark, out, last + 1, none, end, None, F.current_timestamp())
+    decide_orders(spark, out, last + 1, none, end, None, F.current_timestamp(), wait_seconds, out.flushed)
+
+
+def last_commit(spark: SparkSession, out: SalesTables) -> Column:
+    """The flagship's last finished commit: its progress is written after everything else."""
+    return read_commits(spark, out.progress, PROGRESS).select(F.max(COMMIT)).scalar()
+
+
+def read_outcome(spark: SparkSession, out: SalesTables, table: str, schema: T.StructType) -> DataFrame:
+    """All rows of the flagship's ``table`` (``sales``, ``rejects`` or ``expired``): those of
+    finished commits, and of the end-of-input flush if no commit followed it."""
+    last = last_commit(spark, out)
+    done = read_commits(spark, getattr(out, table), schema).where(F.col(COMMIT) <= last)
+    flushed = read_commits(spark, getattr(out.flushed, table), schema).where(F.col(COMMIT) == last + 1)
+    return done.unionByName(flushed).drop(COMMIT)
+
+
+def read_waiting(spark: SparkSession, out: SalesTables) -> DataFrame:
+    """Orders that the end-of-input flush left undecided: their wait outlasts the input."""
+    flushed = read_commits(spark, out.flushed.pending, ORDER_FEED)
+    return flushed.where(F.col(COMMIT) == last_commit(spark, out) + 1).drop(COMMIT)
 
 
 def read_sales_log(spark: SparkSession, out: SalesTables) -> DataFrame:
     """Every delta row the flagship wrote, all commits (its full, append-only log)."""
-    return read_commits(spark, out.sales, COUNTRY_SALES_LOG).drop(COMMIT)
+    return read_outcome(spark, out, "sales", COUNTRY_SALES_LOG)
 
 
 def read_sales_table(spark: SparkSession, out: SalesTables) -> DataFrame:
-    """The sales table as readers see it: the retained rows of the last commit and the rows
-    of any later commit (the end-of-input flush writes no retained view)."""
-    retained = read_commits(spark, out.retained, COUNTRY_SALES_LOG)
-    last = retained.select(F.max(COMMIT)).scalar()
-    later = read_commits(spark, out.sales, COUNTRY_SALES_LOG).where(last.isNull() | (F.col(COMMIT) > last))
-    return retained.where(F.col(COMMIT) == last).unionByName(later).drop(COMMIT)
+    """The sales table as readers see it: the retained rows of the last finished commit, and
+    those of the end-of-input flush if no commit followed it."""
+    last = last_commit(spark, out)
+    retained = read_commits(spark, out.retained, COUNTRY_SALES_LOG).where(F.col(COMMIT) == last)
+    flushed = read_commits(spark, out.flushed.sales, COUNTRY_SALES_LOG).where(F.col(COMMIT) == last + 1)
+    return retained.unionByName(flushed).drop(COMMIT)
 
 
 # Order lookup as a stream.
