@@ -17,7 +17,9 @@ under an entry is compared as well, so no connection is lost, and a large group
 makes about as many pairs as it has members. Before two sets are compared, their tokens' counts
 in a few hundred cells bound the intersection from above, which rules out most unrelated pairs.
 All tokens before the first shared one differ, so a pair is also ruled out when both sets have
-too many tokens before the entry that brought them together.
+too many tokens before the entry that brought them together. Where groups of near copies meet
+texts that are only somewhat like them, the join itself also compares one bit per cell, which
+bounds from below by how many tokens two sets differ.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -200,10 +202,28 @@ def _entries(docs: DataFrame, levels: np.ndarray, total: int) -> DataFrame:
     return found.groupBy("entry", "node").agg(F.min("excess").alias("excess"))
 
 
+def cell_counts(tokens: np.ndarray) -> np.ndarray:
+    return np.bincount((tokens % np.uint64(OUTLINE_CELLS)).astype(np.int64), minlength=OUTLINE_CELLS)
+
+
 def outline(tokens: np.ndarray) -> bytes:
     """Tokens in each of ``OUTLINE_CELLS`` cells, up to 255, which then stands for any number."""
-    counts = np.bincount((tokens % np.uint64(OUTLINE_CELLS)).astype(np.int64), minlength=OUTLINE_CELLS)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    return np.minimum(cell_counts(tokens), 255).astype(np.uint8).tobytes()
+
+
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """One bit per cell: whether its number of tokens is odd.
+
+    Each token that only one of two sets has flips one bit, so the sets differ by at least as
+    many tokens as their bits do.
+    """
+    return np.packbits((cell_counts(tokens) & 1).astype(np.uint8)).view(np.int64)
+
+
+def bits_allow(a: str, b: str, a_size: str, b_size: str, percent: int = LEAST_PERCENT) -> Column:
+    """Whether sets with the ``parity`` columns ``a`` and ``b`` can be similar enough."""
+    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(OUTLINE_CELLS // 64))
+    return differing * (100 + percent) <= (F.col(a_size) + F.col(b_size)) * (100 - percent)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -266,10 +286,11 @@ def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     entries = stored(_entries(docs, _levels(profiles), total), "entries")
 
-    @F.pandas_udf("size long, outline binary, tokens binary")
+    @F.pandas_udf("size long, outline binary, parity array<long>, tokens binary")
     def described(text: pd.Series) -> pd.DataFrame:
         sets = [shingles(t) for t in text]
-        return pd.DataFrame({"size": map(len, sets), "outline": map(outline, sets), "tokens": [x.tobytes() for x in sets]})
+        tokens = [x.tobytes() for x in sets]
+        return pd.DataFrame({"size": map(len, sets), "outline": map(outline, sets), "parity": map(parity, sets), "tokens": tokens})
 
     nodes = entries.select("node").distinct().join(profiles, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = docs.select("doc_id", "text").join(stored(nodes, "nodes"), "doc_id").dropDuplicates(["node"])
@@ -283,9 +304,12 @@ def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     named = stored(named, "named")
     sizes = named.groupBy("entry", "label").count().groupBy("entry")
     most = sizes.agg(F.max_by("label", "count").alias("most"), F.count("*").alias("labels")).where("labels > 1")
-    apart = stored(named.join(most, "entry"), "apart")
-    rest = apart.where("label != most").select("entry", F.col("node").alias("x"), F.col("label").alias("x_label"), F.col("excess").alias("x_excess"))
+    apart = stored(named.join(most, "entry").join(sets.select("node", "size", "parity"), "node"), "apart")
+    columns = ["node", "label", "excess", "size", "parity"]
+    rest = apart.where("label != most").select("entry", *[F.col(c).alias(f"x_{c}") for c in columns])
+    rest = rest.withColumnRenamed("x_node", "x")
     more = apart.join(rest, "entry").where("label != x_label and excess + x_excess <= 0")
+    more = more.where(bits_allow("parity", "x_parity", "size", "x_size", percent))
     more = more.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
     more = more.join(pairs, ["a", "b"], "left_anti")  # already compared
     return first.union(linked(stored(more, "pairs"), sets, percent))
