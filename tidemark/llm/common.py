@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,6 +16,32 @@ from tidemark.session import new_work_dir, table_path
 #: Rows that one task numbers at a time.
 ROWS_PER_BUCKET = 100_000
 
+#: What this Python worker keeps from one task to the next.
+_kept: dict[tuple, object] = {}
+
+
+def free_worker() -> None:
+    """Forget what earlier tasks left in this Python worker.
+
+    Workers outlive a job. Tasks that hold much data themselves call this first.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def once_per_worker(load: Callable) -> Callable:
+    """Keep what ``load`` returns for later tasks, until they load something else."""
+
+    @wraps(load)
+    def kept(*args):
+        key = (load.__module__, load.__qualname__, *args)
+        if key not in _kept:
+            free_worker()
+            _kept[key] = load(*args)
+        return _kept[key]
+
+    return kept
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))

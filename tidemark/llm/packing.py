@@ -16,14 +16,13 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import numbered, read_table, stored, tokenizer_file
+from tidemark.llm.common import numbered, once_per_worker, read_table, stored, tokenizer_file
 from tidemark.llm.piece_codec import in_blocks
 
 SEQUENCE_TOKENS = 4096
@@ -95,7 +94,7 @@ class ChunkTokenizer:
         ]
 
 
-@lru_cache(maxsize=2)
+@once_per_worker
 def load_tokenizer(path: str) -> ChunkTokenizer:
     """The tokenizer at ``path``, once per Python worker."""
     import os

@@ -13,14 +13,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, tokenizer_file
+from tidemark.llm.common import once_per_worker, read_table, tokenizer_file
 
 SPACE_MARK = "▁"
 #: Units remembered per Python worker; the memory is emptied when it is full.
@@ -174,7 +173,7 @@ class PieceCodec:
         return b"".join([self.surface[i] for i in ids])
 
 
-@lru_cache(maxsize=2)
+@once_per_worker
 def load_codec(path: str) -> PieceCodec:
     """The codec of the model at ``path``, once per Python worker."""
     return PieceCodec(path)
@@ -212,7 +211,7 @@ def in_blocks(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
         yield block
 
 
-@lru_cache(maxsize=2)
+@once_per_worker
 def _digest_memory(path: str) -> UnitMemory:
     codec = load_codec(path)
     names = [str(i) for i in range(len(codec.surface))]

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, stored
+from tidemark.llm.common import free_worker, read_table, stored
 from tidemark.llm.suffix_order import suffix_array
 
 LENGTH = 100
@@ -85,6 +85,7 @@ def _repeated_names(docs: DataFrame, total: int) -> DataFrame:
     buckets = max(1, -(-total // (SEED * BUCKET_NAMES)))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         seen = set()
         for batch in batches:
             found = [np.zeros((0, 2), np.uint64)]

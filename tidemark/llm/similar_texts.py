@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.common import read_table, stored
+from tidemark.llm.common import free_worker, read_table, stored
 
 WINDOW_WORDS = 5
 LEAST_PERCENT = 80
@@ -119,6 +119,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
     """Per document its set's size and node; and per task, slices of the counts of all tokens."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         names = ["doc_id", "n_shingles", "node", "slice", "counts"]
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:

@@ -12,20 +12,19 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, tokenizer_file
+from tidemark.llm.common import once_per_worker, read_table, tokenizer_file
 
 SPACE_MARK = "▁"
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 
 
-@lru_cache(maxsize=2)
+@once_per_worker
 def load_model(path: str):
     """The sentencepiece model at ``path``, once per Python worker."""
     import sentencepiece
