@@ -260,3 +260,20 @@ def test_toxicity_on_held_out_texts(spark):
     held = found[found.held_out & found.index.isin(truth)]
     assert (held.predicted == held.index.map(truth)).mean() > 0.97 and found.score.between(0, 1).all()
     assert toxicity.score_texts(table.limit(3).drop("toxic"), table.limit(0).select("doc_id", "toxic")).count() == 3
+
+
+def test_differing_bits_rule_out_no_similar_sets(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (1, 7, 60, 400, 3000):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        for cut in (0.0, 0.05, 0.11, 0.3, 0.9):
+            other = similar_texts.distinct(np.r_[base[int(cut * size) :], rng.integers(0, 1 << 63, int(cut * size), np.uint64)])
+            common = len(np.intersect1d(base, other))
+            similar = 100 * common >= 80 * (len(base) + len(other) - common)
+            sides = [similar_texts.parity(similar_texts.distinct(x)).tolist() for x in (base, other)]
+            rows.append((*sides, len(base), len(other), bool(similar)))
+    frame = spark.createDataFrame(rows, "a array<long>, b array<long>, n long, m long, similar boolean")
+    judged = frame.withColumn("allowed", similar_texts.bits_allow("a", "b", "n", "m"))
+    assert judged.where("similar and not allowed").isEmpty()
+    assert not judged.where("not allowed").isEmpty()
