@@ -24,12 +24,13 @@ bounds from below by how many tokens two sets differ.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -40,6 +41,8 @@ WINDOW_WORDS = 5
 LEAST_PERCENT = 80
 COUNT_BITS = 22
 COUNT_SLICES = 64
+#: Tasks whose counts are added up together first.
+COUNTED_TASKS = 256
 #: Nodes of an index entry with which all of its nodes are compared first.
 HEADS = 8
 #: Cells of the counts that bound an intersection.
@@ -115,12 +118,26 @@ def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_
     return np.r_[single, pairs], excess(np.r_[before, np.full(len(pairs), len(rare))])
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """The counts of a slice that are not 0, and then their places."""
+    full = np.flatnonzero(counts)
+    return counts[full].astype(np.float64).tobytes() + full.astype(np.uint16).tobytes()
+
+
+def added_counts(packed: Iterable[bytes]) -> np.ndarray:
+    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICES)
+    for part in packed:
+        n = len(part) // 10
+        total[np.frombuffer(part, np.uint16, n, 8 * n)] += np.frombuffer(part, np.float64, n)
+    return total
+
+
 def _profiles(docs: DataFrame) -> DataFrame:
     """Per document its set's size and node; and per task, slices of the counts of all tokens."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_worker()
-        names = ["doc_id", "n_shingles", "node", "slice", "counts"]
+        names = ["doc_id", "n_shingles", "node", "task", "slice", "counts"]
         counts = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             sizes, nodes = [], []
@@ -130,15 +147,16 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 np.add.at(counts, cells(tokens), 1)
                 sizes.append(len(tokens))
                 nodes.append(node_of(tokens) if len(tokens) else None)
-            empty = [None] * len(sizes)
+            none = pa.array([None] * len(sizes), pa.int32())
             columns = [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(empty, pa.int32()), pa.array(empty, pa.binary())], names)
-        parts = [c.tobytes() for c in np.split(counts, COUNT_SLICES)]
+            yield pa.RecordBatch.from_arrays([*columns, none, none, pa.array([None] * len(sizes), pa.binary())], names)
+        parts = [packed_counts(c) for c in np.split(counts, COUNT_SLICES)]
         empty = pa.array([None] * COUNT_SLICES, pa.int64())
-        slices = [pa.array(range(COUNT_SLICES), pa.int32()), pa.array(parts, pa.binary())]
+        task = pa.array([TaskContext.get().partitionId()] * COUNT_SLICES, pa.int32())
+        slices = [task, pa.array(range(COUNT_SLICES), pa.int32()), pa.array(parts, pa.binary())]
         yield pa.RecordBatch.from_arrays([empty, empty, empty, *slices], names)
 
-    layout = "doc_id long, n_shingles long, node long, slice int, counts binary"
+    layout = "doc_id long, n_shingles long, node long, task int, slice int, counts binary"
     return docs.select("doc_id", "text").mapInArrow(profile, layout)
 
 
@@ -146,13 +164,14 @@ def _levels(profiles: DataFrame) -> np.ndarray:
     """How frequent the tokens of every cell are, relative to the mean of all cells."""
 
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.float64) for c in rows["counts"])
-        return pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
+        return pd.DataFrame({"slice": [key[0]], "counts": [packed_counts(added_counts(rows["counts"]))]})
 
-    slices = profiles.where("slice is not null").groupBy("slice").applyInPandas(add, "slice int, counts binary")
+    group = F.floor(F.col("task") / COUNTED_TASKS).alias("group")
+    some = profiles.where("slice is not null").groupBy("slice", group).applyInPandas(add, "slice int, counts binary")
+    slices = some.groupBy("slice").applyInPandas(add, "slice int, counts binary")
     # A table of fixed size: COUNT_SLICES rows.
     rows = sorted(slices.collect(), key=lambda r: r["slice"])
-    counts = np.concatenate([np.frombuffer(r["counts"]) for r in rows] or [np.zeros(1 << COUNT_BITS)])
+    counts = np.concatenate([added_counts([r["counts"]]) for r in rows] or [np.zeros(1 << COUNT_BITS)])
     return np.clip(MEAN_LEVEL + np.round(np.log2((counts + 4) / (counts.mean() + 4))), 0, 255).astype(np.uint8)
 
 
