@@ -166,6 +166,26 @@ def test_quality_measures(docs):
     assert not found[texts.index(None)]["kept"] and not found[len(texts) - 1]["kept"]
 
 
+def test_learnt_bands_part_junk_from_clean_text_on_held_out_rows(spark):
+    # Invented words; the junk is made up for the test.
+    rng = random.Random(12)
+    known = ["".join(rng.choice(["the", "ing", "er", "an", "tion", "re", "on"]) for _ in range(rng.randint(1, 3))) for _ in range(400)]
+    rows = []
+    for i in range(900):
+        words = rng.choices(known, k=rng.randint(60, 400))
+        if junk := i % 6 == 0:
+            words = [w + rng.choice(["###", "$$$", " |"]) for w in words]
+        rows.append((i, " ".join(words), "en" if i % 2 else "xx", int(not junk)))
+    table = spark.createDataFrame(rows + [(900, None, None, None)], "doc_id long, text string, lang string, quality int")
+    docs, labels = table.drop("quality"), table.select("doc_id", "quality")
+    bands = text_quality.learn_bands(docs, labels, PIECES)
+    held = table.where(~toxicity.learn_from(table.doc_id)).select("doc_id", "quality")
+    found = text_quality.judge_texts(docs, PIECES, bands).join(held, "doc_id").toPandas()
+    assert found[found.quality == 1].kept.mean() > 0.95
+    assert (~found[found.quality == 0].kept).mean() > 0.9
+    assert text_quality.learn_bands(docs, labels.limit(0), PIECES) == text_quality.BANDS
+
+
 def test_packing_places_every_piece_once(docs, rows, nothing):
     from tokenizers import Tokenizer
 
