@@ -265,6 +265,33 @@ def test_nearest_vectors(spark):
         assert own.sort_values("rank").vec_id.tolist() == expected
 
 
+@pytest.mark.parametrize("total", [50_000, 1_000_000])
+def test_nine_of_ten_neighbours_are_found_in_tables_of_any_size(total):
+    # Random directions have no structure that would help the search.
+    rng = np.random.default_rng(total)
+    vectors = rng.normal(size=(total, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    queries, least = rng.choice(total, 60, replace=False), vector_search.least_candidates(total)
+    true = [set(np.argpartition(-(vectors @ vectors[q]), 20)[:21].tolist()) for q in queries]
+    codes = np.concatenate([vector_search.hash_strings(part) for part in np.array_split(vectors, -(-total // 20_000))])
+    ranges = -(-total * vector_search.TREES // vector_search.range_rows(least))
+    ends = {total * vector_search.TREES * i // ranges for i in range(1, ranges)}
+    found = {q: {} for q in queries.tolist()}
+    for tree in range(vector_search.TREES):
+        order = np.argsort(codes[:, tree], kind="stable")
+        cuts = sorted({0, total} | {e - tree * total for e in ends if 0 < e - tree * total < total})
+        for a, b in zip(cuts, cuts[1:]):
+            own = order[a:b]
+            asked = np.flatnonzero(np.isin(own, queries))
+            for left, right, score in vector_search.search_tree(codes[own, tree], vectors[own], asked, least, 21):
+                for q, i, x in zip(own[left].tolist(), own[right].tolist(), score.tolist()):
+                    found[q][i] = x
+    best = [set(sorted(found[q], key=found[q].get)[-21:]) for q in queries.tolist()]
+    recall = np.mean([(len(a & b) - 1) / 20 for a, b in zip(true, best)])
+    print(f"recall {recall:.3f} of {total} vectors, {least} candidates a tree")
+    assert recall >= 0.9
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented words stand for insults here.
     rng = random.Random(3)

@@ -23,13 +23,22 @@ from tidemark.llm.common import read_table, stored
 
 TREES = 32
 BITS = 40
-#: Vectors that one task searches.
+#: Vectors that one task searches at least.
 RANGE_ROWS = 50_000
 
 
 def least_candidates(vectors: int) -> int:
-    """Candidates a query must find in each tree; grows with the root of the number of vectors."""
-    return max(1024, 6 * isqrt(vectors))
+    """Candidates a query must find in each tree.
+
+    Vectors without any structure are the hardest case: to find nine of ten true neighbours
+    there, candidates must grow almost as fast as the number of vectors.
+    """
+    return max(1024, 6 * isqrt(vectors), int(0.05 * vectors**0.9))
+
+
+def range_rows(least: int) -> int:
+    """Vectors of a tree that one task searches: so many that few queries lack candidates at its ends."""
+    return max(RANGE_ROWS, 4 * least)
 
 
 def hash_strings(vectors: np.ndarray, trees: int = TREES, bits: int = BITS) -> np.ndarray:
@@ -108,7 +117,7 @@ def nearest(vectors: DataFrame, every: int = 20, top: int = 20) -> DataFrame:
     entries = coded.select(
         "point", "asked", "embedding", F.size("embedding").alias("size"), F.posexplode("codes").alias("tree", "code")
     )
-    ranges = max(1, -(-total * TREES // RANGE_ROWS))
+    ranges = max(1, -(-total * TREES // range_rows(least)))
     found = entries.repartitionByRange(ranges, "tree", "size", "code", "point").mapInPandas(
         search, "query long, point long, score double"
     )
