@@ -90,6 +90,24 @@ def test_repeated_passages_byte_by_byte(docs, rows, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_a_common_passage_is_compared_in_many_tasks(spark, monkeypatch):
+    rng = random.Random(21)
+    own = lambda n: "".join(rng.choice("abcdeinorst ") for _ in range(n))
+    passage, ends = own(300), [own(60) for _ in range(5)]
+    rows = [(i, own(150) + rng.choice(ends) + passage + rng.choice(ends) + own(150)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    by_name = repeated_text.repeats_under_name
+
+    def of_few(own):
+        assert len(own) <= 20, "too many stretches in one task"
+        return by_name(own)
+
+    monkeypatch.setattr(repeated_text, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(repeated_text, "repeats_under_name", of_few)
+    found = repeated_text.remove_repeats(docs).select("doc_id", "_kept.*").collect()
+    assert {r["doc_id"]: tuple(r)[1:5] for r in found} == removed_by_hand(rows)
+
+
 def test_stretches_in_several_blocks(monkeypatch):
     text = " ".join(t for t in made_up_texts(9) if t).encode()
     whole = repeated_text.stretches(text)

@@ -10,6 +10,8 @@ that share a name form one stretch. Only stretches whose name occurs twice are c
 * Different stretches of one name are narrowed to groups that agree on more and more bytes.
   What still differs is joined to one text, and its suffix array puts equal windows next to
   each other; all but the earliest are repeats.
+* Where a passage is so common that one task can't hold the stretches at its edges, their
+  windows are dealt out by their own hash instead, and compared one by one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.common import free_worker, read_table, stored
 from tidemark.llm.suffix_order import suffix_array
@@ -32,6 +35,9 @@ SEED = 32
 #: Names, and bytes of stretches, that one task compares.
 BUCKET_NAMES = 4_000_000
 BUCKET_BYTES = 24_000_000
+#: Stretches that one task compares at most; fuller buckets are compared window by window. A
+#: bucket without a common name has under 700,000, as stretches begin some 35 bytes apart.
+BUCKET_ROWS = 1_000_000
 #: Bytes hashed at a time.
 BLOCK = 1 << 20
 #: A longer joined text is compared window by window instead of by suffixes.
@@ -205,6 +211,45 @@ def _covered(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
+def _joined(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Union of (node, start, end) ranges within each node."""
+    by_node: dict[int, list[tuple[int, int]]] = {}
+    for node, start, end in found:
+        by_node.setdefault(node, []).append((start, end))
+    return [(node, a, b) for node, ranges in by_node.items() for a, b in _covered(ranges)]
+
+
+def _repeats_by_window(rows: DataFrame) -> DataFrame:
+    """Repeated byte ranges among stretches, however many share a name.
+
+    Each batch keeps only the earliest of its equal windows, so few rows per window are left to
+    compare between tasks.
+    """
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best: dict[bytes, tuple[int, int, int]] = {}
+            later = []
+            for first, node, start, text in zip(*(batch[c].to_pylist() for c in ("first", "_node", "start", "text"))):
+                for i in range(len(text) - LENGTH + 1):
+                    own = first, node, start + i
+                    window = xxhash.xxh3_128_digest(text[i : i + LENGTH])
+                    other = best.setdefault(window, own)
+                    if other is not own:
+                        best[window] = min(own, other)
+                        later.append((node, start + i, start + i + LENGTH) if other < own else (*other[1:], other[2] + LENGTH))
+            rows = [(None, None, *r) for r in _joined(later)]
+            rows += [(window, first, node, at, at + LENGTH) for window, (first, node, at) in best.items()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.types)], schema=kinds)
+
+    kinds = pa.schema([("window", pa.binary()), *((c, pa.int64()) for c in ("first", "_node", "start", "end"))])
+    windows = stored(rows.mapInArrow(earliest, "window binary, first long, _node long, start long, end long"), "windows")
+    order = Window.partitionBy("window").orderBy("first", "_node", "start")
+    between = windows.where("window is not null").withColumn("_n", F.row_number().over(order)).where("_n > 1")
+    return windows.where("window is null").select("_node", "start", "end").union(between.select("_node", "start", "end"))
+
+
 def _ranges(docs: DataFrame, total: int) -> DataFrame:
     """Repeated byte ranges of each distinct text, as (``_node``, ``ranges``)."""
     names = stored(_repeated_names(docs, total), "repeated-names")
@@ -251,18 +296,19 @@ def _ranges(docs: DataFrame, total: int) -> DataFrame:
                 own, last = [], name
             own.append(row)
         found += repeats_under_name(own)
-        by_node: dict[int, list[tuple[int, int]]] = {}
-        for node, start, end in found:
-            by_node.setdefault(node, []).append((start, end))
-        flat = [(node, a, b) for node, ranges in by_node.items() for a, b in _covered(ranges)]
-        return pd.DataFrame(flat, columns=["_node", "start", "end"]).astype("int64")
+        return pd.DataFrame(_joined(found), columns=["_node", "start", "end"]).astype("int64")
 
     ordered = docs.join(names, "_node", "left").select("first", "_node", "_text", "names")
     found = stored(ordered.sortWithinPartitions("first", "_node").mapInArrow(compared, layout), "stretches")
     near = found.where("bucket = -1").select("_node", F.col("start").cast("long"), F.col("place").cast("long").alias("end"))
-    far = found.where("bucket >= 0").groupBy("bucket").applyInPandas(between, "_node long, start long, end long")
-    both = near.union(far).groupBy("_node")
-    return stored(both.agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
+    open_ = found.where("bucket >= 0")
+    full = [r["bucket"] for r in open_.groupBy("bucket").count().where(F.col("count") > BUCKET_ROWS).collect()]
+    is_full = F.col("bucket").isin(full)
+    far = open_.where(~is_full).groupBy("bucket").applyInPandas(between, "_node long, start long, end long")
+    every = near.union(far)
+    if full:
+        every = every.union(_repeats_by_window(open_.where(is_full)))
+    return stored(every.groupBy("_node").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
