@@ -29,9 +29,10 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, and all without an id."""
     kept = similar_texts.similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stored(kept, "kept-documents"), "doc_id", "left_semi")
+    with_id = docs.join(stored(kept, "kept-documents"), "doc_id", "left_semi")
+    return with_id.unionByName(docs.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import (
     packing,
     piece_codec,
@@ -136,6 +137,13 @@ def test_near_duplicate_groups(docs, rows, nothing):
     assert similar_texts.similar_groups(nothing).count() == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    texts = [t for t in made_up_texts(17) if t and len(t) > 300][:4:3]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[0]), (None, texts[1])], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == {(1, texts[0]), (None, texts[1])} and len(kept) == 2
+
+
 def test_linked_sets_always_share_an_entry():
     rng = np.random.default_rng(3)
     levels = rng.choice([15, 16, 21, 23], 1 << similar_texts.COUNT_BITS, p=[0.2, 0.2, 0.3, 0.3]).astype(np.uint8)
