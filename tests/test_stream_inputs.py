@@ -18,6 +18,7 @@ from tidemark.streaming.commits import read_commits, write_commit
 def folder_tables(spark, tmp_path_factory):
     """The smallest feeds, each stored as a folder of part files."""
     root = tmp_path_factory.mktemp("folders")
+    spark.range(3).write.parquet(str(root / "order_feed_archive.parquet"))  # another table with a similar name
     for name in ("order_feed", "word_feed", "shopper_cdc", "shopper_snapshot"):
         table = spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{name}.parquet"))
         table.repartition(3).write.parquet(str(root / f"{name}.parquet"))
@@ -42,8 +43,10 @@ def test_an_empty_commit_replaces_its_earlier_attempt(spark, tmp_path):
 def test_only_a_single_json_object_is_a_change_record(spark):
     good = '{"op":"c","ts_ms":1,"before":null,"after":{"id":7,"name":"a","country":"b","postal_code":"c"}}'
     # Deliberately damaged variants of the record above.
-    payloads = [good, f" {good} ", good.replace('"', "'"), f"{good} tail", good + good, f"{good},{good}", f"[{good}]", None]
+    damaged = [good.replace('"', "'"), f"{good} tail", good + good, f"{good},{good}", f"[{good}]", None]
+    damaged += [f"{good}]", f"{good}] tail", f"{good}],[{good}", f'{good},{{"md5":"x"}}', good.replace("1", "NaN")]
+    payloads = [good, f" {good} ", *damaged]
     rows = [(i, datetime(2026, 3, 2), p) for i, p in enumerate(payloads)]
     records = spark.createDataFrame(rows, "pos long, arrived_at timestamp, payload string")
     assert {r["pos"] for r in decode_changes(records).collect()} == {0, 1}
-    assert {r["pos"] for r in reject_records(records).collect()} == {2, 3, 4, 5, 6, 7}
+    assert {r["pos"] for r in reject_records(records).collect()} == set(range(2, len(payloads)))

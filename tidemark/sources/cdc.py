@@ -65,16 +65,17 @@ def classify_records(records: DataFrame) -> DataFrame:
     its own projection, and the checks read the parsed columns.
     """
     distinct = records.select("pos", "arrived_at", "payload").distinct()
-    strict = {"allowSingleQuotes": "false"}
-    # As the only item of a list, an object followed by anything else is malformed.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # The parser ignores what follows a complete value. Here the value is a list of the payload
+    # and its digest, which is found in second place only if the payload is one whole object.
     objects = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), objects, strict)
+    listed = F.from_json(F.format_string('[%s,{"md5":"%s"}]', "payload", F.md5("payload")), objects, strict)
     parsed = distinct.select(
         "pos",
         "arrived_at",
         "payload",
         F.from_json("payload", RECORD, strict).alias("rec"),
-        ((F.size(alone) == 1) & alone[0].isNotNull()).alias("__obj"),
+        ((F.size(listed) == 2) & F.get(listed, F.lit(0)).isNotNull() & (F.get(listed, F.lit(1))["md5"] == F.md5("payload"))).alias("__obj"),
     )
     reason = _reject_reason(F.col("payload"), F.col("rec"), F.when(F.col("__obj"), F.lit(True)))
     return parsed.select("pos", "arrived_at", "payload", "rec", reason.alias("reason"))

@@ -24,8 +24,9 @@ ONCE = {"availableNow": True}
 
 
 def _stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    # The pattern matches a table stored as one file, as several, or as a folder of part files.
-    return stream_table(spark, f"{source_dir.rstrip('/')}/{name}*.parquet", name, max_files_per_trigger=max_files)
+    # The pattern matches a table stored as one file, as several numbered ones, or as a folder of
+    # part files, but no other table whose name starts the same.
+    return stream_table(spark, f"{source_dir.rstrip('/')}/{name}{{,-*}}.parquet", name, max_files_per_trigger=max_files)
 
 
 def _finish(query) -> None:
