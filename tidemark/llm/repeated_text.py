@@ -341,9 +341,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append((len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
-    known = stored(first.join(ranges, "_node", "left"), "known")
-    copy = F.coalesce(order > F.col("first"), F.lit(False))
-    return rows.join(known, "_node", "left").withColumn("_kept", cut("text", copy, "ranges")).select(*docs.columns, "_kept")
+    known = stored(first.join(ranges, "_node", "left").withColumnsRenamed({"first": "_first", "ranges": "_ranges"}), "known")
+    copy = F.coalesce(order > F.col("_first"), F.lit(False))
+    return rows.join(known, "_node", "left").withColumn("_kept", cut("text", copy, "_ranges")).select(*docs.columns, "_kept")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
