@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table
+from tidemark.llm.common import free_worker, read_table
 
 #: Texts fitted on at most: confirmed toxic ones, and unlabelled ones.
 POSITIVES, UNLABELLED = 3000, 6000
@@ -28,7 +28,7 @@ THRESHOLD = 0.7
 FEATURE_BITS = 20
 LETTERS = (4, 5)
 WORDS = re.compile(r"[^\W\d_]+")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 def word_features(word: str) -> list[int]:
@@ -125,6 +125,7 @@ def toxicity(text: Column, model: ToxicModel) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_worker()
         of_feature = model.word_weights()
         features_of: dict[str, tuple[int, ...]] = {}
         for texts in batches:
