@@ -29,7 +29,7 @@ from tidemark.llm.common import tokenizer_file
 PIECES = tokenizer_file("piece_bpe_32k.model")
 WORDS = tokenizer_file("word_bpe_49k.json")
 #: Extra columns share names with columns that the jobs make themselves.
-SCHEMA = "doc_id long, text string, lang string, size long, node long, label long, n_tokens long"
+SCHEMA = "doc_id long, text string, lang string, size long, node long, label long, n_tokens long, first long, ranges long"
 
 
 def made_up_texts(seed: int = 5) -> list[str | None]:
@@ -50,7 +50,7 @@ def made_up_texts(seed: int = 5) -> list[str | None]:
 @pytest.fixture(scope="module")
 def rows():
     texts = made_up_texts()
-    return [(i, t, ["en", None, "xx"][i % 3], 1, 2, 3, 4) for i, t in enumerate(texts)]
+    return [(i, t, ["en", None, "xx"][i % 3], 1, 2, 3, 4, 5, 6) for i, t in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +118,7 @@ def test_stretches_in_several_blocks(monkeypatch):
     assert window_names(parts).keys() == window_names(whole).keys() == set(range(len(text) - 99))
 
 
-def groups_by_hand(rows):
+def groups_by_hand(rows, percent=80):
     sets = {i: set(similar_texts.shingles(t).tolist()) for i, t, *_ in rows}
     label = {i: i for i in sets}
     changed = True
@@ -126,7 +126,7 @@ def groups_by_hand(rows):
         changed = False
         for a, x in sets.items():
             for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y) and label[a] < label[b]:
+                if x and y and 100 * len(x & y) >= percent * len(x | y) and label[a] < label[b]:
                     label[b], changed = label[a], True
     return {i: (len(x), label[i]) for i, x in sets.items()}
 
@@ -137,6 +137,19 @@ def test_near_duplicate_groups(docs, rows, nothing):
     assert similar_texts.similar_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 70])
+def test_groups_of_less_similar_texts(spark, percent):
+    # All texts share most of a frequent passage; what differs is rare and comes first in the index.
+    rng = random.Random(percent)
+    word = lambda: "".join(rng.choice("abcdeinorst") for _ in range(6))
+    shared = [[word() for _ in range(60)] for _ in range(6)]
+    rows = [(i, " ".join([word() for _ in range(rng.randint(2, 60 * (100 - percent) // percent))] + shared[i % 6] + [word() for _ in range(4)])) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_texts.similar_groups(docs, percent).collect()}
+    expected = groups_by_hand(rows, percent)
+    assert found == expected and len({c for _, c in expected.values()}) < 80
+
+
 def test_documents_without_an_id_stay(spark):
     texts = [t for t in made_up_texts(17) if t and len(t) > 300][:4:3]
     docs = spark.createDataFrame([(1, texts[0]), (2, texts[0]), (None, texts[1])], "doc_id long, text string")

@@ -24,6 +24,7 @@ bounds from below by how many tokens two sets differ.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -39,7 +40,7 @@ from tidemark.llm.common import free_worker, read_table, stored
 
 WINDOW_WORDS = 5
 LEAST_PERCENT = 80
-COUNT_BITS = 22
+COUNT_BITS = 20
 COUNT_SLICES = 64
 #: Tasks whose counts are added up together first.
 COUNTED_TASKS = 256
@@ -119,16 +120,13 @@ def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_
 
 
 def packed_counts(counts: np.ndarray) -> bytes:
-    """The counts of a slice that are not 0, and then their places."""
-    full = np.flatnonzero(counts)
-    return counts[full].astype(np.float64).tobytes() + full.astype(np.uint16).tobytes()
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
 
 
 def added_counts(packed: Iterable[bytes]) -> np.ndarray:
-    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICES)
+    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICES, np.int64)
     for part in packed:
-        n = len(part) // 10
-        total[np.frombuffer(part, np.uint16, n, 8 * n)] += np.frombuffer(part, np.float64, n)
+        total += np.frombuffer(zlib.decompress(part), np.int64)
     return total
 
 
@@ -175,7 +173,7 @@ def _levels(profiles: DataFrame) -> np.ndarray:
     return np.clip(MEAN_LEVEL + np.round(np.log2((counts + 4) / (counts.mean() + 4))), 0, 255).astype(np.uint8)
 
 
-def _entries(docs: DataFrame, levels: np.ndarray, total: int) -> DataFrame:
+def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> DataFrame:
     """Nodes that share an index entry, as (``entry``, ``node``, ``excess``).
 
     Entries with the same nodes are given once, with the least excess of each node.
@@ -190,7 +188,7 @@ def _entries(docs: DataFrame, levels: np.ndarray, total: int) -> DataFrame:
                 tokens = shingles(text.as_py())
                 if len(tokens) and (node := node_of(tokens)) not in seen:
                     seen.add(node)
-                    keys, excess = prefix_entries(tokens, shared_levels.value)
+                    keys, excess = prefix_entries(tokens, shared_levels.value, percent)
                     own = np.full(len(keys), node, np.int64)
                     found.append(np.c_[keys, own.view(np.uint64), excess.astype(np.int64).view(np.uint64)])
             pairs = np.concatenate(found)
@@ -304,17 +302,18 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    entries = stored(_entries(docs, _levels(profiles), total), "entries")
+    entries = stored(_entries(docs, _levels(profiles), total, percent), "entries")
 
-    @F.pandas_udf("size long, outline binary, parity array<long>, tokens binary")
+    @F.pandas_udf("node long, size long, outline binary, parity array<long>, tokens binary")
     def described(text: pd.Series) -> pd.DataFrame:
         sets = [shingles(t) for t in text]
-        tokens = [x.tobytes() for x in sets]
-        return pd.DataFrame({"size": map(len, sets), "outline": map(outline, sets), "parity": map(parity, sets), "tokens": tokens})
+        measures = {"node": node_of, "size": len, "outline": outline, "parity": parity, "tokens": np.ndarray.tobytes}
+        return pd.DataFrame({name: [measure(x) for x in sets] for name, measure in measures.items()})
 
     nodes = entries.select("node").distinct().join(profiles, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = docs.select("doc_id", "text").join(stored(nodes, "nodes"), "doc_id").dropDuplicates(["node"])
-    sets = stored(chosen.select("node", described("text").alias("_s")).select("node", "_s.*"), "sets")
+    # Where an id repeats, some nodes come more than once; that only repeats pairs.
+    chosen = docs.select("doc_id", "text").join(stored(nodes.select("doc_id").distinct(), "nodes"), "doc_id", "left_semi")
+    sets = stored(chosen.select(described("text").alias("_s")).select("_s.*"), "sets")
     smallest = Window.partitionBy("entry").orderBy("node")
     heads = entries.withColumn("_n", F.row_number().over(smallest)).where(F.col("_n") <= HEADS)
     heads = stored(heads.select("entry", F.col("node").alias("a"), F.col("excess").alias("a_excess")), "heads")
