@@ -64,7 +64,7 @@ def made_up_texts():
     return texts + texts[:3] + [None, "", " ", "  a", "a ", "a  ", "▁", "a ▁b", "word", "word", "\r\n    x", "\0", "a" * 3000, " " * 500]
 
 
-@pytest.mark.parametrize("chunk", [1, 4_000_000])
+@pytest.mark.parametrize("chunk", [1, 1_000_000])
 def test_random_and_odd_texts(spark, monkeypatch, chunk):
     monkeypatch.setattr(token_alignment, "CHUNK_LINKS", chunk)
     texts = made_up_texts()

@@ -31,9 +31,10 @@ STRETCH_START = re.compile(r"(?<=[^ ])(?= \S)")
 ODD_SPACES = re.compile(r" (?:\s|$)")
 
 #: Links of the documents that make up a chunk, at least; it ends with a block of texts.
-CHUNK_LINKS = 4_000_000
+CHUNK_LINKS = 1_000_000
+BLOCK_CHARS = 1_000_000
 #: Distinct stretches remembered per Python worker; the memory is emptied when it is full.
-REMEMBERED_STRETCHES = 300_000
+REMEMBERED_STRETCHES = 200_000
 
 CHUNKED = """chunk long, doc_id string, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
 links binary, pairs array<struct<a: int, b: int, n: long>>"""
@@ -206,7 +207,7 @@ def chunked_alignment(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         number, ids, parts, held = 0, [], [], 0
         for batch in batches:
             own, done = batch["doc_id"].tolist(), 0
-            for texts in in_blocks([t or "" for t in batch["text"]]):
+            for texts in in_blocks([t or "" for t in batch["text"]], BLOCK_CHARS):
                 parts.append(align_block(memory, texts))
                 ids += own[done : done + len(texts)]
                 done, held = done + len(texts), held + len(parts[-1][2])
