@@ -11,11 +11,12 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import df_bag
 from tidemark.operators.summing import summing_state
 from tidemark.plans import orders, sales, shoppers, words
-from tidemark.streaming import live, runs
+from tidemark.streaming import country_sales, live, runs
 from tidemark.streaming.commits import COMMIT, read_commits
 
 PARTS = 4
@@ -47,11 +48,11 @@ def split_dir(src):
 def assert_outcome_equals_batch(spark, src, out):
     """Rejected, expired and still waiting orders of a flushed run are those of the batch jobs."""
     columns = [*orders.ORDER_COLUMNS, "matched_at"]
-    rejects = live.read_outcome(spark, out, "rejects", live.MATCHED)
+    rejects = country_sales.read_outcome(out, out.rejects, live.MATCHED)
     assert df_bag(rejects, columns) == df_bag(sales.country_sales_rejects(spark, src), columns)
-    expired = live.read_outcome(spark, out, "expired", live.ORDER_FEED)
+    expired = country_sales.read_outcome(out, out.expired, live.ORDER_FEED)
     assert df_bag(expired, orders.ORDER_COLUMNS) == df_bag(orders.orders_lookup_expired(spark, src), orders.ORDER_COLUMNS)
-    waiting = live.read_waiting(spark, out)
+    waiting = country_sales.read_waiting(out)
     assert df_bag(waiting, orders.ORDER_COLUMNS) == df_bag(orders.orders_lookup_pending(spark, src), orders.ORDER_COLUMNS)
 
 
@@ -69,38 +70,114 @@ def test_flagship_flush_then_only_orders(spark, src, split_dir):
         out = runs.run_flagship(spark, staged, work)
     cols = ["country", "total", "orders_count"]
     want = df_bag(sales.country_sales_live(spark, src), cols)
-    assert df_bag(summing_state(live.read_sales_log(spark, out)), cols) == want
-    assert df_bag(summing_state(live.read_sales_table(spark, out)), cols) == want
+    assert df_bag(summing_state(out.sales.read()), cols) == want
     assert_outcome_equals_batch(spark, src, out)
 
 
-def test_flagship_over_many_commits_equals_batch(spark, src, split_dir):
-    work = tempfile.mkdtemp(prefix="flagship-")
-    out = runs.run_flagship(spark, split_dir, work, max_files=1, max_versions=2)
-    log = live.read_sales_log(spark, out)
-    assert log.select("batch_id").distinct().count() > 2
-    # Only two commits are kept as they are; older ones were folded into a base.
-    kept = live.read_sales_table(spark, out).where("row_kind = '+I' and seq < 0").count()
-    assert kept > 0
-    cols = ["country", "total", "orders_count"]
-    want = df_bag(sales.country_sales_live(spark, src), cols)
-    assert df_bag(summing_state(log), cols) == want
-    # Readers of the retained table (expired commits folded into a base) see the same state.
-    assert df_bag(summing_state(live.read_sales_table(spark, out)), cols) == want
-    # Rejects, expired and still-waiting orders add up with the matches to the whole feed.
-    assert_outcome_equals_batch(spark, src, out)
-    # The published changelog replays to the state at its last publication.
-    cl = read_commits(spark, out.changelog, live.CHANGELOG).drop(COMMIT).collect()
-    state: dict = {}
-    for r in sorted(cl, key=lambda r: (r.batch_id, 0 if r.row_kind in ("-U", "-D") else 1)):
+COMMIT_ROWS = ["batch_id", "country", "total", "orders_count"]
+
+
+def batch_commits(spark, src):
+    """The batch flagship's sales per 10-second commit of the match."""
+    matched = sales.live_matches(spark, src).withColumn("batch_id", F.expr("unix_seconds(matched_at) div 10"))
+    return sales.sum_by_country(matched.withColumn("country", F.struct("batch_id", "country"))).where("country.country is not null").select(
+        "country.*", "total", "orders_count"
+    )
+
+
+def retained_by_hand(rows):
+    """Rows (commit, country, total, count) after one retention run over all of them."""
+    ids = sorted({r[0] for r in rows}, reverse=True)
+    expired = [b for i, b in enumerate(ids) if i >= 5 or (i >= 1 and (ids[0] - b) * 10 > 60)]
+    last, base = max(expired, default=-1), {}
+    for b, country, total, count in rows:
+        if b <= last:
+            old = base.get(country, (None, 0))
+            base[country] = (old[0] if total is None else total + (old[0] or 0), old[1] + count)
+    return sorted([(last, c, *v) for c, v in base.items()] + [r for r in rows if r[0] > last])
+
+
+def replayed(changelog):
+    state = {}
+    for r in sorted(changelog, key=lambda r: (r.batch_id, r.row_kind in ("+I", "+U"))):
         if r.row_kind in ("-U", "-D"):
-            state.pop(r.country, None)
+            assert state.pop(r.country) == (r.total, r.orders_count)
         else:
+            assert r.country not in state
             state[r.country] = (r.total, r.orders_count)
-    if cl:
-        point = max(r.batch_id for r in cl)
-        want = {r.country: (r.total, r.orders_count) for r in summing_state(log, point).collect()}
-        assert state == want
+    return state
+
+
+def test_flagship_over_many_commits_equals_batch(spark, src, split_dir):
+    out = runs.run_flagship(spark, split_dir, tempfile.mkdtemp(prefix="flagship-"), max_files=1, retain=False, fold_every=2)
+    rows = country_sales.sales_rows(out.sales.read())
+    expected = df_bag(batch_commits(spark, src), COMMIT_ROWS)
+    assert df_bag(rows, COMMIT_ROWS) == expected
+    # Rejects, expired and still-waiting orders add up with the matches to the whole feed.
+    assert_outcome_equals_batch(spark, src, out)
+    # The snapshot and first changes were folded; what is left is read from few parts.
+    assert len(out.shoppers.version().parts) <= 2
+    # Everything published is what the batch job publishes.
+    columns = live.CHANGELOG.fieldNames()
+    published = [read_commits(spark, path, live.CHANGELOG).select(*columns) for path in (out.changelog, out.at_end(out.changelog))]
+    published = published[0].union(published[1])
+    assert df_bag(published) == df_bag(sales.country_sales_live_changelog(spark, src), columns)
+    assert replayed(published.collect()) == {r.country: (r.total, r.orders_count) for r in sales.country_sales_live(spark, src).collect()}
+
+
+def test_retention_while_the_flagship_runs(spark, src, split_dir):
+    work = tempfile.mkdtemp(prefix="retained-")
+    out = runs.run_flagship(spark, split_dir, work, max_files=1)
+    kept = country_sales.sales_rows(country_sales.retained(out.sales.read()))
+    every = [tuple(r) for r in batch_commits(spark, src).select(*COMMIT_ROWS).collect()]
+    assert sorted(tuple(r) for r in kept.select(*COMMIT_ROWS).collect()) == retained_by_hand(every)
+    assert len([p for p in out.sales.version().parts if not p.provisional]) == 1
+
+
+def test_merge_into_the_table_that_the_flagship_writes(spark, src):
+    out = runs.run_flagship(spark, src, tempfile.mkdtemp(prefix="merged-"))
+    before = {r.country: (r.total, r.orders_count) for r in summing_state(out.sales.read()).collect()}
+    stale = sorted(before)[0]
+    source = spark.createDataFrame([(c,) for c in [*sorted(before)[1:], "Neverland", None]], "country string")
+    assert country_sales.merge_countries(out, source) == 2
+    assert country_sales.merge_countries(out, source) == 0
+    after = {r.country: (r.total, r.orders_count) for r in summing_state(out.sales.read()).collect()}
+    assert after == {c: v for c, v in before.items() if c != stale} | {"Neverland": (0, 0)}
+    merged = [tuple(r) for r in read_commits(spark, out.merges, live.CHANGELOG).select("row_kind", "country", "total", "orders_count").collect()]
+    assert sorted(merged) == [("+I", "Neverland", 0, 0), ("-D", stale, *before[stale])]
+
+
+def test_report_of_the_whole_pipeline(spark, src):
+    found = {r.country: r for r in runs.country_report_from_feeds(spark, src).collect()}
+    current = {r.country for r in shoppers.current_countries(spark, src).collect()}
+    last = {}
+    for r in sales.country_sales_live_changelog(spark, src).orderBy("batch_id", F.desc("row_kind")).collect():
+        if r.row_kind in ("+I", "+U") :
+            last[r.country] = (r.row_kind, r.total, r.orders_count)
+    for country, (_, *old) in last.items():
+        if country not in current:
+            last[country] = ("-D", *old)
+    last |= {c: ("+I", 0, 0) for c in current - last.keys()}
+    cell = lambda v: ("" if v is None else str(v))[:25].ljust(25)
+    assert {c: r.line for c, r in found.items()} == {c: cell(k) + cell(c) + cell(t) + cell(n) for c, (k, t, n) in last.items()}
+    assert [found[c].position for c in sorted(found)] == list(range(1, len(found) + 1))
+
+
+def test_lookups_read_a_table_that_is_folded_meanwhile(spark, src, split_dir):
+    work = tempfile.mkdtemp(prefix="folded-")
+    table, _ = runs.sync_shoppers(spark, split_dir, work, max_files=1)
+    feed = sorted(glob.glob(os.path.join(split_dir, "order_feed-*.parquet")))[1:]
+    recent = spark.read.parquet(*feed)
+    cut = recent.agg(F.min(F.unix_micros("proc_time"))).first()[0]
+    want = df_bag(orders.asof_matches(recent, orders.shopper_lookup_points(spark, src)))
+    assert live.fold_shopper_table(table, cut)
+    assert len(table.version().parts) == 1
+    staged = tempfile.mkdtemp(prefix="folded-orders-")
+    for f in feed:
+        shutil.copy2(f, staged)
+    q = live.lookup_orders_stream(runs._stream(spark, staged, "order_feed", 1), table, f"{work}/m", f"{work}/c", runs.ONCE)
+    q.awaitTermination()
+    assert df_bag(read_commits(spark, f"{work}/m", live.ASOF_MATCHED).drop(COMMIT)) == want
 
 
 def test_flagship_resumes_after_stop_and_replay(spark, src, split_dir):
@@ -113,7 +190,7 @@ def test_flagship_resumes_after_stop_and_replay(spark, src, split_dir):
     for f in first:
         shutil.copy2(f, staged)
     work = tempfile.mkdtemp(prefix="resume-")
-    runs.run_flagship(spark, staged, work, max_files=1)
+    runs.run_flagship(spark, staged, work, max_files=1, retain=False)
     for f in rest:
         shutil.copy2(f, staged)
     # Forget that the last commit finished, as if the job died after writing it.
@@ -122,9 +199,8 @@ def test_flagship_resumes_after_stop_and_replay(spark, src, split_dir):
     crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    out = runs.run_flagship(spark, staged, work, max_files=1)
-    cols = ["country", "total", "orders_count"]
-    assert df_bag(summing_state(live.read_sales_log(spark, out)), cols) == df_bag(sales.country_sales_live(spark, src), cols)
+    out = runs.run_flagship(spark, staged, work, max_files=1, retain=False)
+    assert df_bag(country_sales.sales_rows(out.sales.read()), COMMIT_ROWS) == df_bag(batch_commits(spark, src), COMMIT_ROWS)
 
 
 def test_flagship_waits_for_shopper_changes(spark, src, split_dir):
@@ -135,33 +211,32 @@ def test_flagship_waits_for_shopper_changes(spark, src, split_dir):
     for f in sorted(glob.glob(os.path.join(split_dir, "order_feed-*.parquet"))):
         shutil.copy2(f, staged)
     work = tempfile.mkdtemp(prefix="orders-first-work-")
-    out = live.SalesTables(f"{work}/sales")
+    out = country_sales.SalesTables(spark, f"{work}/sales")
     live.load_shopper_snapshot(spark.read.parquet(os.path.join(staged, "shopper_snapshot.parquet")), out.shoppers)
-    q = live.run_country_sales(
-        runs._stream(spark, staged, "order_feed", 1), runs._stream(spark, staged, "shopper_cdc", 1), out, f"{work}/ck", runs.ONCE
-    )
-    q.awaitTermination()
-    assert live.read_sales_log(spark, out).count() == 0
-    last = read_commits(spark, out.pending, live.ORDER_FEED).agg({COMMIT: "max"}).collect()[0][0]
-    waiting = read_commits(spark, out.pending, live.ORDER_FEED).where(f"{COMMIT} = {last}").count()
-    no_shopper = spark.read.parquet(os.path.join(src, "order_feed.parquet")).where("customer_id is null").count()
-    assert waiting + no_shopper == spark.read.parquet(os.path.join(src, "order_feed.parquet")).count()
+
+    def run():
+        q = country_sales.run_country_sales(
+            runs._stream(spark, staged, "order_feed", 1), runs._stream(spark, staged, "shopper_cdc", 1), out, f"{work}/ck", runs.ONCE, fold_every=1
+        )
+        q.awaitTermination()
+
+    run()
+    assert out.sales.read().count() == 0
+    feed = spark.read.parquet(os.path.join(src, "order_feed.parquet"))
+    assert out.pending.read(out.last_commit).count() == feed.where("customer_id is not null").count()
     for f in sorted(glob.glob(os.path.join(split_dir, "shopper_cdc-*.parquet"))):
         shutil.copy2(f, staged)
-    q = live.run_country_sales(
-        runs._stream(spark, staged, "order_feed", 1), runs._stream(spark, staged, "shopper_cdc", 1), out, f"{work}/ck", runs.ONCE
-    )
-    q.awaitTermination()
-    live.flush_country_sales(spark, out)
+    run()
+    country_sales.flush_country_sales(out)
     cols = ["country", "total", "orders_count"]
-    assert df_bag(summing_state(live.read_sales_log(spark, out)), cols) == df_bag(sales.country_sales_live(spark, src), cols)
+    assert df_bag(summing_state(out.sales.read()), cols) == df_bag(sales.country_sales_live(spark, src), cols)
 
 
 def test_shopper_sync_over_many_commits(spark, src, split_dir):
     table, rejects = runs.sync_shoppers(spark, split_dir, tempfile.mkdtemp(prefix="sync-"), max_files=1)
-    rows = live.read_shopper_rows(spark, table)
+    rows = live.read_shopper_rows(table)
     assert df_bag(shoppers.current_shoppers_from(rows)) == df_bag(shoppers.current_shoppers(spark, src))
-    assert df_bag(live.shopper_changelog(spark, table)) == df_bag(shoppers.shopper_changelog_input(spark, src))
+    assert df_bag(live.shopper_changelog(table)) == df_bag(shoppers.shopper_changelog_input(spark, src))
     assert df_bag(live.read_shopper_rejects(spark, rejects)) == df_bag(shoppers.shopper_cdc_rejects(spark, src))
     assert df_bag(shoppers.lookup_changelog_from(rows)) == df_bag(shoppers.shopper_cdc_sync_lookup_changelog(spark, src))
 

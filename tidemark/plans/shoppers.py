@@ -8,7 +8,7 @@ so arrival order never overrides the source's log order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import FROM_START, MICROS_PER_SECOND, commit_of, epoch_micros
@@ -46,6 +46,19 @@ def change_rows(snapshot: DataFrame, cdc: DataFrame) -> DataFrame:
     return snap.unionByName(dec)
 
 
+def folded_history(rows: DataFrame, cut: Column) -> DataFrame:
+    """Change rows with all that arrived up to ``cut`` (microseconds) folded into one row per id.
+
+    The visible row is the one with the greatest ``seq`` so far, so at every instant from the cut
+    on, the folded history gives the same rows. The folded row has no arrival, like those of the
+    snapshot; a delete stays one, as an older record that arrives later must not revive the id.
+    """
+    old = F.col("arrived_at").isNull() | F.coalesce(epoch_micros("arrived_at") <= cut, F.lit(False))
+    fields = ["seq", *[c for c in rows.columns if c not in ("id", "seq", "arrived_at")]]
+    last = rows.where(old).groupBy("id").agg(F.max(F.struct(*fields)).alias("__last")).select("id", "__last.*")
+    return last.withColumn("arrived_at", F.lit(None).cast("timestamp")).select(*rows.columns).unionByName(rows.where(~old))
+
+
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source_dir, "shopper_snapshot"), read_table(spark, source_dir, "shopper_cdc")
 

@@ -9,42 +9,38 @@ Each job is a thin ``writeStream`` around the batch functions of :mod:`tidemark.
 * :func:`load_shopper_snapshot` and :func:`sync_shopper_changes` keep the keyed shopper table
   equal to its source: snapshot rows first, then decoded change records per commit, with
   malformed records quarantined.
-* :func:`run_country_sales` is the flagship: each commit adds its shopper changes to the
-  job's own shopper history and looks up its orders there; orders whose shopper has not
-  arrived wait (carried from commit to commit) until they match or their deadline passes.
-  Matched sales are written as summing delta rows per commit, every second commit publishes
-  the net change, and expired history is folded into a base.
+* :func:`lookup_orders_stream` joins each order to its shopper's row as of the order's time.
 * :func:`follow_changelog` is a named reader: it folds the changelog into the report's view.
 
-Every ``foreachBatch`` writes with :func:`tidemark.streaming.commits.write_commit`, so a batch
-replayed after a failure replaces its own output and nothing is counted twice.
+The per-country sales are a stream of their own, in :mod:`tidemark.streaming.country_sales`.
+
+Every ``foreachBatch`` writes with :func:`tidemark.streaming.commits.write_commit` or as a numbered
+commit of a :class:`~tidemark.streaming.shared_table.SharedTable`, so a batch replayed after a
+failure replaces its own output, or finds it done, and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import FROM_START, MICROS_PER_SECOND, epoch_micros
-from tidemark.operators.changelog import diff_rows, last_row_per_key
-from tidemark.operators.summing import summing_state
+from tidemark.operators.changelog import last_row_per_key
 from tidemark.operators.versions import change_points
-from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, asof_matches, lookup_points, split_lookup
-from tidemark.plans.shoppers import BUCKET_SECONDS, COLUMNS, VALUES
+from tidemark.plans.orders import ORDER_COLUMNS, asof_matches, lookup_points
+from tidemark.plans.shoppers import BUCKET_SECONDS, COLUMNS, VALUES, folded_history
 from tidemark.sources.cdc import classify_records, decode_classified, snapshot_changes
-from tidemark.plans.sales_table import fold_through
-from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
-from tidemark.streaming.commits import COMMIT, read_commits, write_commit
+from tidemark.sources.tables import ORDER_FEED
+from tidemark.streaming.commits import COMMIT, read_commit, read_commits, write_commit
+from tidemark.streaming.shared_table import SharedTable
 
 EVERY_TEN_SECONDS = {"processingTime": "10 seconds"}
 EVERY_TWO_SECONDS = {"processingTime": "2 seconds"}
 
 # Rows of the keyed shopper table as the sync writes them: change rows with their record's
-# position and arrival. Snapshot rows have no position or arrival and commit -1.
+# position and arrival. Snapshot rows have no position or arrival, nor has what is folded.
 SHOPPER_ROWS = T.StructType(
     [
         T.StructField("pos", T.LongType()),
@@ -58,7 +54,6 @@ SHOPPER_ROWS = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-SNAPSHOT_COMMIT = -1
 
 REJECTS = T.StructType(
     [
@@ -69,12 +64,6 @@ REJECTS = T.StructType(
     ]
 )
 
-# Per flagship commit: the latest instant seen in either input, and the latest shopper
-# arrival seen (the shopper watermark).
-PROGRESS = T.StructType(
-    [T.StructField("end_time", T.TimestampType()), T.StructField("shopper_watermark", T.TimestampType())]
-)
-
 # Orders joined to their shopper's row, as of their time (and with the instant of the match
 # when the lookup waits).
 ASOF_MATCHED = T.StructType(
@@ -97,21 +86,9 @@ CHANGELOG = T.StructType(
     ]
 )
 
-# Per-country totals published at a changelog point.
-STATE = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("total", T.LongType()),
-        T.StructField("orders_count", T.LongType()),
-    ]
-)
 
-# Stride of the sales table's seq per commit. A commit writes at most one row per country; the
-# stride leaves room for more rows than fit in one commit, and for 2**27 commits in a bigint.
-SEQ_STRIDE = 1 << 36
-
-
-def _start(writer, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:
+def start(writer, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:
+    """Start a stream with its checkpoint, trigger and name."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
@@ -126,7 +103,7 @@ def ingest_orders(
 ) -> StreamingQuery:
     """Append every order row, repeats and NULLs included, to the keyless order table."""
     writer = orders.select(*ORDER_COLUMNS).writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start(writer, checkpoint, trigger, None)
 
 
 # Word count.
@@ -139,7 +116,7 @@ def count_words(words: DataFrame, table_path: str, checkpoint: str, trigger: dic
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_commit(batch.select("word", "cnt"), table_path, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger, None)
+    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger, None)
 
 
 WORD_UPSERTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -155,22 +132,23 @@ def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
 # Shopper sync.
 
 
-def load_shopper_snapshot(snapshot: DataFrame, table_path: str) -> None:
-    """First phase of the sync: the source table's rows as inserts, before any change."""
-    rows = snapshot_changes(snapshot).select(
-        F.lit(None).cast("bigint").alias("pos"),
-        "seq",
-        "row_kind",
-        *COLUMNS,
-        F.lit(None).cast("timestamp").alias("arrived_at"),
-        "batch_id",
+def shopper_table(spark: SparkSession, path: str) -> SharedTable:
+    """The keyed shopper table at ``path``: written by the sync, folded by upkeep, read by lookups."""
+    return SharedTable(spark, path, SHOPPER_ROWS)
+
+
+def load_shopper_snapshot(snapshot: DataFrame, table: SharedTable) -> None:
+    """First phase of the sync: the source table's rows as inserts, before any change. Loading
+    them again, as after a restart, changes nothing."""
+    rows = snapshot_changes(snapshot).withColumns(
+        {"pos": F.lit(None).cast("bigint"), "arrived_at": F.lit(None).cast("timestamp")}
     )
-    write_commit(rows, table_path, SNAPSHOT_COMMIT)
+    table.append(rows, "snapshot", 0)
 
 
 def sync_shopper_changes(
     records: DataFrame,
-    table_path: str,
+    table: SharedTable,
     rejects_path: str,
     checkpoint: str,
     trigger: dict = EVERY_TEN_SECONDS,
@@ -180,373 +158,56 @@ def sync_shopper_changes(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
-        write_commit(decode_classified(classified).select(*SHOPPER_ROWS.fieldNames()), table_path, batch_id)
         write_commit(
             classified.where(F.col("reason").isNotNull()).select(*REJECTS.fieldNames()), rejects_path, batch_id
         )
+        table.append(decode_classified(classified), "changes", batch_id)
         classified.unpersist()
 
-    return _start(records.writeStream.foreachBatch(apply), checkpoint, trigger, None)
+    return start(records.writeStream.foreachBatch(apply), checkpoint, trigger, None)
+
 
+def fold_shopper_table(table: SharedTable, cut_micros: int) -> bool:
+    """Fold the history up to an instant into one row per shopper. Lookups of orders processed
+    since then find the same rows as before, also streams that run meanwhile."""
+    return table.fold(lambda rows: folded_history(rows.dropDuplicates(["id", "seq"]), F.lit(cut_micros)))
 
-def read_shopper_rows(spark: SparkSession, table_path: str) -> DataFrame:
+
+def read_shopper_rows(table: SharedTable) -> DataFrame:
     """The shopper table's change rows with ``at``, the instant each became visible.
 
     A record delivered in two commits is stored twice; its copies share ``(id, seq)`` and
     fold as one.
     """
-    rows = read_commits(spark, table_path, SHOPPER_ROWS)
-    at = F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint"))
-    return rows.withColumn("at", at)
+    return table.read().withColumn("at", F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint")))
 
 
 def read_shopper_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return read_commits(spark, rejects_path, REJECTS).drop(COMMIT).dropDuplicates(["pos"])
 
 
-def shopper_changelog(spark: SparkSession, table_path: str) -> DataFrame:
+def shopper_changelog(table: SharedTable) -> DataFrame:
     """The sync's input changelog: its change rows unreduced, copies of a record once."""
-    rows = read_commits(spark, table_path, SHOPPER_ROWS).dropDuplicates(["id", "seq"])
+    rows = table.read().dropDuplicates(["id", "seq"])
     return rows.select("batch_id", "seq", "row_kind", *COLUMNS)
 
 
-# Flagship.
-
-
-@dataclass(frozen=True)
-class SalesTables:
-    """Locations the flagship writes: its shopper history, the summing sales table (its full
-    delta log and each commit's retained view), its changelog and the states it published,
-    the rejects, the expired orders, the orders still waiting and its progress."""
-
-    root: str
-
-    @property
-    def shoppers(self) -> str:
-        return f"{self.root}/shoppers"
-
-    @property
-    def shopper_rejects(self) -> str:
-        return f"{self.root}/shopper_rejects"
-
-    @property
-    def sales(self) -> str:
-        return f"{self.root}/country_sales"
-
-    @property
-    def changelog(self) -> str:
-        return f"{self.root}/country_sales_changelog"
-
-    @property
-    def retained(self) -> str:
-        return f"{self.root}/country_sales_retained"
-
-    @property
-    def published(self) -> str:
-        return f"{self.root}/country_sales_published"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/country_sales_rejects"
-
-    @property
-    def expired(self) -> str:
-        return f"{self.root}/orders_expired"
-
-    @property
-    def pending(self) -> str:
-        return f"{self.root}/orders_pending"
-
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/progress"
-
-    @property
-    def flushed(self) -> SalesTables:
-        """What :func:`flush_country_sales` decided, apart from the stream's own commits."""
-        return SalesTables(f"{self.root}/end_of_input")
-
-
-def _previous(spark: SparkSession, path: str, schema: T.StructType, commit_id: int) -> DataFrame:
-    return read_commits(spark, path, schema).where(F.col(COMMIT) == commit_id).drop(COMMIT)
-
-
-def changes_since(previous: DataFrame, current: DataFrame, point: int) -> DataFrame:
-    """Changelog rows at ``point`` turning the published state ``previous`` into ``current``
-    (both one row per country)."""
-    vals = ["total", "orders_count"]
-    j = current.select("country", F.struct(*vals).alias("c")).join(
-        previous.select("country", F.struct(*vals).alias("p")), "country", "full_outer"
-    )
-    rows = j.select(F.lit(point).cast("bigint").alias("batch_id"), "country", F.inline(diff_rows(F.col("p"), F.col("c"), vals)))
-    return rows.select(*CHANGELOG.fieldNames())
-
-
-def publish_and_retain(
-    spark: SparkSession, out: SalesTables, n: int, every: int, ttl_seconds: int, min_keep: int, max_keep: int
-) -> None:
-    """Last steps of flagship commit ``n``: publish the changelog when ``n`` is a publication
-    point, then expire history.
-
-    The table's live view is the previous commit's retained rows plus this commit's deltas.
-    At a publication point its state is compared with the state published at the previous
-    point (kept, one row per country), so publishing never needs expired history. Retention
-    then folds the expired commits of the view into a base (see
-    :func:`tidemark.plans.sales_table.retained_rows`) and keeps the result as this commit's
-    view, so the work per commit is bounded by the retained history, not the whole table.
-    """
-    view = _previous(spark, out.retained, COUNTRY_SALES_LOG, n - 1).unionByName(
-        _previous(spark, out.sales, COUNTRY_SALES_LOG, n)
-    )
-    if (n + 1) % every == 0:
-        state = summing_state(view).persist()
-        previous = _previous(spark, out.published, STATE, n - every)
-        write_commit(changes_since(previous, state, n), out.changelog, n)
-        write_commit(state, out.published, n)
-        state.unpersist()
-    # The view holds at most max_keep + 2 commits (a base, the kept commits and this one), so
-    # its commit list is a handful of rows; the policy is applied to it directly.
-    commits = (
-        view.groupBy("batch_id")
-        .agg(F.max("batch_ts").alias("ts"), F.min("seq").alias("first_seq"))
-        .orderBy(F.col("batch_id").desc())
-        .collect()
-    )
-    expired = expired_commits([(c.batch_id, c.ts) for c in commits], ttl_seconds, min_keep, max_keep)
-    if expired:
-        m = max(expired)
-        m_ts = next(c.ts for c in commits if c.batch_id == m)
-        first_seq = min(c.first_seq for c in commits)
-        view = fold_through(view, F.lit(m).cast("bigint"), F.lit(m_ts).cast("timestamp"), F.lit(first_seq).cast("bigint"))
-    write_commit(view, out.retained, n)
-
-
-def expired_commits(commits_newest_first: list, ttl_seconds: int, min_keep: int, max_keep: int) -> list[int]:
-    """Commit ids a retention policy expires, given ``(batch_id, ts)`` newest first: rank
-    above ``max_keep``, or above ``min_keep`` and older than ``ttl_seconds`` than the newest."""
-    if not commits_newest_first:
-        return []
-    now = commits_newest_first[0][1]
-    return [
-        b
-        for rank, (b, ts) in enumerate(commits_newest_first, start=1)
-        if rank > max_keep or (rank > min_keep and (now - ts).total_seconds() > ttl_seconds)
-    ]
-
-
-def run_country_sales(
-    orders: DataFrame,
-    records: DataFrame,
-    out: SalesTables,
-    checkpoint: str,
-    trigger: dict = EVERY_TEN_SECONDS,
-    wait_seconds: int = WAIT_SECONDS,
-    every: int = 2,
-    shopper_lateness_seconds: int = 0,
-    retain_seconds: int = 60,
-    min_versions: int = 1,
-    max_versions: int = 5,
-) -> StreamingQuery:
-    """The flagship: per-country sales from the order stream, each order matched once.
-
-    ``records`` is the shopper change stream, unioned with the orders into one query: each
-    commit decodes its change records into the job's own shopper history (after the snapshot
-    loaded with :func:`load_shopper_snapshot` into ``out.shoppers``), so the history the
-    orders meet is never behind the job's own progress, and a late shopper row triggers a
-    commit even when no order arrives.
-
-    The shopper watermark ``W`` is the latest arrival seen, less ``shopper_lateness_seconds``
-    when change files may be delivered out of arrival order. An order is decided only when the
-    history covers what the decision needs: a match when its processing time is at or before
-    ``W``; expiry (no shopper row within the wait) when its deadline is at or before ``W``
-    and before the end of the input seen. Undecided orders wait, carried from commit to
-    commit. Matched sales are written as summing delta rows, every ``every``-th commit
-    publishes the net change, history older than ``retain_seconds`` is folded away (keeping
-    ``min_versions`` to ``max_versions`` commits), and rejects (NULL country) and expired
-    orders are kept.
-    """
-    tagged = (
-        orders.select(*ORDER_COLUMNS, F.col("proc_time").alias("__ts"), F.lit(True).alias("__order"))
-        .unionByName(
-            records.select("pos", "arrived_at", "payload", F.col("arrived_at").alias("__ts"), F.lit(False).alias("__order")),
-            allowMissingColumns=True,
-        )
-        .withColumn("__batch_ts", F.current_timestamp())
-    )
-
-    def step(batch: DataFrame, n: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        classified = classify_records(batch.where(~F.col("__order")).select("pos", "arrived_at", "payload")).persist()
-        write_commit(decode_classified(classified).select(*SHOPPER_ROWS.fieldNames()), out.shoppers, n)
-        write_commit(classified.where(F.col("reason").isNotNull()).select(*REJECTS.fieldNames()), out.shopper_rejects, n)
-        prev = _previous(spark, out.progress, PROGRESS, n - 1)
-        end = F.greatest(batch.select(F.max("__ts")).scalar(), prev.select(F.max("end_time")).scalar())
-        seen = batch.where(~F.col("__order")).select(
-            F.max("arrived_at") - F.make_interval(secs=F.lit(shopper_lateness_seconds))
-        ).scalar()
-        watermark = F.greatest(seen, prev.select(F.max("shopper_watermark")).scalar())
-        new_orders = batch.where(F.col("__order")).select(*ORDER_COLUMNS)
-        decide_orders(spark, out, n, new_orders, end, watermark, batch.select(F.max("__batch_ts")).scalar(), wait_seconds)
-        publish_and_retain(spark, out, n, every, retain_seconds, min_versions, max_versions)
-        write_commit(spark.range(1).select(end.alias("end_time"), watermark.alias("shopper_watermark")), out.progress, n)
-        classified.unpersist()
-        batch.unpersist()
-
-    return _start(tagged.writeStream.foreachBatch(step), checkpoint, trigger, "country_sales")
-
-
-def decide_orders(
-    spark: SparkSession,
-    out: SalesTables,
-    n: int,
-    new_orders: DataFrame,
-    end: Column,
-    watermark: Column | None,
-    batch_ts: Column,
-    wait_seconds: int = WAIT_SECONDS,
-    into: SalesTables | None = None,
-) -> None:
-    """Commit ``n`` of the flagship's outcome for the new orders and those still waiting.
-
-    ``watermark`` None means the input has ended: every order is decided. The outcome is
-    written to the tables of ``into``, by default ``out``'s own.
-    """
-    into = into or out
-    candidates = new_orders.unionByName(_previous(spark, out.pending, ORDER_FEED, n - 1)).persist()
-    history = read_commits(spark, out.shoppers, SHOPPER_ROWS).where(F.col(COMMIT) <= n)
-    # Per shopper, the history left is the rows since the oldest order in flight (plus one base
-    # row), so plain per-key windows suffice for it. The orders of one shopper have no such
-    # bound: their scan is split by time.
-    shoppers = relevant_history(history, candidates)
-    points = lookup_points(change_points(shoppers, "id", "at", VALUES, None), None, checkpoint=False)
-    outcome = split_lookup(candidates, points, end, wait_seconds)
-    if watermark is not None:
-        # No shopper change seen yet (NULL watermark) decides nothing: those orders wait.
-        w = F.unix_micros(watermark)
-        known = F.coalesce(epoch_micros("proc_time") <= w, F.lit(False))
-        deadline_known = F.coalesce(epoch_micros("proc_time") + F.lit(wait_seconds * MICROS_PER_SECOND) <= w, F.lit(False))
-        outcome = outcome.withColumn("matched", F.col("matched") & known).withColumn(
-            "expired", F.col("expired") & (F.col("customer_id").isNull() | deadline_known)
-        )
-    outcome = outcome.persist()
-    matched = outcome.where(F.col("matched"))
-    per_country = (
-        matched.where(F.col("country").isNotNull())
-        .groupBy("country")
-        .agg(F.sum("total").cast("bigint").alias("total"), F.count(F.lit(1)).alias("orders_count"))
-    )
-    number = F.row_number().over(Window.orderBy("country"))
-    deltas = per_country.select(
-        (F.lit(n * SEQ_STRIDE) + number).cast("bigint").alias("seq"),
-        F.lit(n).cast("bigint").alias("batch_id"),
-        batch_ts.alias("batch_ts"),
-        F.lit("+I").alias("row_kind"),
-        "country",
-        "total",
-        "orders_count",
-    )
-    write_commit(deltas, into.sales, n)
-    write_commit(matched.where(F.col("country").isNull()).select(*MATCHED.fieldNames()), into.rejects, n)
-    write_commit(outcome.where(F.col("expired")).select(*ORDER_COLUMNS), into.expired, n)
-    write_commit(outcome.where(~F.col("matched") & ~F.col("expired")).select(*ORDER_COLUMNS), into.pending, n)
-    outcome.unpersist()
-    points.unpersist()
-    candidates.unpersist()
-
-
-def relevant_history(history: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The shopper rows a commit's lookups need, with ``at``.
-
-    Only shoppers named by the orders being looked up matter, and none of those orders is
-    older than the oldest of them, ``t0``. Since the visible row is the running maximum by
-    ``seq``, a shopper's rows that arrived by ``t0`` act exactly like their winner alone,
-    placed before everything; later rows are kept as they are. So per-commit work follows the
-    orders in flight and the recent changes, not the whole history.
-    """
-    at = F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint"))
-    ids = candidates.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
-    oldest = candidates.select(F.min(epoch_micros("proc_time"))).first()[0]
-    t0 = F.lit(oldest).cast("bigint")
-    rows = history.withColumn("at", at).join(ids, "id", "left_semi")
-    fields = ["seq", "row_kind", *VALUES]
-    base = (
-        rows.where(F.col("at") <= t0)
-        .groupBy("id")
-        .agg(F.max(F.struct(*fields)).alias("__w"))
-        .select("id", *[F.col(f"__w.{f}").alias(f) for f in fields], F.lit(FROM_START).cast("bigint").alias("at"))
-    )
-    recent = rows.where(F.col("at") > t0).select("id", *fields, "at")
-    return base.unionByName(recent)
-
-
-def flush_country_sales(spark: SparkSession, out: SalesTables, wait_seconds: int = WAIT_SECONDS) -> None:
-    """End of input for a bounded run: decide every order still waiting.
-
-    The outcome is kept apart from the stream's commits, under the id that follows the last
-    one. It counts until the stream finishes another commit, which decides the waiting orders
-    by the live rules again.
-    """
-    progress = read_commits(spark, out.progress, PROGRESS)
-    last = progress.select(F.max(COMMIT)).first()[0]
-    if last is None:
-        return
-    end = progress.where(F.col(COMMIT) == last).select(F.max("end_time")).scalar()
-    none = spark.createDataFrame([], ORDER_FEED)
-    decide_orders(spark, out, last + 1, none, end, None, F.current_timestamp(), wait_seconds, out.flushed)
-
-
-def last_commit(spark: SparkSession, out: SalesTables) -> Column:
-    """The flagship's last finished commit: its progress is written after everything else."""
-    return read_commits(spark, out.progress, PROGRESS).select(F.max(COMMIT)).scalar()
-
-
-def read_outcome(spark: SparkSession, out: SalesTables, table: str, schema: T.StructType) -> DataFrame:
-    """All rows of the flagship's ``table`` (``sales``, ``rejects`` or ``expired``): those of
-    finished commits, and of the end-of-input flush if no commit followed it."""
-    last = last_commit(spark, out)
-    done = read_commits(spark, getattr(out, table), schema).where(F.col(COMMIT) <= last)
-    flushed = read_commits(spark, getattr(out.flushed, table), schema).where(F.col(COMMIT) == last + 1)
-    return done.unionByName(flushed).drop(COMMIT)
-
-
-def read_waiting(spark: SparkSession, out: SalesTables) -> DataFrame:
-    """Orders that the end-of-input flush left undecided: their wait outlasts the input."""
-    flushed = read_commits(spark, out.flushed.pending, ORDER_FEED)
-    return flushed.where(F.col(COMMIT) == last_commit(spark, out) + 1).drop(COMMIT)
-
-
-def read_sales_log(spark: SparkSession, out: SalesTables) -> DataFrame:
-    """Every delta row the flagship wrote, all commits (its full, append-only log)."""
-    return read_outcome(spark, out, "sales", COUNTRY_SALES_LOG)
-
-
-def read_sales_table(spark: SparkSession, out: SalesTables) -> DataFrame:
-    """The sales table as readers see it: the retained rows of the last finished commit, and
-    those of the end-of-input flush if no commit followed it."""
-    last = last_commit(spark, out)
-    retained = read_commits(spark, out.retained, COUNTRY_SALES_LOG).where(F.col(COMMIT) == last)
-    flushed = read_commits(spark, out.flushed.sales, COUNTRY_SALES_LOG).where(F.col(COMMIT) == last + 1)
-    return retained.unionByName(flushed).drop(COMMIT)
-
-
 # Order lookup as a stream.
 
 
 def lookup_orders_stream(
-    orders: DataFrame, shopper_table: str, out_path: str, checkpoint: str, trigger: dict = EVERY_TEN_SECONDS
+    orders: DataFrame, shopper_table: SharedTable, out_path: str, checkpoint: str, trigger: dict = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
     """Join each streamed order to its shopper's row as visible at its processing time; the
     shopper table is re-read at every commit, and emitted rows never change."""
 
     def step(batch: DataFrame, n: int) -> None:
-        spark = batch.sparkSession
         points = lookup_points(
-            change_points(read_shopper_rows(spark, shopper_table), "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND)
+            change_points(read_shopper_rows(shopper_table), "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND)
         )
         write_commit(asof_matches(batch.select(*ORDER_COLUMNS), points), out_path, n)
 
-    return _start(orders.writeStream.foreachBatch(step), checkpoint, trigger, None)
+    return start(orders.writeStream.foreachBatch(step), checkpoint, trigger, None)
 
 
 # Named changelog reader.
@@ -572,12 +233,12 @@ def follow_changelog(
 
     def fold(batch: DataFrame, n: int) -> None:
         spark = batch.sparkSession
-        prev = _previous(spark, view_path, VIEW, n - 1)
+        prev = read_commit(spark, view_path, VIEW, n - 1)
         both = prev.unionByName(batch.select(*VIEW.fieldNames()))
         with_batch = last_row_per_key(both, "country", ["total", "orders_count", "batch_id"])
         write_commit(with_batch.select(*VIEW.fieldNames()), view_path, n)
 
-    return _start(changelog.writeStream.foreachBatch(fold), checkpoint, trigger, None)
+    return start(changelog.writeStream.foreachBatch(fold), checkpoint, trigger, None)
 
 
 def read_view(spark: SparkSession, view_path: str) -> DataFrame:

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.operators.keyed import distinct_keys
 from tidemark.operators.summing import summing_state
 from tidemark.plans.entries import COLUMNS as SHOPPER_COLUMNS
 from tidemark.plans.sales_table import periodic_changelog, sorted_report
 from tidemark.plans.shoppers import current_shoppers_from, lookup_changelog_from
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import ORDER_FEED, read_table, stream_table
-from tidemark.streaming import live
+from tidemark.streaming import country_sales, live
 from tidemark.streaming.commits import COMMIT, read_commits, write_commit
+from tidemark.streaming.shared_table import SharedTable
 
 ONCE = {"availableNow": True}
 
@@ -35,9 +37,9 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def sync_shoppers(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> tuple[str, str]:
-    """Run the shopper sync once over the folder; returns (table path, rejects path)."""
-    table, rejects = f"{work}/shoppers", f"{work}/shopper_rejects"
+def sync_shoppers(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> tuple[SharedTable, str]:
+    """Run the shopper sync once over the folder; returns (table, rejects path)."""
+    table, rejects = live.shopper_table(spark, f"{work}/shoppers"), f"{work}/shopper_rejects"
     live.load_shopper_snapshot(read_table(spark, source_dir, "shopper_snapshot"), table)
     q = live.sync_shopper_changes(
         _stream(spark, source_dir, "shopper_cdc", max_files), table, rejects, f"{work}/_checkpoints/sync", ONCE
@@ -63,7 +65,7 @@ def word_count_running(spark: SparkSession, source_dir: str) -> DataFrame:
 def shopper_cdc_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the shopper sync (snapshot, then the change stream) and read the keyed table."""
     table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_cdc_sync"))
-    return current_shoppers_from(live.read_shopper_rows(spark, table))
+    return current_shoppers_from(live.read_shopper_rows(table))
 
 
 def shopper_table_compact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,25 +73,25 @@ def shopper_table_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     at a new location (few files), and read it back."""
     work = new_work_dir(spark, "shopper_table_compact")
     table, _ = sync_shoppers(spark, source_dir, work)
-    current_shoppers_from(live.read_shopper_rows(spark, table)).hint("rebalance").write.parquet(f"{work}/compacted")
+    current_shoppers_from(live.read_shopper_rows(table)).hint("rebalance").write.parquet(f"{work}/compacted")
     return spark.read.parquet(f"{work}/compacted").select(*SHOPPER_COLUMNS)
 
 
 def shopper_cdc_sync_lookup_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the sync and derive its lookup changelog per arrival commit from the table."""
     table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_cdc_sync_lookup_changelog"))
-    return lookup_changelog_from(live.read_shopper_rows(spark, table))
+    return lookup_changelog_from(live.read_shopper_rows(table))
 
 
 def run_flagship(
     spark: SparkSession, source_dir: str, work: str, max_files: int | None = None, **options
-) -> live.SalesTables:
+) -> country_sales.SalesTables:
     """Run the flagship over the order and shopper change streams, then flush the orders
     still waiting at the end of the input. ``options`` go to
-    :func:`tidemark.streaming.live.run_country_sales`."""
-    out = live.SalesTables(f"{work}/sales")
+    :func:`tidemark.streaming.country_sales.run_country_sales`."""
+    out = country_sales.SalesTables(spark, f"{work}/sales")
     live.load_shopper_snapshot(read_table(spark, source_dir, "shopper_snapshot"), out.shoppers)
-    q = live.run_country_sales(
+    q = country_sales.run_country_sales(
         _stream(spark, source_dir, "order_feed", max_files),
         _stream(spark, source_dir, "shopper_cdc", max_files),
         out,
@@ -98,14 +100,41 @@ def run_flagship(
         **options,
     )
     _finish(q)
-    live.flush_country_sales(spark, out)
+    country_sales.flush_country_sales(out)
     return out
 
 
 def country_sales_live(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship, streamed: per-country sales folded from the summing table the job wrote."""
-    out = run_flagship(spark, source_dir, new_work_dir(spark, "country_sales_live"))
-    return summing_state(live.read_sales_table(spark, out))
+    return summing_state(run_flagship(spark, source_dir, new_work_dir(spark, "country_sales_live")).sales.read())
+
+
+def country_sales_stream_commits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the flagship adds to its sales table in each 10-second commit, nothing folded away."""
+    out = run_flagship(spark, source_dir, new_work_dir(spark, "country_sales_stream_commits"), retain=False)
+    return country_sales.sales_rows(out.sales.read())
+
+
+def country_sales_retained_live(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship's sales table as its retention leaves it: a base, and the newest commits."""
+    out = run_flagship(spark, source_dir, new_work_dir(spark, "country_sales_retained_live"))
+    return country_sales.sales_rows(country_sales.retained(out.sales.read()))
+
+
+def country_report_from_feeds(spark: SparkSession, source_dir: str, consumer_id: str = "report-console") -> DataFrame:
+    """The whole pipeline: sales per country from the feeds, their countries aligned with those
+    of current shoppers, and the report of a named reader that follows what was published."""
+    work = new_work_dir(spark, "country_report_from_feeds")
+    out = run_flagship(spark, source_dir, work)
+    countries = distinct_keys(current_shoppers_from(live.read_shopper_rows(out.shoppers)), ["country"])
+    country_sales.merge_countries(out, countries)
+    return _report(spark, country_sales.stream_changelog(out), f"{work}/readers/{consumer_id}")
+
+
+def _report(spark: SparkSession, changelog: DataFrame, reader: str) -> DataFrame:
+    """Let a reader, whose view and position lie below ``reader``, follow a changelog; show its view."""
+    _finish(live.follow_changelog(changelog, f"{reader}/view", f"{reader}/_checkpoint", ONCE))
+    return sorted_report(live.read_view(spark, f"{reader}/view").drop("batch_id"))
 
 
 def orders_lookup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +155,4 @@ def country_report_live(spark: SparkSession, source_dir: str, consumer_id: str =
     stream = spark.readStream.schema(T.StructType([*live.CHANGELOG.fields, T.StructField(COMMIT, T.LongType())])).parquet(
         changelog_path
     )
-    view_path = f"{work}/readers/{consumer_id}/view"
-    _finish(live.follow_changelog(stream, view_path, f"{work}/readers/{consumer_id}/_checkpoint", ONCE))
-    return sorted_report(live.read_view(spark, view_path).drop("batch_id"))
-
+    return _report(spark, stream, f"{work}/readers/{consumer_id}")
