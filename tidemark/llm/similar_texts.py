@@ -40,7 +40,7 @@ from tidemark.llm.common import free_worker, read_table, stored
 
 WINDOW_WORDS = 5
 LEAST_PERCENT = 80
-COUNT_BITS = 20
+COUNT_BITS = 24
 COUNT_SLICES = 64
 #: Tasks whose counts are added up together first.
 COUNTED_TASKS = 256
@@ -120,13 +120,15 @@ def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_
 
 
 def packed_counts(counts: np.ndarray) -> bytes:
-    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+    """The counts in as few bytes each as the largest needs, and then compressed."""
+    kind = np.min_scalar_type(counts.max())
+    return kind.char.encode() + zlib.compress(counts.astype(kind).tobytes(), 1)
 
 
 def added_counts(packed: Iterable[bytes]) -> np.ndarray:
-    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICES, np.int64)
+    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICES, np.uint64)
     for part in packed:
-        total += np.frombuffer(zlib.decompress(part), np.int64)
+        total += np.frombuffer(zlib.decompress(part[1:]), part[:1].decode())
     return total
 
 
@@ -158,19 +160,22 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, layout)
 
 
-def _levels(profiles: DataFrame) -> np.ndarray:
+def _levels(profiles: DataFrame, total: int) -> np.ndarray:
     """How frequent the tokens of every cell are, relative to the mean of all cells."""
+    mean = total / (1 << COUNT_BITS)
 
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"slice": [key[0]], "counts": [packed_counts(added_counts(rows["counts"]))]})
 
+    def level(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        levels = MEAN_LEVEL + np.round(np.log2((added_counts(rows["counts"]) + 4.0) / (mean + 4)))
+        return pd.DataFrame({"slice": [key[0]], "levels": [np.clip(levels, 0, 255).astype(np.uint8).tobytes()]})
+
     group = F.floor(F.col("task") / COUNTED_TASKS).alias("group")
     some = profiles.where("slice is not null").groupBy("slice", group).applyInPandas(add, "slice int, counts binary")
-    slices = some.groupBy("slice").applyInPandas(add, "slice int, counts binary")
-    # A table of fixed size: COUNT_SLICES rows.
-    rows = sorted(slices.collect(), key=lambda r: r["slice"])
-    counts = np.concatenate([added_counts([r["counts"]]) for r in rows] or [np.zeros(1 << COUNT_BITS)])
-    return np.clip(MEAN_LEVEL + np.round(np.log2((counts + 4) / (counts.mean() + 4))), 0, 255).astype(np.uint8)
+    # A table of fixed size: COUNT_SLICES rows, a byte for each cell.
+    rows = sorted(some.groupBy("slice").applyInPandas(level, "slice int, levels binary").collect())
+    return np.frombuffer(b"".join(r["levels"] for r in rows), np.uint8) if rows else np.zeros(1 << COUNT_BITS, np.uint8)
 
 
 def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> DataFrame:
@@ -302,7 +307,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    entries = stored(_entries(docs, _levels(profiles), total, percent), "entries")
+    entries = stored(_entries(docs, _levels(profiles, total), total, percent), "entries")
 
     @F.pandas_udf("node long, size long, outline binary, parity array<long>, tokens binary")
     def described(text: pd.Series) -> pd.DataFrame:
