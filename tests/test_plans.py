@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 
+from conftest import data_root
 from tidemark.plans import entries, order_feed, orders, sales, sales_table, shoppers, words
 
 JOBS = [
@@ -15,7 +17,7 @@ JOBS = [
     shoppers.current_shoppers, shoppers.current_shoppers_as_of, shoppers.current_countries,
     shoppers.shopper_versions, shoppers.shopper_country_moves, shoppers.cdc_late_records,
     shoppers.cdc_duplicate_deliveries, shoppers.shopper_batch_stats, shoppers.shopper_changelog_input,
-    shoppers.shopper_cdc_sync_lookup_changelog,
+    shoppers.shopper_cdc_sync_lookup_changelog, shoppers.shopper_log_breaks, orders.orders_matched_after_wait,
     orders.orders_asof_backfill, orders.orders_lookup_retry, orders.orders_lookup_expired,
     orders.orders_lookup_pending, orders.orders_unknown_shoppers, orders.order_feed_batch_stats,
     sales.country_sales_live, sales.country_sales_live_changelog, sales.country_sales_backfill,
@@ -30,6 +32,9 @@ JOBS = [
     entries.shopper_entries_db_upsert, entries.shopper_entries_rejects,
 ]
 
+# Plans do not depend on the data, so the smallest tables do.
+SOURCE = os.path.join(data_root(), "sf0.001")
+
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct"]
 
 
@@ -41,17 +46,13 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_plan_has_no_udf_or_nested_loop(spark, src, job):
-    if not src.endswith("sf0.001"):
-        pytest.skip("plans do not depend on the data set")
-    plan = _plan(job(spark, src))
+def test_plan_has_no_udf_or_nested_loop(spark, job):
+    plan = _plan(job(spark, SOURCE))
     for op in FORBIDDEN:
         assert op not in plan, f"{job.__name__} plans {op}"
 
 
-def test_order_scan_reads_only_needed_columns(spark, src):
-    if not src.endswith("sf0.001"):
-        pytest.skip("plans do not depend on the data set")
-    plan = _plan(orders.order_feed_batch_stats(spark, src))
+def test_order_scan_reads_only_needed_columns(spark):
+    plan = _plan(orders.order_feed_batch_stats(spark, SOURCE))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "order_feed" in line]
     assert scans and all("order_id" not in line.split("ReadSchema")[-1] for line in scans)

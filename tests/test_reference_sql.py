@@ -24,6 +24,7 @@ PAIRS = [
     (shoppers.cdc_duplicate_deliveries, shoppers.CDC_DUPLICATE_DELIVERIES_SQL),
     (shoppers.shopper_batch_stats, shoppers.SHOPPER_BATCH_STATS_SQL),
     (shoppers.shopper_changelog_input, shoppers.SHOPPER_CHANGELOG_INPUT_SQL),
+    (runs.shopper_sync_rejects_stream, shoppers.SHOPPER_CDC_REJECTS_SQL),
     (runs.shopper_cdc_sync, shoppers.CURRENT_SHOPPERS_SQL),
     (runs.shopper_table_compact, shoppers.CURRENT_SHOPPERS_SQL),
     (orders.orders_unknown_shoppers, orders.ORDERS_UNKNOWN_SHOPPERS_SQL),
@@ -37,6 +38,7 @@ PAIRS = [
     (sales_table.merge_changes, sales_table.MERGE_CHANGES_SQL),
     (sales_table.country_sales_reconcile_merge, sales_table.COUNTRY_SALES_RECONCILE_MERGE_SQL),
     (sales_table.consumer_resume_read, sales_table.CONSUMER_RESUME_READ_SQL),
+    (sales_table.consumer_positions_saved, sales_table.CONSUMER_POSITIONS_SAVED_SQL),
     (sales_table.consumer_lag, sales_table.CONSUMER_LAG_SQL),
     (sales_table.expire_country_sales_history, sales_table.EXPIRE_COUNTRY_SALES_HISTORY_SQL),
     (sales_table.expire_history_until_stable, sales_table.EXPIRE_HISTORY_UNTIL_STABLE_SQL),

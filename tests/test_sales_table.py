@@ -226,3 +226,36 @@ def test_retention(spark, src, log, positions):
 def test_compact(spark, src, log):
     got = st.country_sales_compact(spark, src)
     assert df_bag(got) == bag(as_rows(fold(_unique(log))), ["country", "total", "orders_count"])
+
+
+def test_a_merge_is_written_once(spark, src, tmp_path):
+    table = st.stored_sales_table(spark, src, str(tmp_path / "table"))
+    source = shoppers.current_countries(spark, src)
+    expected = st.merge_changes(spark, src).count()
+    before = table.read().count()
+    assert st.merge_into_sales_table(table, source) == expected
+    assert st.merge_into_sales_table(table, source) == 0
+    assert table.read().count() == before + expected
+
+
+def test_a_reader_goes_on_from_its_saved_position(spark, src, tmp_path):
+    log = st.read_table(spark, src, "country_sales_log")
+    positions = st.ReaderPositions(spark, str(tmp_path / "positions"))
+    positions.saved.adopt(os.path.join(src, "consumer_positions.parquet"))
+    columns = ["consumer_id", "table_name", "next_batch_id"]
+    start = df_bag(positions.current(), columns)
+    read = []
+
+    def fail(rows):
+        raise ConnectionError("the reader stops before its rows are safe")
+
+    with pytest.raises(ConnectionError):
+        st.catch_up(log, positions, fail)
+    assert df_bag(positions.current(), columns) == start
+    half = log.selectExpr("percentile(batch_id, 0.5)").first()[0]
+    for part in (log.where(f"batch_id <= {half}"), log, log):
+        st.catch_up(part, positions, lambda rows: read.append(df_bag(rows)))
+    # Nothing is skipped or read twice, and the last run had nothing to read.
+    want = st.resume_reads(log, st.read_table(spark, src, "consumer_positions"))
+    assert read[0] + read[1] == df_bag(want) and not read[2]
+    assert df_bag(positions.current(), columns) == df_bag(st.consumer_positions_saved(spark, src), columns)

@@ -147,6 +147,23 @@ def test_merge_into_the_table_that_the_flagship_writes(spark, src):
     assert sorted(merged) == [("+I", "Neverland", 0, 0), ("-D", stale, *before[stale])]
 
 
+def test_expired_orders_are_replayed_once(spark, src, split_dir):
+    out = runs.run_flagship(spark, split_dir, tempfile.mkdtemp(prefix="replayed-"), max_files=2)
+    points = orders.shopper_lookup_points(spark, src)
+    before = {r.country: (r.total, r.orders_count) for r in summing_state(out.sales.read()).collect()}
+    assert country_sales.replay_expired(out, points) > 0
+    assert country_sales.replay_expired(out, points) == 0
+    after = {r.country: (r.total, r.orders_count) for r in summing_state(out.sales.read()).collect()}
+    added = {r.country: (r.total, r.orders_count) for r in country_sales.replayed_sales(out).collect()}
+    # Together they are what the flagship gives if it never stops waiting.
+    end = 10**9
+    expired = orders.retry_matches(orders.orders_lookup_expired(spark, src), points, end)
+    assert added == {r.country: (r.total, r.orders_count) for r in sales.sum_by_country(expired).collect()}
+    for country, (total, count) in added.items():
+        old = before.get(country, (None, 0))
+        assert after[country] == (old[0] if total is None else total + (old[0] or 0), old[1] + count)
+
+
 def test_report_of_the_whole_pipeline(spark, src):
     found = {r.country: r for r in runs.country_report_from_feeds(spark, src).collect()}
     current = {r.country for r in shoppers.current_countries(spark, src).collect()}

@@ -83,6 +83,14 @@ def input_end(orders: DataFrame, cdc: DataFrame) -> Column:
     return F.greatest(orders.select(F.max("proc_time")).scalar(), cdc.select(F.max("arrived_at")).scalar())
 
 
+def orders_matched_after_wait(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose shopper was absent at first and appeared within the wait, and how long they
+    waited: what the retry window is worth."""
+    waited = F.unix_micros("matched_at") - epoch_micros("proc_time")
+    matched = orders_lookup_retry(spark, source_dir).withColumn("wait_us", waited).where(F.col("wait_us") > 0)
+    return matched.select(*ORDER_COLUMNS, "matched_at", "wait_us")
+
+
 def split_lookup(
     orders: DataFrame,
     points: DataFrame,

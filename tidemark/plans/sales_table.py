@@ -12,6 +12,8 @@ saved positions and expire old history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from tidemark.operators.retention import eligible_commits, expire_run
 from tidemark.operators.summing import commit_deltas, fold_commits, summing_state
 from tidemark.plans import shoppers
 from tidemark.plans.shoppers import current_countries
-from tidemark.sources.tables import read_table
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, table_path
+from tidemark.sources.tables import CONSUMER_POSITIONS, COUNTRY_SALES_LOG, read_table
+from tidemark.streaming.shared_table import SharedTable
 
 KEY = "country"
 VALUES = ["total", "orders_count"]
@@ -182,11 +185,28 @@ def reconcile(log: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
     return written, summing_state(log.select(*LOG_COLUMNS).unionByName(written))
 
 
+def stored_sales_table(spark: SparkSession, source_dir: str, work: str) -> SharedTable:
+    """The sales table as one that jobs may commit to: its rows stay where they are, and what is
+    added lies below ``work``."""
+    table = SharedTable(spark, work, COUNTRY_SALES_LOG)
+    table.adopt(table_path(source_dir, TABLE))
+    return table
+
+
+def merge_into_sales_table(table: SharedTable, source: DataFrame) -> int:
+    """Write the rows that align the table's countries with those of ``source``, as one commit.
+
+    Returns their number; a second merge finds nothing to write.
+    """
+    return table.append_from(lambda log, _: reconcile(log, source)[0], "country merge")
+
+
 def country_sales_reconcile_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Align the sales table's countries with current shoppers' countries; the merge's rows
-    are appended to the table as a new commit and the table is folded again."""
-    _, after = reconcile(_log(spark, source_dir), current_countries(spark, source_dir))
-    return after
+    are written to the table as a new commit, and its new state is read back."""
+    table = stored_sales_table(spark, source_dir, new_work_dir(spark, "country_sales_reconcile_merge"))
+    merge_into_sales_table(table, current_countries(spark, source_dir))
+    return summing_state(table.read())
 
 
 # Named readers.
@@ -218,9 +238,60 @@ def resume_reads(log: DataFrame, positions: DataFrame, table: str = TABLE) -> Da
     return joined.select("consumer_id", "seq", "batch_id", "row_kind", KEY, *VALUES)
 
 
+class ReaderPositions:
+    """Where each named reader goes on, kept on shared storage.
+
+    A position is saved as a commit of its own after its rows were read, so a reader that fails
+    in between starts again from the last saved one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.saved = SharedTable(spark, path, CONSUMER_POSITIONS)
+
+    def current(self) -> DataFrame:
+        """The last saved position of every reader."""
+        fields = CONSUMER_POSITIONS.fieldNames()
+        # A reader never moves back.
+        last = F.max_by(F.struct(*fields), F.struct("next_batch_id", "saved_at"))
+        return self.saved.read().groupBy("consumer_id").agg(last.alias("p")).select("p.*")
+
+    def save(self, positions: DataFrame) -> None:
+        """Save the positions of some readers; those of the others stay."""
+        self.saved.append_from(lambda *_: positions.select(*CONSUMER_POSITIONS.fieldNames()), "readers")
+
+
+def catch_up(log: DataFrame, positions: ReaderPositions, deliver: Callable[[DataFrame], None], table: str = TABLE) -> None:
+    """Let every reader of ``table`` read on to the end of ``log``, then save where each stopped.
+
+    ``deliver`` is given the rows of all readers, with ``consumer_id``, and returns once they are
+    safe. If it fails, no position has changed. Readers with nothing to read keep their position.
+    """
+    before = positions.current().persist()
+    end = F.lit(log.agg(F.max("batch_id")).first()[0]).cast("bigint")
+    # What is committed to the log meanwhile is read the next time.
+    deliver(resume_reads(log.where(F.col("batch_id") <= end), before, table))
+    moved = before.where((F.col("table_name") == table) & (F.coalesce("next_batch_id", end) <= end))
+    positions.save(moved.withColumns({"next_batch_id": end + 1, "saved_at": F.current_timestamp()}))
+    before.unpersist()
+
+
+def _readers_run(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Let the saved readers catch up once: (what they read, their positions afterwards)."""
+    work = new_work_dir(spark, job)
+    positions = ReaderPositions(spark, f"{work}/positions")
+    positions.saved.adopt(table_path(source_dir, "consumer_positions"))
+    catch_up(_log(spark, source_dir), positions, lambda rows: rows.write.parquet(f"{work}/read"))
+    return spark.read.parquet(f"{work}/read"), positions.current()
+
+
 def consumer_resume_read(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each named reader of the sales table reads when it resumes."""
-    return resume_reads(_log(spark, source_dir), read_table(spark, source_dir, "consumer_positions"))
+    """What each named reader of the sales table reads when it resumes; its position is saved after."""
+    return _readers_run(spark, source_dir, "consumer_resume_read")[0]
+
+
+def consumer_positions_saved(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The position of every named reader once those of the sales table have caught up."""
+    return _readers_run(spark, source_dir, "consumer_positions_saved")[1].drop("saved_at")
 
 
 def reader_lag(log: DataFrame, positions: DataFrame, table: str = TABLE) -> DataFrame:
@@ -410,6 +481,14 @@ JOIN uniq u ON u.batch_id >= coalesce(p.next_batch_id, (SELECT min(batch_id) FRO
 WHERE p.table_name = 'country_sales_log'
 """
 
+CONSUMER_POSITIONS_SAVED_SQL = """
+WITH last AS (SELECT max(batch_id) AS b FROM country_sales_log)
+SELECT consumer_id, table_name,
+       CASE WHEN table_name = 'country_sales_log' AND b IS NOT NULL AND (next_batch_id IS NULL OR next_batch_id <= b)
+            THEN b + 1 ELSE next_batch_id END AS next_batch_id
+FROM consumer_positions, last
+"""
+
 CONSUMER_LAG_SQL = """
 WITH uniq AS (SELECT DISTINCT seq, batch_id FROM country_sales_log)
 SELECT p.consumer_id, p.next_batch_id,

@@ -32,6 +32,8 @@ COLUMNS = ["id", *VALUES]
 BUCKET_SECONDS = 900
 # The same width in commits of 10 s.
 BUCKET_COMMITS = 90
+# Log positions that one task holds of a hot shopper.
+LOG_BUCKET = 100_000
 
 
 def change_rows(snapshot: DataFrame, cdc: DataFrame) -> DataFrame:
@@ -125,6 +127,39 @@ def shopper_country_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def log_breaks(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """Records that contradict the log before them: an update or delete of a row that is
+    ``missing`` or ``different``, or an insert of one ``existing``.
+
+    Each record is compared with the row that its id had just before it in the log, whatever the
+    order of arrival. ``last_pos`` is the record before it with that id: a lost change would lie
+    between the two. A hot id's log is split by position.
+    """
+    held = F.struct("seq", "row_kind", *VALUES).alias("row")
+    classified = classify_records(records).where(F.col("reason").isNull())
+    changes = decode_changes(records).select("id", F.col("pos").alias("at"), held, F.col("pos").alias("row_pos"))
+    existing = snapshot_changes(snapshot).select("id", F.lit(-1).cast("bigint").alias("at"), held)
+    op, before = F.col("rec.op"), F.col("rec.before")
+    checked = classified.where(op != "r").select(
+        F.when(op == "c", F.col("rec.after.id")).otherwise(before["id"]).alias("id"),
+        F.col("pos").alias("at"),
+        op.alias("op"),
+        F.struct(*[before[v].alias(v) for v in VALUES]).alias("before"),
+    )
+    rows = changes.unionByName(existing, allowMissingColumns=True).unionByName(checked, allowMissingColumns=True)
+    earlier = [Running("held", "row", inclusive=False), Running("last_pos", "row_pos", inclusive=False)]
+    known = running_by_key(rows, ["id"], "at", earlier, LOG_BUCKET).where(F.col("op").isNotNull())
+    present = F.coalesce(F.col("held.row_kind").isin("+I", "+U"), F.lit(False))
+    same = F.struct(*[F.col(f"held.{v}").alias(v) for v in VALUES]).eqNullSafe(F.col("before"))
+    problem = F.when(F.col("op") == "c", F.when(present, "existing")).when(~present, "missing").when(~same, "different")
+    return known.select(F.col("at").alias("pos"), "id", problem.alias("problem"), "last_pos").where("problem is not null")
+
+
+def shopper_log_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the shopper change log contradicts itself: signs of lost or damaged changes."""
+    return log_breaks(*_inputs(spark, source_dir))
+
+
 def cdc_late_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that arrived after a record of the same shopper with a greater position."""
     keys = record_keys(classify_records(read_table(spark, source_dir, "shopper_cdc")))

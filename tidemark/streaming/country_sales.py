@@ -25,20 +25,24 @@ from tidemark.operators.changelog import changes_between_points, publication_poi
 from tidemark.operators.merge import merge_changes
 from tidemark.operators.summing import summing_state
 from tidemark.operators.versions import change_points
-from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, lookup_points, split_lookup
+from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, lookup_points, retry_matches, split_lookup
+from tidemark.plans.sales import sum_by_country
 from tidemark.plans.sales_table import EVERY, MAX_KEEP, MIN_KEEP, TTL_SECONDS, zero_sales
 from tidemark.plans.shoppers import VALUES, folded_history
 from tidemark.sources.cdc import classify_records, decode_classified
 from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
-from tidemark.streaming.commits import COMMIT, CarriedState, make_folder, read_commits, write_commit
+from tidemark.streaming.commits import COMMIT, CarriedState, make_folder, read_commit, read_commits, write_commit
 from tidemark.streaming.live import CHANGELOG, EVERY_TEN_SECONDS, MATCHED, REJECTS, SHOPPER_ROWS, shopper_table, start
 from tidemark.streaming.shared_table import SharedTable
 
 COMMIT_SECONDS = 10
 SALES = ["total", "orders_count"]
 
-#: The stream's name as a writer, and the merge's.
-ORDERS, MERGE = "orders", "country merge"
+#: Names of the sales table's writers: the stream, the merge, and the replay of expired orders.
+ORDERS, MERGE, REPLAY = "orders", "country merge", "replay"
+
+#: A wait in seconds beyond any table's age.
+WITHOUT_LIMIT = 10**9
 
 #: Rows of one commit share a ``seq``; a job that numbers rows after them has this much room.
 SEQ_STRIDE = 1 << 36
@@ -67,6 +71,7 @@ class SalesTables:
         self.expired = f"{root}/orders_expired"
         self.changelog = f"{root}/country_sales_changelog"
         self.merges = f"{root}/country_merges"
+        self.replayed = f"{root}/orders_replayed"
 
     @property
     def last_commit(self) -> int:
@@ -326,6 +331,34 @@ def merge_countries(out: SalesTables, source: DataFrame, every: int = EVERY) ->
     return out.sales.append_from(changes, MERGE)
 
 
+def replay_expired(out: SalesTables, points: DataFrame) -> int:
+    """Add the expired orders whose shopper has appeared since, each in the commit in which it did.
+
+    ``points`` is the shoppers' whole history (see :func:`tidemark.plans.orders.lookup_points`);
+    the stream's own may be folded. Replayed orders are remembered, identical rows by their
+    number, so a second replay adds only what expired or appeared meanwhile. Returns the number of
+    rows added to the sales table.
+    """
+
+    def recovered(_: DataFrame, number: int) -> DataFrame:
+        before = read_commits(out.spark, out.replayed, MATCHED).where(F.col(COMMIT) < number)
+        left = read_outcome(out, out.expired, ORDER_FEED).exceptAll(before.select(*ORDER_COLUMNS))
+        # Written first, and replaced if the replay has to start again.
+        write_commit(retry_matches(left, points, WITHOUT_LIMIT).select(*MATCHED.fieldNames()), out.replayed, number)
+        found = read_commit(out.spark, out.replayed, MATCHED, number).withColumn("counted", F.col("country").isNotNull())
+        # Odd multiples of half a stride are never a stream's.
+        return table_rows(sales_by_commit(found), number).withColumn("seq", F.col("seq") + SEQ_STRIDE // 2)
+
+    return out.sales.append_from(recovered, REPLAY)
+
+
+def replayed_sales(out: SalesTables) -> DataFrame:
+    """What all replays have added, per country."""
+    done = out.sales.version().done.get(REPLAY, -1)
+    found = read_commits(out.spark, out.replayed, MATCHED).where(F.col(COMMIT) <= done)
+    return sum_by_country(found)
+
+
 def stream_changelog(out: SalesTables) -> DataFrame:
     """All that was published, as a stream: by the flagship, at the end of its input, and by merges."""
     schema = T.StructType([*CHANGELOG.fields, T.StructField(COMMIT, T.LongType())])

@@ -167,10 +167,10 @@ def sync_shopper_changes(
     return start(records.writeStream.foreachBatch(apply), checkpoint, trigger, None)
 
 
-def fold_shopper_table(table: SharedTable, cut_micros: int) -> bool:
+def fold_shopper_table(table: SharedTable, cut_micros: int | None) -> bool:
     """Fold the history up to an instant into one row per shopper. Lookups of orders processed
     since then find the same rows as before, also streams that run meanwhile."""
-    return table.fold(lambda rows: folded_history(rows.dropDuplicates(["id", "seq"]), F.lit(cut_micros)))
+    return table.fold(lambda rows: folded_history(rows.dropDuplicates(["id", "seq"]), F.lit(cut_micros).cast("bigint")))
 
 
 def read_shopper_rows(table: SharedTable) -> DataFrame:

@@ -9,11 +9,14 @@ jobs with a processing-time trigger instead and leaves them running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.time import MICROS_PER_SECOND, epoch_micros
 from tidemark.operators.keyed import distinct_keys
 from tidemark.operators.summing import summing_state
 from tidemark.plans.entries import COLUMNS as SHOPPER_COLUMNS
+from tidemark.plans.orders import shopper_lookup_points
 from tidemark.plans.sales_table import periodic_changelog, sorted_report
 from tidemark.plans.shoppers import current_shoppers_from, lookup_changelog_from
 from tidemark.session import new_work_dir
@@ -77,6 +80,21 @@ def shopper_table_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/compacted").select(*SHOPPER_COLUMNS)
 
 
+def shopper_sync_rejects_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the shopper sync and read its quarantine: the malformed records of all commits."""
+    _, rejects = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_sync_rejects_stream"))
+    return live.read_shopper_rejects(spark, rejects)
+
+
+def shopper_history_fold(spark: SparkSession, source_dir: str, keep_seconds: int = 600) -> DataFrame:
+    """Run the sync, fold all but the last minutes of the shopper history into a row per id, and
+    read the table as lookups then find it."""
+    table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_history_fold"))
+    last = read_table(spark, source_dir, "shopper_cdc").agg(F.max(epoch_micros("arrived_at"))).first()[0]
+    live.fold_shopper_table(table, None if last is None else last - keep_seconds * MICROS_PER_SECOND)
+    return table.read().select("id", "seq", "row_kind", "name", "country", "postal_code", "arrived_at")
+
+
 def shopper_cdc_sync_lookup_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the sync and derive its lookup changelog per arrival commit from the table."""
     table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_cdc_sync_lookup_changelog"))
@@ -131,6 +149,14 @@ def country_report_from_feeds(spark: SparkSession, source_dir: str, consumer_id:
     return _report(spark, country_sales.stream_changelog(out), f"{work}/readers/{consumer_id}")
 
 
+def expired_orders_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the flagship, then add the orders it gave up on whose shopper came later: the amounts
+    that this adds per country."""
+    out = run_flagship(spark, source_dir, new_work_dir(spark, "expired_orders_replay"))
+    country_sales.replay_expired(out, shopper_lookup_points(spark, source_dir))
+    return country_sales.replayed_sales(out)
+
+
 def _report(spark: SparkSession, changelog: DataFrame, reader: str) -> DataFrame:
     """Let a reader, whose view and position lie below ``reader``, follow a changelog; show its view."""
     _finish(live.follow_changelog(changelog, f"{reader}/view", f"{reader}/_checkpoint", ONCE))
