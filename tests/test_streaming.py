@@ -182,7 +182,7 @@ def test_report_of_the_whole_pipeline(spark, src):
 
 def test_lookups_read_a_table_that_is_folded_meanwhile(spark, src, split_dir):
     work = tempfile.mkdtemp(prefix="folded-")
-    table, _ = runs.sync_shoppers(spark, split_dir, work, max_files=1)
+    table, *_ = runs.sync_shoppers(spark, split_dir, work, max_files=1)
     feed = sorted(glob.glob(os.path.join(split_dir, "order_feed-*.parquet")))[1:]
     recent = spark.read.parquet(*feed)
     cut = recent.agg(F.min(F.unix_micros("proc_time"))).first()[0]
@@ -250,12 +250,19 @@ def test_flagship_waits_for_shopper_changes(spark, src, split_dir):
 
 
 def test_shopper_sync_over_many_commits(spark, src, split_dir):
-    table, rejects = runs.sync_shoppers(spark, split_dir, tempfile.mkdtemp(prefix="sync-"), max_files=1)
+    work = tempfile.mkdtemp(prefix="sync-")
+    table, rejects, changelog = runs.sync_shoppers(spark, split_dir, work, max_files=1, changelog=True)
     rows = live.read_shopper_rows(table)
     assert df_bag(shoppers.current_shoppers_from(rows)) == df_bag(shoppers.current_shoppers(spark, src))
     assert df_bag(live.shopper_changelog(table)) == df_bag(shoppers.shopper_changelog_input(spark, src))
     assert df_bag(live.read_shopper_rejects(spark, rejects)) == df_bag(shoppers.shopper_cdc_rejects(spark, src))
-    assert df_bag(shoppers.lookup_changelog_from(rows)) == df_bag(shoppers.shopper_cdc_sync_lookup_changelog(spark, src))
+    # What every commit published while the stream ran is what a pass over the whole table gives.
+    expected = df_bag(shoppers.shopper_cdc_sync_lookup_changelog(spark, src))
+    assert df_bag(shoppers.lookup_changelog_from(rows)) == expected
+    assert df_bag(changelog.read(), shoppers.shopper_cdc_sync_lookup_changelog(spark, src).columns) == expected
+    # A repeated commit changes nothing.
+    changelog.publish_rest()
+    assert df_bag(changelog.read(), shoppers.shopper_cdc_sync_lookup_changelog(spark, src).columns) == expected
 
 
 def test_word_count_over_many_commits(spark, src, split_dir):
@@ -271,7 +278,7 @@ def test_word_count_over_many_commits(spark, src, split_dir):
 
 def test_lookup_stream_equals_backfill(spark, src, split_dir):
     work = tempfile.mkdtemp(prefix="lookup-")
-    table, _ = runs.sync_shoppers(spark, split_dir, work)
+    table, *_ = runs.sync_shoppers(spark, split_dir, work)
     q = live.lookup_orders_stream(runs._stream(spark, split_dir, "order_feed", 1), table, f"{work}/m", f"{work}/c", runs.ONCE)
     q.awaitTermination()
     got = read_commits(spark, f"{work}/m", live.ASOF_MATCHED).drop(COMMIT)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_SECOND, commit_of, epoch_micros
+from tidemark.functions.time import FROM_START, MICROS_PER_SECOND, commit_of, epoch_micros
 from tidemark.operators.asof import MATCHED_AT, VERSION, asof_lookup, prepare_points
+from tidemark.operators.versions import change_points
 from tidemark.plans import shoppers
-from tidemark.plans.shoppers import BUCKET_SECONDS, VALUES, shopper_points
+from tidemark.plans.shoppers import BUCKET_SECONDS, VALUES, folded_history, shopper_points
 from tidemark.sources.cdc import decode_changes
 from tidemark.sources.tables import read_table
 
@@ -38,6 +39,20 @@ def lookup_points(points: DataFrame, bucket_width: int | None = BUCKET_MICROS, c
     return prepared.checkpoint(eager=True) if checkpoint else prepared.persist()
 
 
+def points_for(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Lookup points that the ``orders`` of one micro-batch need of the stored shopper ``history``,
+    persisted.
+
+    Only the shoppers they name matter, and what these were before the oldest of the orders counts
+    as one row each. Plain per-key windows suffice for what is left.
+    """
+    ids = orders.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
+    oldest = orders.agg(F.min(epoch_micros("proc_time"))).first()[0]
+    rows = folded_history(history.join(ids, "id", "left_semi"), F.lit(oldest).cast("bigint"))
+    rows = rows.withColumn("at", F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint")))
+    return lookup_points(change_points(rows, "id", "at", VALUES, None), None, checkpoint=False)
+
+
 def shopper_lookup_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup_points(shopper_points(spark, source_dir))
 

@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.time import FROM_START, MICROS_PER_SECOND, commit_of, epoch_micros
+from tidemark.functions.time import MICROS_PER_SECOND, commit_of, epoch_micros
 from tidemark.operators.changelog import changes_between_points, publication_point
 from tidemark.operators.merge import merge_changes
 from tidemark.operators.summing import summing_state
-from tidemark.operators.versions import change_points
-from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, lookup_points, retry_matches, split_lookup
+from tidemark.plans.orders import ORDER_COLUMNS, WAIT_SECONDS, points_for, retry_matches, split_lookup
 from tidemark.plans.sales import sum_by_country
 from tidemark.plans.sales_table import EVERY, MAX_KEEP, MIN_KEEP, TTL_SECONDS, zero_sales
-from tidemark.plans.shoppers import VALUES, folded_history
+from tidemark.plans.shoppers import folded_history
 from tidemark.sources.cdc import classify_records, decode_classified
 from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
 from tidemark.streaming.commits import COMMIT, CarriedState, make_folder, read_commit, read_commits, write_commit
-from tidemark.streaming.live import CHANGELOG, EVERY_TEN_SECONDS, MATCHED, REJECTS, SHOPPER_ROWS, shopper_table, start
+from tidemark.streaming.live import CHANGELOG, CHANGES, EVERY_TEN_SECONDS, MATCHED, REJECTS, SHOPPER_ROWS, shopper_table, start
 from tidemark.streaming.shared_table import SharedTable
 
 COMMIT_SECONDS = 10
@@ -127,7 +126,7 @@ def run_country_sales(
     def step(batch: DataFrame, n: int) -> None:
         batch = batch.persist()
         classified = classify_records(batch.where(~F.col("__order")).select("pos", "arrived_at", "payload")).persist()
-        out.shoppers.append(decode_classified(classified), "changes", n)
+        out.shoppers.append(decode_classified(classified), CHANGES, n)
         write_commit(classified.where(F.col("reason").isNotNull()).select(*REJECTS.fieldNames()), out.shopper_rejects, n)
         before = out.progress.read(n - 1).first() or (None, None, None)
         seen = batch.agg(F.max(epoch_micros("proc_time")), F.max(epoch_micros("arrived_at"))).first()
@@ -168,14 +167,7 @@ def decide_orders(
     With ``ended`` the input has ended, and every order is decided. The result is persisted.
     """
     candidates = new_orders.unionByName(out.pending.read(n - 1)).persist()
-    # Only shoppers named by these orders matter, and what they were before the oldest of them
-    # counts as one row each. So plain per-key windows suffice for the history that is left; the
-    # orders of one shopper have no such bound: their scan is split by time.
-    ids = candidates.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
-    oldest = candidates.agg(F.min(epoch_micros("proc_time"))).first()[0]
-    history = folded_history(out.shoppers.read().join(ids, "id", "left_semi"), F.lit(oldest).cast("bigint"))
-    history = history.withColumn("at", F.coalesce(epoch_micros("arrived_at"), F.lit(FROM_START).cast("bigint")))
-    points = lookup_points(change_points(history, "id", "at", VALUES, None), None, checkpoint=False)
+    points = points_for(candidates, out.shoppers.read())
     outcome = split_lookup(candidates, points, _instant(end), wait_seconds)
     matched, expired = F.col("matched"), F.col("expired")
     if not ended:

@@ -26,14 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.time import FROM_START, MICROS_PER_SECOND, epoch_micros
+from tidemark.functions.time import FROM_START, epoch_micros
 from tidemark.operators.changelog import last_row_per_key
-from tidemark.operators.versions import change_points
-from tidemark.plans.orders import ORDER_COLUMNS, asof_matches, lookup_points
-from tidemark.plans.shoppers import BUCKET_SECONDS, COLUMNS, VALUES, folded_history
+from tidemark.plans.orders import ORDER_COLUMNS, asof_matches, points_for
+from tidemark.plans.shoppers import COLUMNS, folded_history, lookup_changelog_from
 from tidemark.sources.cdc import classify_records, decode_classified, snapshot_changes
 from tidemark.sources.tables import ORDER_FEED
-from tidemark.streaming.commits import COMMIT, read_commit, read_commits, write_commit
+from tidemark.streaming.commits import COMMIT, CarriedState, read_commit, read_commits, write_commit
 from tidemark.streaming.shared_table import SharedTable
 
 EVERY_TEN_SECONDS = {"processingTime": "10 seconds"}
@@ -55,6 +54,11 @@ SHOPPER_ROWS = T.StructType(
     ]
 )
 
+#: The sync's name as a writer of the shopper table.
+CHANGES = "changes"
+
+SHOPPER_CHANGELOG = T.StructType([f for name in ("batch_id", "row_kind", *COLUMNS) for f in SHOPPER_ROWS if f.name == name])
+
 REJECTS = T.StructType(
     [
         T.StructField("pos", T.LongType()),
@@ -146,22 +150,68 @@ def load_shopper_snapshot(snapshot: DataFrame, table: SharedTable) -> None:
     table.append(rows, "snapshot", 0)
 
 
+class LookupChangelog:
+    """What each 10-second commit changed in the shopper table, found by looking up the old rows.
+
+    A micro-batch may end in the middle of such a commit, so the rows of the newest one are held
+    back until a later one comes. Below ``path``, every micro-batch writes a folder of its own,
+    which it replaces when it is repeated.
+    """
+
+    def __init__(self, table: SharedTable, path: str):
+        self.table, self.path = table, path
+        self.held = CarriedState(table.spark, f"{path}_held", SHOPPER_ROWS)
+        self.progress = CarriedState(table.spark, f"{path}_progress", T.StructType([T.StructField("published_to", T.LongType())]))
+
+    def publish_snapshot(self, snapshot: DataFrame) -> None:
+        """The first changes: every row of the snapshot is new."""
+        write_commit(snapshot_changes(snapshot).select(*SHOPPER_CHANGELOG.fieldNames()), self.path, -1)
+
+    def publish(self, new: DataFrame, n: int, ended: bool = False) -> None:
+        """Publish the commits that are complete with the ``new`` rows, which the table doesn't hold
+        yet; with ``ended`` also the newest."""
+        held = self.held.read(n - 1)
+        done = (self.progress.read(n - 1).first() or (0,))[0]
+        waiting = held.unionByName(new.select(*SHOPPER_ROWS.fieldNames())).persist()
+        newest = waiting.agg(F.max("batch_id")).first()[0]
+        through = done if newest is None else max(done, newest if ended else newest - 1)
+        # Records that come after their commit was published count in the next one.
+        waiting = waiting.withColumn("batch_id", F.greatest("batch_id", F.lit(done + 1)))
+        due = waiting.where(F.col("batch_id") <= through)
+        before = self.table.read().join(held.select("id", "seq"), ["id", "seq"], "left_anti").join(due.select("id"), "id", "left_semi")
+        before = folded_history(before, F.lit(1 << 62)).withColumn("batch_id", F.lit(done).cast("bigint"))
+        changes = lookup_changelog_from(before.unionByName(due)).where(F.col("batch_id") > done)
+        write_commit(changes, self.path, n)
+        self.held.write(waiting.where(F.col("batch_id") > through), n)
+        self.progress.write(self.table.spark.createDataFrame([(through,)], "published_to long"), n)
+
+    def publish_rest(self) -> None:
+        """End of the input: publish the newest commit as well, until the stream goes on."""
+        self.publish(self.table.spark.createDataFrame([], SHOPPER_ROWS), self.table.version().done.get(CHANGES, -1) + 1, ended=True)
+
+    def read(self) -> DataFrame:
+        return read_commits(self.table.spark, self.path, SHOPPER_CHANGELOG).drop(COMMIT)
+
+
 def sync_shopper_changes(
     records: DataFrame,
     table: SharedTable,
     rejects_path: str,
     checkpoint: str,
     trigger: dict = EVERY_TEN_SECONDS,
+    changelog: LookupChangelog | None = None,
 ) -> StreamingQuery:
-    """Second phase of the sync: decode each commit's captured records into the keyed table
-    and quarantine the malformed ones."""
+    """Second phase of the sync: decode each commit's captured records into the keyed table,
+    quarantine the malformed ones, and publish what changed in the table if a changelog is given."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
         write_commit(
             classified.where(F.col("reason").isNotNull()).select(*REJECTS.fieldNames()), rejects_path, batch_id
         )
-        table.append(decode_classified(classified), "changes", batch_id)
+        if changelog and table.version().done.get(CHANGES, -1) < batch_id:
+            changelog.publish(decode_classified(classified), batch_id)
+        table.append(decode_classified(classified), CHANGES, batch_id)
         classified.unpersist()
 
     return start(records.writeStream.foreachBatch(apply), checkpoint, trigger, None)
@@ -198,14 +248,18 @@ def shopper_changelog(table: SharedTable) -> DataFrame:
 def lookup_orders_stream(
     orders: DataFrame, shopper_table: SharedTable, out_path: str, checkpoint: str, trigger: dict = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
-    """Join each streamed order to its shopper's row as visible at its processing time; the
-    shopper table is re-read at every commit, and emitted rows never change."""
+    """Join each streamed order to its shopper's row as visible at its processing time.
+
+    Each commit reads the shopper table as it then is, and of it only what its orders need; with
+    :func:`fold_shopper_table` a late commit reads no more than an early one. Emitted rows never
+    change."""
 
     def step(batch: DataFrame, n: int) -> None:
-        points = lookup_points(
-            change_points(read_shopper_rows(shopper_table), "id", "at", VALUES, BUCKET_SECONDS * MICROS_PER_SECOND)
-        )
-        write_commit(asof_matches(batch.select(*ORDER_COLUMNS), points), out_path, n)
+        found = batch.select(*ORDER_COLUMNS).persist()
+        points = points_for(found, shopper_table.read())
+        write_commit(asof_matches(found, points), out_path, n)
+        points.unpersist()
+        found.unpersist()
 
     return start(orders.writeStream.foreachBatch(step), checkpoint, trigger, None)
 

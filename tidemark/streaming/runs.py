@@ -18,7 +18,7 @@ from tidemark.operators.summing import summing_state
 from tidemark.plans.entries import COLUMNS as SHOPPER_COLUMNS
 from tidemark.plans.orders import shopper_lookup_points
 from tidemark.plans.sales_table import periodic_changelog, sorted_report
-from tidemark.plans.shoppers import current_shoppers_from, lookup_changelog_from
+from tidemark.plans.shoppers import current_shoppers_from
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import ORDER_FEED, read_table, stream_table
 from tidemark.streaming import country_sales, live
@@ -40,15 +40,29 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def sync_shoppers(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> tuple[SharedTable, str]:
-    """Run the shopper sync once over the folder; returns (table, rejects path)."""
+def sync_shoppers(
+    spark: SparkSession, source_dir: str, work: str, max_files: int | None = None, changelog: bool = False
+) -> tuple[SharedTable, str, live.LookupChangelog]:
+    """Run the shopper sync once over the folder; returns the table, the rejects' path, and the
+    table's lookup changelog, which is empty unless asked for."""
     table, rejects = live.shopper_table(spark, f"{work}/shoppers"), f"{work}/shopper_rejects"
-    live.load_shopper_snapshot(read_table(spark, source_dir, "shopper_snapshot"), table)
+    snapshot = read_table(spark, source_dir, "shopper_snapshot")
+    live.load_shopper_snapshot(snapshot, table)
+    published = live.LookupChangelog(table, f"{work}/shopper_changelog")
+    if changelog:
+        published.publish_snapshot(snapshot)
     q = live.sync_shopper_changes(
-        _stream(spark, source_dir, "shopper_cdc", max_files), table, rejects, f"{work}/_checkpoints/sync", ONCE
+        _stream(spark, source_dir, "shopper_cdc", max_files),
+        table,
+        rejects,
+        f"{work}/_checkpoints/sync",
+        ONCE,
+        published if changelog else None,
     )
     _finish(q)
-    return table, rejects
+    if changelog:
+        published.publish_rest()
+    return table, rejects, published
 
 
 def order_feed_append_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +81,7 @@ def word_count_running(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shopper_cdc_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the shopper sync (snapshot, then the change stream) and read the keyed table."""
-    table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_cdc_sync"))
+    table, *_ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_cdc_sync"))
     return current_shoppers_from(live.read_shopper_rows(table))
 
 
@@ -75,30 +89,30 @@ def shopper_table_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the sync, then rewrite the shopper table's change rows into one row per live id
     at a new location (few files), and read it back."""
     work = new_work_dir(spark, "shopper_table_compact")
-    table, _ = sync_shoppers(spark, source_dir, work)
+    table, *_ = sync_shoppers(spark, source_dir, work)
     current_shoppers_from(live.read_shopper_rows(table)).hint("rebalance").write.parquet(f"{work}/compacted")
     return spark.read.parquet(f"{work}/compacted").select(*SHOPPER_COLUMNS)
 
 
 def shopper_sync_rejects_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the shopper sync and read its quarantine: the malformed records of all commits."""
-    _, rejects = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_sync_rejects_stream"))
+    _, rejects, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_sync_rejects_stream"))
     return live.read_shopper_rejects(spark, rejects)
 
 
 def shopper_history_fold(spark: SparkSession, source_dir: str, keep_seconds: int = 600) -> DataFrame:
     """Run the sync, fold all but the last minutes of the shopper history into a row per id, and
     read the table as lookups then find it."""
-    table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_history_fold"))
+    table, *_ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_history_fold"))
     last = read_table(spark, source_dir, "shopper_cdc").agg(F.max(epoch_micros("arrived_at"))).first()[0]
     live.fold_shopper_table(table, None if last is None else last - keep_seconds * MICROS_PER_SECOND)
     return table.read().select("id", "seq", "row_kind", "name", "country", "postal_code", "arrived_at")
 
 
 def shopper_cdc_sync_lookup_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the sync and derive its lookup changelog per arrival commit from the table."""
-    table, _ = sync_shoppers(spark, source_dir, new_work_dir(spark, "shopper_cdc_sync_lookup_changelog"))
-    return lookup_changelog_from(live.read_shopper_rows(table))
+    """Run the sync and read the changelog that it published: each commit's changes to the table."""
+    work = new_work_dir(spark, "shopper_cdc_sync_lookup_changelog")
+    return sync_shoppers(spark, source_dir, work, changelog=True)[2].read()
 
 
 def run_flagship(
@@ -166,7 +180,7 @@ def _report(spark: SparkSession, changelog: DataFrame, reader: str) -> DataFrame
 def orders_lookup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the sync, then stream the orders through the as-of lookup; read the output."""
     work = new_work_dir(spark, "orders_lookup_stream")
-    table, _ = sync_shoppers(spark, source_dir, work)
+    table, *_ = sync_shoppers(spark, source_dir, work)
     q = live.lookup_orders_stream(_stream(spark, source_dir, "order_feed"), table, f"{work}/matched", f"{work}/_checkpoints/lookup", ONCE)
     _finish(q)
     return read_commits(spark, f"{work}/matched", live.ASOF_MATCHED).drop(COMMIT)
