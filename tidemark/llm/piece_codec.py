@@ -23,7 +23,7 @@ from tidemark.llm.common import once_per_worker, read_table, tokenizer_file
 
 SPACE_MARK = "▁"
 #: Units remembered per Python worker; the memory is emptied when it is full.
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 250_000
 NO_PAIR = np.int32(2**31 - 1)
 
 
@@ -198,7 +198,7 @@ class UnitMemory:
             known.update(zip(new, map(describe, ids)))
 
 
-def in_blocks(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def in_blocks(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts in blocks of about ``chars`` characters, to bound a step's memory."""
     block, size = [], 0
     for text in texts:
