@@ -98,24 +98,26 @@ def learn_from(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicModel:
-    """Fit on up to ``POSITIVES`` toxic and ``UNLABELLED`` other texts, chosen by the hash of their id."""
+    """Fit on up to ``POSITIVES`` toxic texts and about ``UNLABELLED`` texts of any kind, labelled or
+    not, chosen by the hash of their id. The labels only say how large the toxic share is."""
     usable = labels.where(learn_from(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = usable.agg(F.avg("toxic")).first()[0]
     if prior is None:
         return fit([], [], 0.0)
     by_hash = F.xxhash64("doc_id", F.lit("sample"))
-    parts = [
-        usable.where("toxic = 1").orderBy(by_hash).limit(POSITIVES).select("doc_id", F.lit(True).alias("positive")),
-        usable.orderBy(by_hash).limit(UNLABELLED).select("doc_id", F.lit(False).alias("positive")),
-    ]
+    toxic = usable.where("toxic = 1").orderBy(by_hash).limit(POSITIVES).select("doc_id")
+    any_text = docs.select("doc_id", "text").where(learn_from(F.col("doc_id")))
+    share = UNLABELLED / max(any_text.count(), 1)
 
     @F.pandas_udf("binary")
     def features(text: pd.Series) -> pd.Series:
         return text.map(lambda t: text_features(t or "").tobytes())
 
-    # At most POSITIVES + UNLABELLED ids are broadcast, and that many rows collected.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(parts[0].union(parts[1])), "doc_id")
-    rows = chosen.select("positive", features("text").alias("f")).collect()
+    # At most POSITIVES ids are broadcast. Repeated ids share a hash; the limit bounds what they add.
+    is_toxic = any_text.join(F.broadcast(toxic), "doc_id", "left_semi").limit(2 * POSITIVES).withColumn("positive", F.lit(True))
+    place = F.pmod(by_hash, F.lit(1 << 30)) / (1 << 30)
+    others = any_text.where(place < share).limit(2 * UNLABELLED).withColumn("positive", F.lit(False))
+    rows = is_toxic.union(others).select("positive", features("text").alias("f")).collect()
     sides = {side: [np.frombuffer(r["f"], np.int32) for r in rows if r["positive"] is side] for side in (True, False)}
     return fit(sides[True], sides[False], prior)
 
