@@ -394,9 +394,11 @@ def fold_through(log: DataFrame, m: Column, m_ts: Column, first_seq: Column) ->
 
 
 def retained_country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales table's rows after one retention run."""
-    log = _log(spark, source_dir)
-    return retained_rows(log, expiring_commits(log, read_table(spark, source_dir, "consumer_positions")))
+    """The sales table's rows after one retention run, written to a new location and read back."""
+    log, location = _log(spark, source_dir), new_work_dir(spark, "retained_country_sales")
+    kept = retained_rows(log, expiring_commits(log, read_table(spark, source_dir, "consumer_positions")))
+    kept.write.parquet(location)
+    return spark.read.schema(COUNTRY_SALES_LOG).parquet(location)
 
 
 def compact_sales_table(
@@ -411,7 +413,7 @@ def compact_sales_table(
     """
     state = summing_state(log)
     history = retained_rows(log, expiring_commits(log, positions, COMPACT_TTL_SECONDS, EXPIRE_LIMIT))
-    state.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/state")
+    state.hint("rebalance").write.mode("errorifexists").parquet(f"{out_dir}/state")
     history.write.mode("errorifexists").parquet(f"{out_dir}/history")
     return spark.read.parquet(f"{out_dir}/state"), spark.read.parquet(f"{out_dir}/history")
 
