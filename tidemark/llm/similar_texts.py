@@ -40,7 +40,7 @@ from tidemark.llm.common import free_worker, read_table, stored
 
 WINDOW_WORDS = 5
 LEAST_PERCENT = 80
-COUNT_BITS = 24
+COUNT_BITS = 23
 COUNT_SLICES = 64
 #: Tasks whose counts are added up together first.
 COUNTED_TASKS = 256
@@ -50,6 +50,8 @@ HEADS = 8
 OUTLINE_CELLS = 512
 #: Index entries that one task sorts.
 BUCKET_ENTRIES = 2_000_000
+#: Texts whose entries a task holds at a time.
+INDEXED_TEXTS = 2000
 #: Level from which tokens are frequent: each level doubles the count, and this one is 16 times the mean.
 FREQUENT = 20
 MEAN_LEVEL = 16
@@ -187,7 +189,7 @@ def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> D
     shared_levels = docs.sparkSession.sparkContext.broadcast(levels)  # one byte a cell
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, INDEXED_TEXTS) for b in batches for at in range(0, len(b), INDEXED_TEXTS)):
             found, seen = [np.zeros((0, 3), np.uint64)], set()
             for text in batch["text"]:
                 tokens = shingles(text.as_py())
