@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable
 from functools import wraps
@@ -16,6 +17,8 @@ from tidemark.session import new_work_dir, table_path
 #: Rows that one task numbers at a time.
 ROWS_PER_BUCKET = 100_000
 
+C_LIBRARY = ctypes.CDLL(None)
+
 #: What this Python worker keeps from one task to the next.
 _kept: dict[tuple, object] = {}
 
@@ -27,6 +30,8 @@ def free_worker() -> None:
     """
     _kept.clear()
     pa.default_memory_pool().release_unused()
+    if hasattr(C_LIBRARY, "malloc_trim"):  # with glibc, what was freed goes back to the system
+        C_LIBRARY.malloc_trim(0)
 
 
 def once_per_worker(load: Callable) -> Callable:

@@ -189,6 +189,7 @@ def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> D
     shared_levels = docs.sparkSession.sparkContext.broadcast(levels)  # one byte a cell
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in (b.slice(at, INDEXED_TEXTS) for b in batches for at in range(0, len(b), INDEXED_TEXTS)):
             found, seen = [np.zeros((0, 3), np.uint64)], set()
             for text in batch["text"]:
