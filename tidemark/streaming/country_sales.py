@@ -31,7 +31,7 @@ from tidemark.plans.shoppers import folded_history
 from tidemark.sources.cdc import classify_records, decode_classified
 from tidemark.sources.tables import COUNTRY_SALES_LOG, ORDER_FEED
 from tidemark.streaming.commits import COMMIT, CarriedState, make_folder, read_commit, read_commits, write_commit
-from tidemark.streaming.live import CHANGELOG, CHANGES, EVERY_TEN_SECONDS, MATCHED, REJECTS, SHOPPER_ROWS, shopper_table, start
+from tidemark.streaming.live import CHANGELOG, CHANGES, EVERY_TEN_SECONDS, MATCHED, REJECTS, shopper_table, start
 from tidemark.streaming.shared_table import SharedTable
 
 COMMIT_SECONDS = 10
