@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import (
@@ -217,7 +218,7 @@ def test_learnt_bands_part_junk_from_clean_text_on_held_out_rows(spark):
         rows.append((i, " ".join(words), "en" if i % 2 else "xx", int(not junk)))
     table = spark.createDataFrame(rows + [(900, None, None, None)], "doc_id long, text string, lang string, quality int")
     docs, labels = table.drop("quality"), table.select("doc_id", "quality")
-    bands = text_quality.learn_bands(docs, labels, PIECES)
+    bands = text_quality.learn_bands(docs, labels.where(toxicity.learn_from(labels.doc_id)), PIECES)
     held = table.where(~toxicity.learn_from(table.doc_id)).select("doc_id", "quality")
     found = text_quality.judge_texts(docs, PIECES, bands).join(held, "doc_id").toPandas()
     assert found[found.quality == 1].kept.mean() > 0.95
@@ -225,6 +226,16 @@ def test_learnt_bands_part_junk_from_clean_text_on_held_out_rows(spark):
     assert text_quality.learn_bands(docs, labels.limit(0), PIECES) == text_quality.BANDS
 
 
+def test_bands_are_learnt_from_every_good_text(spark):
+    rng = random.Random(14)
+    known = ["".join(rng.choice(["the", "ing", "er", "an", "tion", "re", "on"]) for _ in range(rng.randint(1, 3))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(known, k=rng.randint(65, 90))), "en") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    band = text_quality.learn_bands(docs, docs.select("doc_id", F.lit(1).alias("quality")), PIECES)["en"]
+    lowest = text_quality.judge_texts(docs, PIECES).toPandas()[["chars_per_token", "token_entropy"]].quantile(0.005)
+    assert [band.least_chars, band.least_entropy] == pytest.approx(lowest.tolist(), abs=0.001)
+
+
 def test_packing_places_every_piece_once(docs, rows, nothing):
     from tokenizers import Tokenizer
 
