@@ -45,9 +45,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model_path = tokenizer_file("piece_bpe_32k.model")
-    measured = text_quality.measured(docs, model_path)
-    bands = text_quality.learn_bands(measured, read_table(spark, folder, "labels"), model_path)
-    return measured.where(text_quality.accepted(bands)).select(*docs.columns)
+    # Storing the measures beside the texts would save time, but keep a second copy of all texts on disk.
+    bands = text_quality.learn_bands(docs, read_table(spark, folder, "labels"), model_path)
+    return text_quality.measured(docs, model_path).where(text_quality.accepted(bands)).select(*docs.columns)
 
 
 @in_small_batches

@@ -236,6 +236,19 @@ def test_bands_are_learnt_from_every_good_text(spark):
     assert [band.least_chars, band.least_entropy] == pytest.approx(lowest.tolist(), abs=0.001)
 
 
+def test_the_corpus_pipeline_judges_quality_by_every_label(spark, tmp_path):
+    # Invented words; the junk is made up for the test. Limits need 100 good texts, so nearly all count.
+    rng = random.Random(15)
+    known = ["".join(rng.choice(["the", "ing", "er", "an", "tion", "re", "on"]) for _ in range(rng.randint(1, 3))) for _ in range(400)]
+    texts = [rng.choices(known, k=200) for _ in range(130)]
+    texts[120:] = [[w + rng.choice(["###", "$$$", " |"]) for w in words] for words in texts[120:]]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.select("doc_id", (F.col("doc_id") < 120).cast("int").alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.of_good_quality(spark, docs, str(tmp_path))
+    ids = {r["doc_id"] for r in kept.collect()}
+    assert kept.columns == docs.columns and len(ids) > 110 and max(ids) < 120
+
+
 def test_packing_places_every_piece_once(docs, rows, nothing):
     from tokenizers import Tokenizer
 

@@ -8,7 +8,8 @@ of tables need too many tokens per character. How low good text goes differs lit
 language, so ``learn_bands`` takes the lower limits from all texts that are known to be good.
 
 Measuring is the costly part. ``measured`` adds the measures to a table of texts; when that is
-stored, learning the bands and judging by them read only numbers.
+stored, learning the bands and judging by them read only numbers. Otherwise the good texts are
+measured once more.
 """
 
 from __future__ import annotations
@@ -126,14 +127,6 @@ def length_class(n_tokens: int) -> int:
     return min(int(n_tokens).bit_length(), MOST_BITS)
 
 
-def in_band(band: Band, n_tokens: int, chars: float, in_bytes: float, entropy: float) -> bool:
-    return n_tokens < band.least_tokens or (
-        band.least_chars <= chars <= band.most_chars
-        and in_bytes <= band.most_bytes
-        and entropy >= band.entropy_by_length.get(length_class(n_tokens), band.least_entropy)
-    )
-
-
 def measures(text: Column, model_path: str) -> Column:
     """Struct of all measures of a text; a null text is measured like an empty one.
 
@@ -177,13 +170,19 @@ def accepted(bands: dict[str | None, Band] | None = None) -> Column:
     """
     bands = bands or BANDS
 
-    @F.pandas_udf("boolean")
-    def fits(lang: pd.Series, n_tokens: pd.Series, chars: pd.Series, in_bytes: pd.Series, entropy: pd.Series) -> pd.Series:
-        rows = zip(lang, n_tokens, chars, in_bytes, entropy)
-        return pd.Series([in_band(bands.get(code) or bands[None], *fit) for code, *fit in rows], dtype=bool)
-
-    fit = [f"_measures.{name}" for name in ("n_tokens", "chars_per_token", "byte_share", "token_entropy")]
-    return ~F.col("_measures.base_failed") & fits("lang", *fit)
+    def limits(band: Band) -> Column:
+        entropy = [F.lit(band.entropy_by_length.get(n, band.least_entropy)) for n in range(MOST_BITS + 1)]
+        names = ("least_tokens", "least_chars", "most_chars", "most_bytes")
+        return F.struct(*[F.lit(getattr(band, name)).alias(name) for name in names], F.array(*entropy).alias("least_entropy"))
+
+    of_language = F.create_map(*[c for code, band in bands.items() if code for c in (F.lit(code), limits(band))])
+    band, fit = F.coalesce(of_language[F.col("lang")], limits(bands[None])), F.col("_measures")
+    return ~fit["base_failed"] & (
+        (fit["n_tokens"] < band["least_tokens"])
+        | fit["chars_per_token"].between(band["least_chars"], band["most_chars"])
+        & (fit["byte_share"] <= band["most_bytes"])
+        & (fit["token_entropy"] >= band["least_entropy"][fit["length_class"]])
+    )
 
 
 def judge_texts(docs: DataFrame, model_path: str, bands: dict[str | None, Band] | None = None) -> DataFrame:
@@ -202,14 +201,15 @@ def learn_bands(docs: DataFrame, labels: DataFrame, model_path: str) -> dict[str
     """
     good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
     texts = measured(good, model_path).select("lang", "_measures.*")
-    texts = texts.where(F.col("lang").isNotNull() & ~F.col("base_failed") & (F.col("n_tokens") >= Band.least_tokens))
+    # As a filter, this would move below the join and measure every text.
+    counted = ~F.col("base_failed") & (F.col("n_tokens") >= Band.least_tokens)
     # Length class 0 stands for texts of any length.
     values = [("chars_per_token", F.lit(0)), ("token_entropy", F.lit(0)), ("token_entropy", F.col("length_class"))]
     each = [
         F.struct(F.lit(name).alias("measure"), length.alias("length"), F.round(name, LIMIT_DECIMALS).alias("value"))
         for name, length in values
     ]
-    counts = texts.select("lang", F.inline(F.array(*each))).groupBy("lang", "measure", "length", "value").count()
+    counts = texts.where("lang is not null").select("lang", F.inline(F.when(counted, F.array(*each)))).groupBy("lang", "measure", "length", "value").count()
     limits = counts.groupBy("lang", "measure", "length").agg(
         F.sum("count").alias("texts"), F.percentile("value", CUT_OFF, F.col("count")).alias("least")
     )
