@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -176,6 +177,19 @@ def test_linked_sets_always_share_an_entry():
     assert linked > 300
 
 
+def test_sorting_a_full_bucket_of_entries_takes_little_memory():
+    n = similar_texts.BUCKET_ENTRIES
+    rng = np.random.default_rng(4)
+    pairs = np.c_[rng.integers(0, n // 2, n), rng.integers(0, 1 << 62, n), rng.integers(0, 9, n)].astype(np.uint64)
+    packed = [part.tobytes() for part in np.array_split(pairs, 50)]
+    tracemalloc.start()
+    found = similar_texts.shared_entries(packed)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    print(f"{most / 1e6:.0f} MB")
+    assert len(found) > n // 2 and most < 100e6
+
+
 def test_codec_equals_the_library(docs, rows, nothing):
     import sentencepiece
 

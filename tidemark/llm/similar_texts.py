@@ -48,8 +48,8 @@ COUNTED_TASKS = 256
 HEADS = 8
 #: Cells of the counts that bound an intersection.
 OUTLINE_CELLS = 512
-#: Index entries that one task sorts.
-BUCKET_ENTRIES = 2_000_000
+#: Index entries that one task sorts at a time; sorting takes several times their own memory.
+BUCKET_ENTRIES = 400_000
 #: Texts whose entries a task holds at a time.
 INDEXED_TEXTS = 2000
 #: Level from which tokens are frequent: each level doubles the count, and this one is 16 times the mean.
@@ -180,6 +180,25 @@ def _levels(profiles: DataFrame, total: int) -> np.ndarray:
     return np.frombuffer(b"".join(r["levels"] for r in rows), np.uint8) if rows else np.zeros(1 << COUNT_BITS, np.uint8)
 
 
+def shared_entries(packed: Iterable[bytes]) -> pd.DataFrame:
+    """Entries of one bucket that several nodes have, from packed rows of entry, node and excess."""
+    pairs = np.concatenate([np.frombuffer(p, np.uint64).reshape(-1, 3) for p in packed])
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    pairs = pairs[np.r_[True, (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1)][: len(pairs)]]
+    starts = np.flatnonzero(np.r_[True, pairs[1:, 0] != pairs[:-1, 0]][: len(pairs)])
+    sizes = np.diff(np.r_[starts, len(pairs)])
+    group = np.repeat(np.arange(len(starts)), sizes)
+    # Entries with the same nodes get the same name.
+    name = np.add.reduceat(mixed(pairs[:, 1] * ODD), starts) if len(starts) else np.zeros(0, np.uint64)
+    several = (sizes > 1)[group]
+    entry, node = name[group][several].view(np.int64), pairs[several, 1].view(np.int64)
+    excess = pairs[several, 2].view(np.int64)
+    order = np.lexsort((excess, node, entry))
+    entry, node, excess = entry[order], node[order], excess[order]
+    first = np.r_[True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])][: len(entry)]
+    return pd.DataFrame({"entry": entry[first], "node": node[first], "excess": excess[first]})
+
+
 def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> DataFrame:
     """Nodes that share an index entry, as (``entry``, ``node``, ``excess``).
 
@@ -207,21 +226,8 @@ def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(parts, pa.binary())], ["bucket", "pairs"])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.concatenate([np.frombuffer(p, np.uint64).reshape(-1, 3) for p in rows["pairs"]])
-        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        pairs = pairs[np.r_[True, (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1)][: len(pairs)]]
-        starts = np.flatnonzero(np.r_[True, pairs[1:, 0] != pairs[:-1, 0]][: len(pairs)])
-        sizes = np.diff(np.r_[starts, len(pairs)])
-        group = np.repeat(np.arange(len(starts)), sizes)
-        # Entries with the same nodes get the same name.
-        name = np.add.reduceat(mixed(pairs[:, 1] * ODD), starts) if len(starts) else np.zeros(0, np.uint64)
-        several = (sizes > 1)[group]
-        entry, node = name[group][several].view(np.int64), pairs[several, 1].view(np.int64)
-        excess = pairs[several, 2].view(np.int64)
-        order = np.lexsort((excess, node, entry))
-        entry, node, excess = entry[order], node[order], excess[order]
-        first = np.r_[True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])][: len(entry)]
-        return pd.DataFrame({"entry": entry[first], "node": node[first], "excess": excess[first]})
+        free_worker()
+        return shared_entries(rows["pairs"])
 
     packed = docs.select("text").mapInArrow(index, "bucket int, pairs binary")
     found = packed.groupBy("bucket").applyInPandas(shared, "entry long, node long, excess long")
