@@ -177,6 +177,57 @@ def test_linked_sets_always_share_an_entry():
     assert linked > 300
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """Numbers of pairs of texts that were compared."""
+    counts, linked = [], similar_texts.linked
+
+    def counted(pairs, sets, *rest):
+        counts.append(pairs.count())
+        return linked(pairs, sets, *rest)
+
+    monkeypatch.setattr(similar_texts, "linked", counted)
+    return counts
+
+
+def test_texts_with_words_of_their_own_are_not_compared(spark, compared):
+    # Made-up texts of numbers: two share 30,000 words each time, and 70,000 are a text's own.
+    run = "sequence({0}, {0} + {1})"
+    words = f"concat({run.format('id * 100000', 69999)}, {run.format('1000000000 + id div 2 * 100000', 29999)})"
+    docs = spark.range(0, 100, 1, 4).selectExpr("id as doc_id", f"array_join({words}, ' ') as text")
+    groups = similar_texts.similar_groups(docs)
+    assert groups.where("doc_id = component_id").count() == 100
+    assert sum(compared) == 0
+
+
+def test_near_copies_make_few_pairs(spark, compared):
+    # Made-up copies of one text, each with other words in three places.
+    rng = random.Random(8)
+    base, rows = [f"w{i}" for i in range(400)], []
+    for i in range(300):
+        own = list(base)
+        for at in rng.sample(range(400), 3):
+            own[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(own)))
+    groups = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert groups.where("component_id = 0").count() == 300
+    assert sum(compared) < 10 * 300
+
+
+def test_counted_tokens_lead_to_the_same_entries():
+    rng = np.random.default_rng(6)
+    common = rng.integers(0, 1 << 56, 40, np.uint64)
+    common |= rng.integers(1, 30, 40).astype(np.uint64) << np.uint64(56)  # named by their levels
+    levels = np.arange(1 << similar_texts.COUNT_BITS)
+    for alone in range(0, 12):
+        own = np.arange(alone, dtype=np.uint64)  # level 0: no other set has them
+        entries, excess = similar_texts.prefix_entries(np.sort(np.r_[own, common]), levels)
+        found, left = similar_texts.set_entries(alone + 40, common, 80)
+        several = ~np.isin(entries, own)
+        assert found.tolist() == entries[several].tolist() and left.tolist() == excess[several].tolist()
+    assert similar_texts.token_levels(np.array([5, 7, 5, 9, 5, 5], np.uint32)).tolist() == [5, 0, 5, 0, 5, 5]
+
+
 def test_sorting_a_full_bucket_of_entries_takes_little_memory():
     n = similar_texts.BUCKET_ENTRIES
     rng = np.random.default_rng(4)

@@ -10,11 +10,15 @@ in one order, rare ones first, and a prefix of it is indexed:
   shared tokens in it outnumber all tokens by which the sets can differ. Two shared tokens must
   then be neighbours in both sets, so neighbouring pairs are indexed instead of single tokens.
 
-How frequent a token is comes from counts of all tokens, hashed to a table of fixed size; a
-wrong guess costs time, never a link. Nodes under one entry are first compared with a few of
-them. Nodes that are connected by then need no comparison with each other; every other pair
-under an entry is compared as well, so no connection is lost, and a large group of near copies
-makes about as many pairs as it has members. Before two sets are compared, their tokens' counts
+Every token is counted over all texts, so a token that only one text has is known as such. A set
+with more of these than a linked set can lack links with nothing and is not indexed. Tokens are
+dealt to tasks by their hash and counted there by 32 more bits of it; where two tokens agree in
+these, they count as one, which costs time, never a link.
+
+Nodes under one entry are first compared with one of them, then with a few more. Nodes that are
+connected by then need no comparison with each other; every other pair under an entry is compared
+as well, so no connection is lost, and a large group of near copies makes about as many pairs as
+it has members. Before two sets are compared, their tokens' counts
 in a few hundred cells bound the intersection from above, which rules out most unrelated pairs.
 All tokens before the first shared one differ, so a pair is also ruled out when both sets have
 too many tokens before the entry that brought them together. Where groups of near copies meet
@@ -24,7 +28,6 @@ bounds from below by how many tokens two sets differ.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,21 +43,22 @@ from tidemark.llm.common import free_worker, read_table, stored
 
 WINDOW_WORDS = 5
 LEAST_PERCENT = 80
-COUNT_BITS = 23
-COUNT_SLICES = 64
-#: Tasks whose counts are added up together first.
-COUNTED_TASKS = 256
+#: Top bits of a counted token, which tell how frequent it is.
+COUNT_BITS = 8
+#: Tokens that one task counts.
+BUCKET_TOKENS = 2_500_000
+#: Tokens, and texts, that are dealt out together.
+BATCH_TOKENS = 2_000_000
+BATCH_TEXTS = 1 << 16
 #: Nodes of an index entry with which all of its nodes are compared first.
 HEADS = 8
 #: Cells of the counts that bound an intersection.
 OUTLINE_CELLS = 512
 #: Index entries that one task sorts at a time; sorting takes several times their own memory.
 BUCKET_ENTRIES = 400_000
-#: Texts whose entries a task holds at a time.
-INDEXED_TEXTS = 2000
-#: Level from which tokens are frequent: each level doubles the count, and this one is 16 times the mean.
+#: Level from which tokens are frequent, and levels by which a doubled count is higher: 256 texts have such a token.
 FREQUENT = 20
-MEAN_LEVEL = 16
+LEVELS_PER_DOUBLING = 2.5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,63 +125,54 @@ def prefix_entries(tokens: np.ndarray, levels: np.ndarray, percent: int = LEAST_
     return np.r_[single, pairs], excess(np.r_[before, np.full(len(pairs), len(rare))])
 
 
-def packed_counts(counts: np.ndarray) -> bytes:
-    """The counts in as few bytes each as the largest needs, and then compressed."""
-    kind = np.min_scalar_type(counts.max())
-    return kind.char.encode() + zlib.compress(counts.astype(kind).tobytes(), 1)
-
-
-def added_counts(packed: Iterable[bytes]) -> np.ndarray:
-    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICES, np.uint64)
-    for part in packed:
-        total += np.frombuffer(zlib.decompress(part[1:]), part[:1].decode())
-    return total
-
-
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Per document its set's size and node; and per task, slices of the counts of all tokens."""
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_worker()
-        names = ["doc_id", "n_shingles", "node", "task", "slice", "counts"]
-        counts = np.zeros(1 << COUNT_BITS, np.uint32)
-        for batch in batches:
-            sizes, nodes = [], []
-            for text in batch["text"]:
-                tokens = shingles(text.as_py())
-                # Tokens are distinct, but their cells need not be.
-                np.add.at(counts, cells(tokens), 1)
-                sizes.append(len(tokens))
-                nodes.append(node_of(tokens) if len(tokens) else None)
-            none = pa.array([None] * len(sizes), pa.int32())
-            columns = [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, none, none, pa.array([None] * len(sizes), pa.binary())], names)
-        parts = [packed_counts(c) for c in np.split(counts, COUNT_SLICES)]
-        empty = pa.array([None] * COUNT_SLICES, pa.int64())
-        task = pa.array([TaskContext.get().partitionId()] * COUNT_SLICES, pa.int32())
-        slices = [task, pa.array(range(COUNT_SLICES), pa.int32()), pa.array(parts, pa.binary())]
-        yield pa.RecordBatch.from_arrays([empty, empty, empty, *slices], names)
-
-    layout = "doc_id long, n_shingles long, node long, task int, slice int, counts binary"
-    return docs.select("doc_id", "text").mapInArrow(profile, layout)
-
-
-def _levels(profiles: DataFrame, total: int) -> np.ndarray:
-    """How frequent the tokens of every cell are, relative to the mean of all cells."""
-    mean = total / (1 << COUNT_BITS)
-
-    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"slice": [key[0]], "counts": [packed_counts(added_counts(rows["counts"]))]})
-
-    def level(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        levels = MEAN_LEVEL + np.round(np.log2((added_counts(rows["counts"]) + 4.0) / (mean + 4)))
-        return pd.DataFrame({"slice": [key[0]], "levels": [np.clip(levels, 0, 255).astype(np.uint8).tobytes()]})
-
-    group = F.floor(F.col("task") / COUNTED_TASKS).alias("group")
-    some = profiles.where("slice is not null").groupBy("slice", group).applyInPandas(add, "slice int, counts binary")
-    # A table of fixed size: COUNT_SLICES rows, a byte for each cell.
-    rows = sorted(some.groupBy("slice").applyInPandas(level, "slice int, levels binary").collect())
-    return np.frombuffer(b"".join(r["levels"] for r in rows), np.uint8) if rows else np.zeros(1 << COUNT_BITS, np.uint8)
+    """Per document its set's size and node."""
+
+    @F.pandas_udf("n_shingles long, node long")
+    def profile(text: pd.Series) -> pd.DataFrame:
+        sizes, nodes = [], []
+        for tokens in map(shingles, text):
+            sizes.append(len(tokens))
+            nodes.append(node_of(tokens) if len(tokens) else None)
+        return pd.DataFrame({"n_shingles": sizes, "node": pd.array(nodes, "Int64")})
+
+    rows = docs.select(F.col("doc_id").cast("long"), profile("text").alias("_p"))
+    return rows.select("doc_id", "_p.*")
+
+
+def dealt_tokens(sets: list[np.ndarray], buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """For each bucket, which of the sets have tokens there, and 32 bits of each token."""
+    tokens = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(x) for x in sets])
+    bucket = ((tokens >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
+    parts = zip(np.split(owner[order], ends), np.split(tokens.astype(np.uint32)[order], ends))
+    return ((i, own.tobytes(), part.tobytes()) for i, (own, part) in enumerate(parts) if len(own))
+
+
+def token_levels(tokens: np.ndarray) -> np.ndarray:
+    """How frequent each of ``tokens`` is among them: 0 if it is there once."""
+    order = np.argsort(tokens)
+    ordered = tokens[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
+    counts = np.diff(np.r_[starts, len(ordered)])
+    levels = np.empty(len(tokens), np.uint8)
+    levels[order] = np.repeat(np.floor(LEVELS_PER_DOUBLING * np.log2(counts)).astype(np.uint8), counts)
+    return levels
+
+
+def set_entries(size: int, shared: np.ndarray, percent: int = LEAST_PERCENT):
+    """``prefix_entries`` of a set of which only the ``shared`` tokens are given, named by level first.
+
+    The others are in no other set. They come first in its order, and their entries are left out.
+    """
+    alone = size - len(shared)
+    if alone > size - -(-percent * size // 100):
+        return shared[:0], np.zeros(0, np.int64)
+    tokens = np.r_[np.zeros(alone, np.uint64), np.sort(shared)]
+    entries, excess = prefix_entries(tokens, np.arange(1 << COUNT_BITS), percent)
+    return entries[alone:], excess[alone:]
 
 
 def shared_entries(packed: Iterable[bytes]) -> pd.DataFrame:
@@ -199,37 +194,81 @@ def shared_entries(packed: Iterable[bytes]) -> pd.DataFrame:
     return pd.DataFrame({"entry": entry[first], "node": node[first], "excess": excess[first]})
 
 
-def _entries(docs: DataFrame, levels: np.ndarray, total: int, percent: int) -> DataFrame:
+def _entries(docs: DataFrame, total: int, percent: int) -> DataFrame:
     """Nodes that share an index entry, as (``entry``, ``node``, ``excess``).
 
     Entries with the same nodes are given once, with the least excess of each node.
     """
+    token_buckets = max(1, -(-total // BUCKET_TOKENS))
     buckets = max(1, -(-total // (4 * BUCKET_ENTRIES)))
-    shared_levels = docs.sparkSession.sparkContext.broadcast(levels)  # one byte a cell
+    kinds = pa.schema([("bucket", pa.int32()), ("batch", pa.int64())] + [(c, pa.binary()) for c in ("owners", "tokens", "nodes")])
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
+        batch, seen, sets, held = TaskContext.get().partitionId() << 32, set(), {}, 0
+
+        def rows() -> pa.RecordBatch:
+            about = np.array([(node, len(x)) for node, x in sets.items()], np.int64).tobytes()
+            out = [(batch % token_buckets, batch, None, None, about)]
+            out += [(bucket, batch, own, part, None) for bucket, own, part in dealt_tokens([*sets.values()], token_buckets)]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds.types)], schema=kinds)
+
+        for text in (text for b in batches for text in b["text"]):
+            tokens = shingles(text.as_py())
+            if len(tokens) and (node := node_of(tokens)) not in seen:
+                seen.add(node)
+                sets[node] = tokens
+                held += len(tokens)
+            if held >= BATCH_TOKENS or len(sets) == BATCH_TEXTS:
+                yield rows()
+                batch, sets, held = batch + 1, {}, 0
+        if sets:
+            yield rows()
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Of each batch, the tokens of this bucket that come more than once, and their levels."""
+        free_worker()
+        about = rows.loc[rows["nodes"].notna(), ["batch", "nodes"]]
+        rows = rows[rows["nodes"].isna()]
+        levels = token_levels(np.frombuffer(b"".join(rows["tokens"]), np.uint32))
+        out, at = [], 0
+        for batch, owners, tokens in zip(rows["batch"], rows["owners"], rows["tokens"]):
+            own, part = np.frombuffer(owners, np.uint16), np.frombuffer(tokens, np.uint32)
+            level = levels[at : at + len(part)]
+            at += len(part)
+            if (several := level > 0).any():
+                out.append((batch, key[0], own[several].tobytes(), part[several].tobytes(), level[several].tobytes(), None))
+        out += [(batch, key[0], None, None, None, nodes) for batch, nodes in about.itertuples(index=False)]
+        return pd.DataFrame(out, columns=["batch", "bucket", "owners", "tokens", "levels", "nodes"])
+
+    def index(rows: pd.DataFrame) -> pd.DataFrame:
+        """Entries of the sets of one batch."""
         free_worker()
-        for batch in (b.slice(at, INDEXED_TEXTS) for b in batches for at in range(0, len(b), INDEXED_TEXTS)):
-            found, seen = [np.zeros((0, 3), np.uint64)], set()
-            for text in batch["text"]:
-                tokens = shingles(text.as_py())
-                if len(tokens) and (node := node_of(tokens)) not in seen:
-                    seen.add(node)
-                    keys, excess = prefix_entries(tokens, shared_levels.value, percent)
-                    own = np.full(len(keys), node, np.int64)
-                    found.append(np.c_[keys, own.view(np.uint64), excess.astype(np.int64).view(np.uint64)])
-            pairs = np.concatenate(found)
-            bucket = (pairs[:, 0] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            parts = [p.tobytes() for p in np.split(pairs[order], ends[:-1])]
-            yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(parts, pa.binary())], ["bucket", "pairs"])
+        about = np.frombuffer(rows["nodes"].dropna().iloc[0], np.int64).reshape(-1, 2)
+        rows = rows[rows["nodes"].isna()]
+        owner = np.frombuffer(b"".join(rows["owners"]), np.uint16)
+        bucket = np.repeat(rows["bucket"].to_numpy(np.uint64), [len(x) for x in rows["levels"]])
+        tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint32) | bucket << np.uint64(32)
+        tokens |= np.frombuffer(b"".join(rows["levels"]), np.uint8).astype(np.uint64) << np.uint64(64 - COUNT_BITS)
+        ends = np.cumsum(np.bincount(owner, minlength=len(about)))[:-1]
+        found = [np.zeros((0, 3), np.uint64)]
+        for (node, size), shared in zip(about, np.split(tokens[np.argsort(owner, kind="stable")], ends)):
+            keys, excess = set_entries(int(size), shared, percent)
+            found.append(np.c_[keys, np.full(len(keys), node).view(np.uint64), excess.astype(np.int64).view(np.uint64)])
+        pairs = np.concatenate(found)
+        bucket = (mixed(pairs[:, 0]) % np.uint64(buckets)).astype(np.int64)
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
+        parts = np.split(pairs[np.argsort(bucket, kind="stable")], ends)
+        return pd.DataFrame([(i, p.tobytes()) for i, p in enumerate(parts) if len(p)], columns=["bucket", "pairs"])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         free_worker()
         return shared_entries(rows["pairs"])
 
-    packed = docs.select("text").mapInArrow(index, "bucket int, pairs binary")
+    dealt = docs.select("text").mapInArrow(deal, "bucket int, batch long, owners binary, tokens binary, nodes binary")
+    layout = "batch long, bucket int, owners binary, tokens binary, levels binary, nodes binary"
+    counted = dealt.groupBy("bucket").applyInPandas(count, layout)
+    packed = counted.groupBy("batch").applyInPandas(index, "bucket int, pairs binary")
     found = packed.groupBy("bucket").applyInPandas(shared, "entry long, node long, excess long")
     return found.groupBy("entry", "node").agg(F.min("excess").alias("excess"))
 
@@ -316,7 +355,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    entries = stored(_entries(docs, _levels(profiles, total), total, percent), "entries")
+    entries = stored(_entries(docs, total, percent), "entries")
 
     @F.pandas_udf("node long, size long, outline binary, parity array<long>, tokens binary")
     def described(text: pd.Series) -> pd.DataFrame:
@@ -329,12 +368,26 @@ def _links(docs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     chosen = docs.select("doc_id", "text").join(stored(nodes.select("doc_id").distinct(), "nodes"), "doc_id", "left_semi")
     sets = stored(chosen.select(described("text").alias("_s")).select("_s.*"), "sets")
     smallest = Window.partitionBy("entry").orderBy("node")
-    heads = entries.withColumn("_n", F.row_number().over(smallest)).where(F.col("_n") <= HEADS)
-    heads = stored(heads.select("entry", F.col("node").alias("a"), F.col("excess").alias("a_excess")), "heads")
-    pairs = entries.join(heads, "entry").where("a < node and excess + a_excess <= 0").select("a", F.col("node").alias("b")).distinct()
-    first = stored(linked(stored(pairs, "first-pairs"), sets, percent), "links")
-    named = entries.join(components(first), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    named = stored(named, "named")
+    heads = entries.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= HEADS)
+    heads = stored(heads.select("entry", "place", F.col("node").alias("a"), F.col("excess").alias("a_excess")), "heads")
+
+    def with_heads(places: Column, rows: DataFrame, heads: DataFrame, apart: str) -> DataFrame:
+        met = rows.join(heads.where(places), "entry").where(f"a < node and excess + a_excess <= 0 and {apart}")
+        return stored(met.select("a", F.col("node").alias("b")).distinct(), "pairs")
+
+    def labelled(links: DataFrame) -> DataFrame:
+        named = entries.join(components(links), "node", "left")
+        return stored(named.withColumn("label", F.coalesce("label", "node")), "named")
+
+    pairs = with_heads(F.col("place") == 1, entries, heads, "true")
+    first = stored(linked(pairs, sets, percent), "links")
+    named = labelled(first)
+    own = named.select("entry", F.col("node").alias("a"), F.col("label").alias("a_label"))
+    others = with_heads(F.col("place") > 1, named, heads.join(own, ["entry", "a"]), "label != a_label")
+    others = others.join(pairs, ["a", "b"], "left_anti")
+    first = stored(first.union(linked(others, sets, percent)), "links")
+    pairs = pairs.union(others)
+    named = labelled(first)
     sizes = named.groupBy("entry", "label").count().groupBy("entry")
     most = sizes.agg(F.max_by("label", "count").alias("most"), F.count("*").alias("labels")).where("labels > 1")
     apart = stored(named.join(most, "entry").join(sets.select("node", "size", "parity"), "node"), "apart")
@@ -356,10 +409,9 @@ def similar_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     repeated; other columns are ignored.
     """
     profiles = stored(_profiles(docs), "profiles")
-    rows = profiles.where("slice is null")
     labels = components(_links(docs, profiles, percent))
     named = stored(
-        rows.join(labels, "node", "left").select("doc_id", "n_shingles", F.coalesce("label", "node").alias("group")),
+        profiles.join(labels, "node", "left").select("doc_id", "n_shingles", F.coalesce("label", "node").alias("group")),
         "grouped",
     )
     firsts = stored(named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id")), "firsts")
